@@ -1,0 +1,4 @@
+-- uses: readings
+SELECT video_id, category_id, category, readings.* EXCLUDE (video_id, category_id)
+FROM readings LEFT JOIN category_titles USING (category_id)
+WHERE trending_date < (SELECT date_trunc('month', max(trending_date)) FROM readings)
