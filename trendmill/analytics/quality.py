@@ -1,10 +1,12 @@
 """Checks of the landed data, to be looked at before its rankings are trusted."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmill.concurrency import concurrently
 from trendmill.functions.parsing import PARSERS
 from trendmill.operators import validation
 from trendmill.schemas import READING_COLUMNS
@@ -49,13 +51,13 @@ def split_feed(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[DataFram
     Logs how many rows fail each check.
     """
     checked = validation.check_readings(raw, lookup)
-    parts = {"accepted": validation.accepted(checked), "quarantine": validation.rejected(checked)}
-    for name, rows in parts.items():
-        rows.write.parquet(f"{folder}/{name}")
-    good, bad = (
-        raw.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
-        for name, rows in parts.items()
-    )
+    spark = raw.sparkSession
+    tables = {
+        f"{folder}/accepted": validation.accepted(checked),
+        f"{folder}/quarantine": validation.rejected(checked),
+    }
+    concurrently(spark, *(partial(rows.write.parquet, path) for path, rows in tables.items()))
+    good, bad = (spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items())
     failures = bad.agg(*validation.failures_per_check()).first()
     log.info("rows failing each check: %s", failures.asDict())
     return good, bad

@@ -1,10 +1,12 @@
 """Strict parsers for the feed's text. Unreadable text becomes null and never fails a job.
 
-Each parser checks the layout first and casts afterwards, because Spark's casts accept more than
-the feed allows (``2023-2-1`` as a date, control characters around a number). The results do not
-depend on the session's time zone, ANSI mode or date parser policy.
+Each parser checks the layout, because Spark's casts accept more than the feed allows (``2023-2-1``
+as a date, control characters around a number). The usual spellings are recognised without the cost
+of a pattern. Results do not depend on the session's time zone, ANSI mode or date parser policy.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,12 +22,15 @@ UTC_INSTANT_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\
 
 def parse_counter(text: Column) -> Column:
     """An optionally signed, optionally padded integer that fits 32 bits."""
-    return F.when(text.rlike(INTEGER_LAYOUT), text.try_cast("int"))
+    number = text.try_cast("int")
+    written_plainly = number.cast("string") == text
+    return F.when(written_plainly | text.rlike(INTEGER_LAYOUT), number)
 
 
 def parse_flag(text: Column) -> Column:
     """``true/t/yes/y/1`` or ``false/f/no/n/0`` in any case, optionally padded."""
-    return F.when(text.rlike(FALSE_WORDS), False).when(text.rlike(TRUE_WORDS), True)
+    is_false = (text == "False") | text.rlike(FALSE_WORDS)
+    return F.when(is_false, False).when(text.rlike(TRUE_WORDS), True)
 
 
 def parse_trending_date(text: Column) -> Column:
@@ -52,6 +57,7 @@ PARSERS = {
 }
 
 
+@cache
 def typed(name: str) -> Column:
     """The raw feed column ``name`` in its proper type. Text columns pass unchanged."""
     return PARSERS[name](F.col(name)) if name in PARSERS else F.col(name)

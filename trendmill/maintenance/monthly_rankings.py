@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.functions.dates import year_and_month
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
 from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
 from trendmill.reports.catalog import CATEGORY_MONTHLY
-from trendmill.reports.lists import rank_sections
+from trendmill.reports.per_period import rank_per_period
 from trendmill.schemas import READING, ddl
 from trendmill.sinks.tables import KeyedTable
 
@@ -41,8 +40,7 @@ class MonthlyRankings:
             self.snapshot.upsert(latest_readings(pool, "month"), label)
         if not self.lists.has(label):
             months = self.snapshot.written_by(label)
-            ranked = rank_sections(months, CATEGORY_MONTHLY.sections, ["category_id", MONTH])
-            self.lists.upsert(ranked.withColumns(year_and_month()), label)
+            self.lists.upsert(rank_per_period(months, CATEGORY_MONTHLY, "month"), label)
 
     def restatement(self, label: str) -> DataFrame:
         """Every video whose best place in a list was changed by the batch ``label``."""

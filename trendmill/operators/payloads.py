@@ -15,7 +15,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _DAMAGE,
 }
-_JSON_WHITE_SPACE = " \t\r\n"
+_LAST_BRACE = r"\}[ \t\r\n]*\z"
+_NO_MEMBERS = r"^\s*\{\s*\}"
 
 
 def with_payload_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -28,14 +29,10 @@ def with_payload_members(records: DataFrame, members: Sequence[str]) -> DataFram
     that, a seal member is slipped in before the payload's last brace: the parser reaches it only
     if that brace is the one that closes the first object.
     """
-    blanks = F.lit(_JSON_WHITE_SPACE)
-    text = F.rtrim("payload", blanks)
-    opened = F.rtrim(F.left(text, F.length(text) - 1), blanks)
     seal = F.xxhash64("payload").cast("string")
-    comma = F.when(opened.endswith("{"), "").otherwise(",")
-    sealed = F.when(
-        text.endswith("}"), F.concat(opened, comma, F.lit(f'"{_SEAL}":"'), seal, F.lit('"}'))
-    )
+    comma = F.when(F.col("payload").rlike(_NO_MEMBERS), "").otherwise(",")
+    last_member = F.concat(comma, F.lit(f'"{_SEAL}":"'), seal, F.lit('"}'))
+    sealed = F.regexp_replace("payload", F.lit(_LAST_BRACE), last_member)
     schema = T.StructType(text_fields([*members, _SEAL, _DAMAGE]))
     parsed = F.col("_parsed")
     return (

@@ -13,9 +13,11 @@ from trendmill.schemas import READING_COLUMNS
 PLACEHOLDER_IDS = ("", "#NAME?")
 
 
-def type_readings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type the thirteen feed fields; the columns in ``keep`` stay in front. No row is dropped."""
-    return raw.select(*keep, *(typed(name).alias(name) for name in READING_COLUMNS))
+def type_readings(
+    raw: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = READING_COLUMNS
+) -> DataFrame:
+    """The columns in ``keep`` as they are, then the feed's ``fields`` typed. No row is dropped."""
+    return raw.select(*keep, *(typed(name).alias(name) for name in fields))
 
 
 def has_real_id() -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmill.operators.lookup import with_category
 from trendmill.reports.documents import ENTRY_SUMMARY
 from trendmill.sources.scratch import scratch_path
 from trendmill.sources.tables import stream_table
@@ -49,7 +50,7 @@ def load_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topics, then read the lake by path pattern as a typed feed with category titles."""
     job = TopicLanding(spark, scratch_path(spark, "lake"))
     job.run(stream_table(spark, data_dir, "topic_records"))
-    return job.titled_readings()
+    return with_category(job.readings(), job.lookup())
 
 
 def files_to_published_insights(spark: SparkSession, data_dir: str) -> DataFrame:

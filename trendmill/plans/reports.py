@@ -1,9 +1,12 @@
 """The top-three reports, one by one and all together, and their publication."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.analytics.quality import split_feed
+from trendmill.concurrency import concurrently
 from trendmill.operators.lookup import with_category
 from trendmill.operators.snapshots import latest_readings
 from trendmill.plans.inputs import load_lookup, load_readings
@@ -112,9 +115,10 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         "closed-months": monthly.where(F.col("trending_date") < F.lit(last_month)),
         "all-months": monthly,
     }
+    writes = (partial(write_reports, rows, lookup, f"{folder}/{e}") for e, rows in editions.items())
+    concurrently(spark, *writes)
     store = ReportStore(spark, f"{folder}/store")
-    for edition, readings in editions.items():
-        write_reports(readings, lookup, f"{folder}/{edition}")
+    for edition in editions:
         store.publish(f"{folder}/{edition}", edition)
     return compare_editions(store.documents.read(before="all-months"), store.documents.read())
 

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmill.functions.dates import month_label
 from trendmill.operators.rollups import TOTALS
 from trendmill.reports.catalog import REPORTS, Report
-from trendmill.reports.lists import group_key, section_metric
+from trendmill.reports.lists import section_metric
 from trendmill.schemas import TITLED_READING
 from trendmill.sources.files import Location, escape_glob
 
@@ -42,13 +43,21 @@ DOCUMENT = T.StructType(
 _HEADER = ("id", "name", "page")
 
 
-def _per_report(reports: Sequence[Report], value: Callable[[Report], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("report_id") == r.id, value(r)) for r in reports))
+def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None]) -> Column:
+    """Choose by ``report_id`` among one SQL expression per report."""
+    cases = " ".join(f"WHEN '{report.id}' THEN {sql(report) or 'NULL'}" for report in reports)
+    return F.expr(f"CASE report_id {cases} END")
+
+
+def _with_group_key(entries: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """Add the text that names the group within which an entry was ranked, if any."""
+    group_key = _per_report(reports, lambda report: report.within).cast("string")
+    return entries.withColumn("trending_month", month_label()).withColumn("group_key", group_key)
 
 
 def _with_page(entries: DataFrame, page_entries: int) -> DataFrame:
     """Deal the entries of oversized reports out to pages. Other reports get a null page."""
-    pages = F.ceil(F.count("*") / page_entries).alias("pages")
+    pages = F.ceil(F.count("place") / page_entries).alias("pages")
     one_row_per_report = entries.groupBy("report_id").agg(pages)
     page = F.pmod(F.monotonically_increasing_id(), "pages").cast("int") + 1
     return entries.join(F.broadcast(one_row_per_report), "report_id").withColumn(
@@ -60,28 +69,25 @@ def assemble_documents(
     entries: DataFrame, reports: Sequence[Report], page_entries: int = PAGE_ENTRIES
 ) -> DataFrame:
     """The documents of stored ``ranked_entries``. A section without entries is an empty array."""
-    ids = F.lit([report.id for report in reports])
     blank_row_per_report = entries.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(ids).alias("report_id")
+        F.explode(F.lit([report.id for report in reports])).alias("report_id"),
+        F.lit(None).cast(ENTRY).alias("entry"),
     )
-    rows = entries.unionByName(blank_row_per_report, allowMissingColumns=True)
-    if any(report.within for report in reports):
+    blanks = blank_row_per_report.selectExpr("report_id", "int(NULL) AS page", "entry.*")
+    rows = entries.unionByName(blanks, allowMissingColumns=True)
+    if any(report.within for report in reports) and entries.count() > page_entries:
         rows = _with_page(rows, page_entries)
-    else:
-        rows = rows.withColumn("page", F.lit(None).cast("int"))
-    present = set(rows.columns)
-    rows = rows.withColumns(
-        {f.name: F.lit(None).cast(f.dataType) for f in ENTRY if f.name not in present}
+    listed = F.struct("section", "group_key", "place", F.struct(*ENTRY.names).alias("entry"))
+    pages = (
+        _with_group_key(rows, reports)
+        .groupBy("report_id", "page")
+        .agg(F.sort_array(F.collect_list(listed)).alias("listed"))
     )
-    entry = F.struct(*ENTRY.names).alias("entry")
-    listed = F.struct("section", _per_report(reports, group_key), "place", entry)
-    pages = rows.groupBy("report_id", "page").agg(F.sort_array(F.collect_list(listed)).alias("all"))
-
-    names = _per_report(reports, lambda report: F.lit([s.name for s in report.sections]))
-    arrays = F.transform(names, lambda name: F.filter("all", lambda e: e.section == name).entry)
+    names = _per_report(reports, lambda r: f"array({', '.join(repr(s.name) for s in r.sections)})")
+    arrays = F.transform(names, lambda name: F.filter("listed", lambda e: e.section == name).entry)
     return pages.select(
         F.col("report_id").alias("id"),
-        _per_report(reports, lambda report: F.lit(report.name)).alias("name"),
+        _per_report(reports, lambda report: repr(report.name)).alias("name"),
         "page",
         F.map_from_arrays(names, arrays).alias("sections"),
     )
@@ -96,8 +102,8 @@ def _document_text() -> Column:
 
 def unwritten(spark: SparkSession, folder: str, reports: Sequence[Report]) -> list[Report]:
     """The reports that ``folder`` does not hold yet."""
-    root = Location(spark, folder)
-    return [report for report in reports if not (root / report.folder).exists()]
+    present = Location(spark, folder).names()
+    return [report for report in reports if report.folder not in present]
 
 
 def refuse_existing(spark: SparkSession, folder: str, reports: Sequence[Report]) -> None:
@@ -158,13 +164,13 @@ def document_entries(documents: DataFrame) -> DataFrame:
     ).select("report_id", "section", F.inline("entries"))
     about_categories = [r for r in REPORTS if "category_id" in (r.within, r.entity)]
     sections = [section for report in REPORTS for section in report.sections]
-    return rows.select(
+    return _with_group_key(rows, REPORTS).select(
         "report_id",
         "section",
-        _per_report(REPORTS, group_key).alias("group_key"),
+        "group_key",
         "place",
-        _per_report(REPORTS, lambda report: F.col(report.entity)).alias("entity"),
-        _per_report(about_categories, lambda _: F.col("category")).alias("category"),
+        _per_report(REPORTS, lambda report: report.entity).alias("entity"),
+        _per_report(about_categories, lambda _: "category").alias("category"),
         section_metric(sections).alias("metric"),
         F.struct(*ENTRY.names).alias("entry"),
     )

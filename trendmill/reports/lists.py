@@ -1,9 +1,11 @@
 """From typed readings to the entries of ranked lists.
 
-However many reports are asked for, the feed is reduced to one snapshot, once. The overall snapshot
-is a marked subset of the yearly one, and titles are joined only to the entries that are left.
+However many reports are asked for, the feed is reduced to one snapshot, once: the overall snapshot
+is a marked subset of the yearly one. Lists that rank the same rows by the same rule are ranked
+together, each row making one *bid* per list. Titles are joined only to the entries that are left.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,106 +21,98 @@ from trendmill.operators.snapshots import latest_readings
 from trendmill.reports.catalog import REPORTS, Report, Section, Source
 from trendmill.sources.scratch import materialize
 
+_SORT_KEYS = ("score", "tie_break")
 
-def _takes_part(section: Section) -> Column:
-    condition = ~F.col(section.unless) if section.unless else F.lit(True)
-    if section.minimum is not None:
-        condition &= F.col(section.metric) >= section.minimum
-    return condition
-
-
-def _candidacy(section: Section, *labels: Column) -> Column:
-    """A row's bid for a section: its labels and two sort keys in which greater is better."""
-    metric = F.col(section.metric).cast("double")
-    score = F.coalesce(-metric, F.lit(float("inf"))) if section.ascending else metric
-    tie_break = F.col(section.then) if section.then else F.lit(0)
-    return F.struct(
-        *labels,
-        F.lit(section.name).alias("section"),
-        score.alias("score"),
-        tie_break.alias("tie_break"),
-        _takes_part(section).alias("takes_part"),
-    )
 
+def _lists(reports: Sequence[Report]) -> list[tuple[Report, Section]]:
+    """The reports' lists in order. A list's index here is its ``list_no``."""
+    return [(report, section) for report in reports for section in report.sections]
 
-def _rank_candidacies(
-    rows: DataFrame, candidacies: Sequence[Column], within: Sequence[str]
-) -> DataFrame:
-    bids = rows.select("*", F.inline(F.array(*candidacies))).where("takes_part")
-    ranked = top_ranked(bids, by=["score", "tie_break"], within=[*within, "section"])
-    return ranked.drop("score", "tie_break", "takes_part")
+
+def _bid(report: Report, section: Section, list_no: int) -> str:
+    """SQL for a row's bid for one list. In both sort keys greater is better and null is worst."""
+    score = f"double({section.metric})"
+    # A double cannot tell all 64-bit totals apart, so by default the exact value breaks ties.
+    tie_break = f"bigint({section.then or section.metric})"
+    if section.ascending:
+        score = f"coalesce(-{score}, double('infinity'))"
+    conditions = ["true"]
+    if section.unless:
+        conditions.append(f"NOT {section.unless}")
+    if section.minimum is not None:
+        conditions.append(f"{section.metric} >= {section.minimum}D")
+    return (
+        f"struct({list_no} AS list_no, {report.within or 0} AS group_key, {score} AS score, "
+        f"{tie_break} AS tie_break, {' AND '.join(conditions)} AS takes_part)"
+    )
 
 
-def rank_sections(
-    snapshot: DataFrame, sections: Sequence[Section], within: Sequence[str]
-) -> DataFrame:
-    """Rank a stored snapshot for several sections at once, keeping ties.
+def rank_lists(rows: DataFrame, reports: Sequence[Report], per: Sequence[str] = ()) -> DataFrame:
+    """The winning rows of reports that share a source and a cutting rule.
 
-    Returns the winning rows with their ``section``, ``place`` and ``metric``.
+    Adds ``report_id``, ``section`` and ``place``. Grouped reports are ranked within their own
+    group and the further columns ``per``, and read ``rows`` twice.
     """
-    ranked = _rank_candidacies(snapshot, [_candidacy(section) for section in sections], within)
-    return ranked.withColumn("metric", section_metric(sections))
+    lists = _lists(reports)
+    all_bids = ", ".join(_bid(*listed, list_no) for list_no, listed in enumerate(lists))
+    bids = rows.selectExpr("*", f"inline(array({all_bids}))").where("takes_part")
+    if reports[0].within:
+        ranked = top_ranked(bids, by=_SORT_KEYS, within=["group_key", *per, "list_no"])
+    else:
+        order = [*map(F.desc_nulls_last, _SORT_KEYS), F.asc_nulls_first(reports[0].entity)]
+        ranked = first_n(bids, order, within=["list_no"] if len(lists) > 1 else [])
+    labels = {
+        "report_id": F.get(F.lit([report.id for report, _ in lists]), "list_no"),
+        "section": F.get(F.lit([section.name for _, section in lists]), "list_no"),
+    }
+    return ranked.withColumns(labels)
 
 
 def section_metric(sections: Sequence[Section]) -> Column:
     """The value by which an entry was ranked, chosen by its ``section`` column."""
     metrics = {section.name: section.metric for section in sections}
-    return F.coalesce(
-        *(F.when(F.col("section") == name, F.col(metric)) for name, metric in metrics.items())
-    )
+    cases = " ".join(f"WHEN '{name}' THEN {metric}" for name, metric in metrics.items())
+    return F.expr(f"CASE section {cases} END")
 
 
-def group_key(report: Report) -> Column:
-    """The text that names the group within which a report's entry is ranked."""
-    if report.within is None:
-        return F.lit(None).cast("string")
-    return month_label() if report.within == "trending_month" else F.col(report.within)
+def with_ranking_columns(snapshot: DataFrame) -> DataFrame:
+    """Add everything by which videos are ranked or grouped. Spark drops what no list uses."""
+    return snapshot.withColumns(
+        {**engagement_metrics(), **year_and_month(), "trending_month": month_label()}
+    )
 
 
-def _sources(readings: DataFrame, reports: Sequence[Report]) -> dict[Source, DataFrame]:
+def _sources(readings: DataFrame, wanted: set[Source]) -> dict[Source, DataFrame]:
     """The frames that the reports rank. A snapshot that is scanned more than once is stored."""
-    wanted = {report.source for report in reports}
     sources = {}
     if Source.VIDEO_YEARS in wanted:
-        yearly = latest_readings(readings, "year", marks={"latest": "overall"})
-        yearly = materialize(yearly, "yearly-snapshot").withColumns(engagement_metrics())
-        sources[Source.VIDEO_YEARS] = yearly.withColumns(year_and_month())
-        overall = yearly.where("latest")
+        marks = {"latest": "overall"} if len(wanted) > 1 else {}
+        yearly = materialize(latest_readings(readings, "year", marks), "yearly-snapshot")
+        sources[Source.VIDEO_YEARS] = with_ranking_columns(yearly)
+        if marks:
+            sources[Source.VIDEOS] = sources[Source.VIDEO_YEARS].where("latest")
     else:
         overall = latest_readings(readings)
-        scans = sum(len(r.sections) if r.source is Source.VIDEOS else 1 for r in reports)
-        if scans > 1:
+        if len(wanted) > 1:
             overall = materialize(overall, "overall-snapshot")
-        overall = overall.withColumns(engagement_metrics())
-    sources[Source.VIDEOS] = overall
-    if Source.CHANNELS in wanted:
-        sources[Source.CHANNELS] = rollup(overall, ["channel_title"])
-    if Source.CATEGORIES in wanted:
-        sources[Source.CATEGORIES] = rollup(overall, ["category_id"])
+        sources[Source.VIDEOS] = with_ranking_columns(overall)
+    for source, key in ((Source.CHANNELS, "channel_title"), (Source.CATEGORIES, "category_id")):
+        if source in wanted:
+            sources[source] = rollup(sources[Source.VIDEOS], [key])
     return sources
 
 
-def _overall_list(rows: DataFrame, report: Report, section: Section) -> DataFrame:
-    direction = F.asc_nulls_first if section.ascending else F.desc_nulls_last
-    order = [direction(section.metric), F.asc_nulls_first(report.entity)]
-    fields = [name for name in rows.columns if name in (*report.fields, section.metric)]
-    leaders = first_n(rows.where(_takes_part(section)).select(*fields), order)
-    return leaders.withColumns({"report_id": F.lit(report.id), "section": F.lit(section.name)})
-
-
-def _grouped_lists(rows: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """All lists of several grouped reports in one ranking. Each entry keeps its report's fields."""
-    candidacies = []
-    for report in reports:
-        labels = [F.lit(report.id).alias("report_id"), group_key(report).alias("group_key")]
-        candidacies += [_candidacy(section, *labels) for section in report.sections]
+def _entries(ranked: DataFrame, reports: Sequence[Report]) -> DataFrame:
+    """Cut ranked rows down to what their own report and section show."""
+    shown = [{*report.fields, section.metric} for report, section in _lists(reports)]
     fields = []
-    for name in rows.columns:
-        owners = [report.id for report in reports if name in report.fields]
-        if owners:
-            fields.append(F.when(F.col("report_id").isin(owners), F.col(name)).alias(name))
-    ranked = _rank_candidacies(rows, candidacies, ["group_key", "report_id"])
-    return ranked.select("report_id", "section", "place", *fields)
+    for name in ranked.columns:
+        owners = [str(list_no) for list_no, names in enumerate(shown) if name in names]
+        if len(owners) == len(shown):
+            fields.append(name)
+        elif owners:
+            fields.append(f"if(list_no IN ({', '.join(owners)}), {name}, NULL) AS {name}")
+    return ranked.selectExpr("report_id", "section", "place", *fields)
 
 
 def ranked_entries(
@@ -130,16 +124,13 @@ def ranked_entries(
     metrics; those that an entry does not have are null. Only reports that show a category need
     the ``lookup``.
     """
-    sources = _sources(readings, reports)
-    lists = [
-        _overall_list(sources[report.source], report, section)
-        for report in reports
-        if report.within is None
-        for section in report.sections
-    ]
-    for source, rows in sources.items():
-        if grouped := [report for report in reports if report.within and report.source is source]:
-            lists.append(_grouped_lists(rows, grouped))
+    sources = _sources(readings, {report.source for report in reports})
+    alike = defaultdict(list)
+    for report in reports:
+        alike[report.source, report.within is None].append(report)
+    lists = (
+        _entries(rank_lists(sources[source], group), group) for (source, _), group in alike.items()
+    )
     entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), lists)
     if any("category" in report.fields for report in reports):
         entries = with_category(entries, lookup)

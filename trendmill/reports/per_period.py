@@ -7,44 +7,51 @@ its last month of each year. These lists rank within each period, on that period
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.dates import year_and_month
+from trendmill.functions.dates import month_label, year_and_month
 from trendmill.functions.metrics import like_dislike_ratio, user_interaction
 from trendmill.operators.snapshots import Grain, latest_readings
 from trendmill.reports.catalog import CATEGORY_MONTHLY, CATEGORY_YEARLY, LIKE_RATIO_MONTHLY, Report
-from trendmill.reports.lists import rank_sections
+from trendmill.reports.lists import rank_lists, section_metric
 from trendmill.sources.scratch import materialize
 
 _VIDEO = ("video_id", "title", "channel_title", "trending_date")
 
 
-def _rank(readings: DataFrame, report: Report, grain: Grain, within: list[str]) -> DataFrame:
+def rank_per_period(snapshot: DataFrame, report: Report, grain: Grain) -> DataFrame:
+    """A grouped report's lists for each year or month of a stored snapshot, with their ``metric``."""
+    period = ["year"] if grain == "year" else ["year", "month"]
+    ranked = rank_lists(snapshot.withColumns(year_and_month()), [report], per=period)
+    return ranked.withColumn("metric", section_metric(report.sections))
+
+
+def _rank(readings: DataFrame, report: Report, grain: Grain) -> DataFrame:
     snapshot = latest_readings(readings.drop("tags", "publish_time"), grain)
     derived = {
         "user_interaction": user_interaction(),
         "like_dislike_ratio": like_dislike_ratio(),
-        **year_and_month(),
+        "trending_month": month_label(),
     }
-    stored = materialize(snapshot, f"{grain}-snapshot").withColumns(derived)
-    return rank_sections(stored, report.sections, within)
+    stored = materialize(snapshot, f"{grain}-snapshot")
+    return rank_per_period(stored.withColumns(derived), report, grain)
 
 
 def category_leaders_by_year(readings: DataFrame) -> DataFrame:
     """The top three videos per category and year by views, comments, likes and interaction."""
     group = ["category_id", "year"]
-    ranked = _rank(readings, CATEGORY_YEARLY, "year", group)
+    ranked = _rank(readings, CATEGORY_YEARLY, "year")
     return ranked.select("section", *group, "place", *_VIDEO, F.col("metric").cast("long"))
 
 
 def category_leaders_by_month(readings: DataFrame) -> DataFrame:
     """The top three videos per category and month by views, likes and dislikes."""
     group = ["category_id", "year", "month"]
-    ranked = _rank(readings, CATEGORY_MONTHLY, "month", group)
+    ranked = _rank(readings, CATEGORY_MONTHLY, "month")
     return ranked.select("section", *group, "place", *_VIDEO, F.col("metric").cast("long"))
 
 
 def like_ratio_leaders_by_month(readings: DataFrame) -> DataFrame:
     """Each month's three most liked and three most disliked videos."""
     group = ["year", "month"]
-    ranked = _rank(readings, LIKE_RATIO_MONTHLY, "month", group)
+    ranked = _rank(readings, LIKE_RATIO_MONTHLY, "month")
     votes = ["likes", "dislikes", "like_dislike_ratio"]
     return ranked.select("section", *group, "place", *_VIDEO, *votes)

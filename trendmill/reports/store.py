@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.concurrency import concurrently
 from trendmill.operators.joins import join_on
 from trendmill.reports.catalog import TOP_CATEGORIES, TOP_CHANNELS
 from trendmill.reports.documents import DOCUMENT, document_entries, read_documents
@@ -42,8 +43,11 @@ class ReportStore:
         documents = read_documents(self.spark, folder, multi_line)
         has_id = (F.col("id") != "").eqNullSafe(True)
         refused = documents.where(~has_id).withColumn("edition", F.lit(edition))
-        self.rejected.append(refused, edition)
-        self.documents.upsert(documents.where(has_id), edition)
+        concurrently(
+            self.spark,
+            lambda: self.documents.upsert(documents.where(has_id), edition),
+            lambda: self.rejected.append(refused, edition),
+        )
 
     def entries(self) -> DataFrame:
         """All published entries as one long table; see ``document_entries``."""

@@ -1,13 +1,32 @@
-"""The Spark session of the command line. The library itself works in any session."""
+"""Spark settings. The library gives the same results in any session; these only make it faster."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session in UTC. Everything else comes from ``settings`` or the cluster's defaults."""
-    builder = SparkSession.builder.appName("trendmill").config("spark.sql.session.timeZone", "UTC")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+def tuned_settings(spark: SparkSession) -> dict[str, str]:
+    """Runtime settings that suit this library's jobs better than Spark's defaults."""
+    return {
+        # Snapshots join wide readings with narrow keys. Hash the keys instead of sorting the
+        # readings wherever adaptive execution has measured every key partition to be this small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # List a drop folder with a few tasks per core rather than with one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            4 * spark.sparkContext.defaultParallelism
+        ),
+    }
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of the block, those ``settings`` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

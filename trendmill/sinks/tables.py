@@ -46,12 +46,17 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         write_options: Mapping[str, object] | None = None,
+        rebalance: bool = True,
     ):
+        """``rebalance`` shuffles a partitioned write, to gather small partitions into few files and
+        split large ones over many tasks. Without it every task writes a file per partition.
+        """
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._file_schema = self.schema
         self._partition_by = list(partition_by)
+        self._rebalance = rebalance and bool(partition_by)
         self._format = FORMATS[file_format]
         self._write_options = dict(write_options or {})
         self._markers = Location(spark, f"{path}/_commits")
@@ -108,8 +113,7 @@ class StoredTable:
             return
         batch = f"{len(commits):08d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*self._file_schema.names)
-        if self._partition_by:
-            # Gathers small partitions into few files and splits a large one over many tasks.
+        if self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
         (
             rows.withColumn(_BATCH, F.lit(batch))

@@ -19,12 +19,16 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self.uri = uri.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.uri}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from trendmill.concurrency import concurrently
 from trendmill.operators.lookup import checked_lookup
 from trendmill.operators.readings import type_readings
 from trendmill.reports.catalog import REPORTS
@@ -19,8 +20,7 @@ def run_flow(files: DataFrame, folder: str) -> ReportStore:
     """
     spark = files.sparkSession
     feed, lookup = FeedIngest(spark, f"{folder}/feed"), LookupIngest(spark, f"{folder}/lookup")
-    feed.run(files)
-    lookup.run(files)
+    concurrently(spark, lambda: feed.run(files), lambda: lookup.run(files))
 
     edition = f"edition-{feed.landed.version()}-{lookup.titles.version()}"
     reports = f"{folder}/reports/{edition}"

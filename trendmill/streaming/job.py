@@ -7,9 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """Keeps the tables under ``folder`` current from a stream.
@@ -25,7 +22,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that is declared on the stream, where it can prune the scan."""
+        """Filters and projections. Only here can they prune the scan: a batch's plan is fixed."""
         return stream
 
     @abstractmethod
@@ -35,15 +32,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on what is available now, or keep polling at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_labelled)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with _state_on_disk(self.spark):
-            return writer.start()
 
     def run(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""
@@ -62,16 +58,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB unless the session names a store. The default one is all heap."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -5,7 +5,9 @@ Arrival order, batching and restarts do not change what they end up holding.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from trendmill.concurrency import concurrently
 from trendmill.functions.metrics import user_interaction
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
 from trendmill.maintenance.snapshot import StoredChannelTotals, StoredSnapshot
@@ -16,11 +18,19 @@ from trendmill.operators.observations import earliness
 from trendmill.operators.ranking import top_ranked
 from trendmill.operators.readings import engaged_readings, is_traceable, type_readings
 from trendmill.operators.snapshots import VIDEO_DAY
-from trendmill.schemas import COUNTERS, READING_COLUMNS, TITLED_READING, ddl, text_fields
+from trendmill.schemas import COUNTERS, FEED_FIELDS, TITLED_READING, ddl, text_fields
+from trendmill.session import with_defaults
 from trendmill.sinks.tables import AppendTable, KeyedTable
 from trendmill.sources.scratch import materialize
 from trendmill.streaming.job import StreamJob, cached
 
+# Spark's default state store keeps all state on the executors' heaps; this one keeps it on disk.
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 class CleanFeed(StreamJob):
     """The distinct readings that pass validation, typed and titled. The rest is quarantined."""
@@ -28,24 +38,27 @@ class CleanFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
         super().__init__(spark, folder)
         self._lookup = lookup
-        self.clean = AppendTable(
-            spark, f"{folder}/clean", f"{ddl(TITLED_READING)}, {MONTH} string", [MONTH]
-        )
+        schema = f"{ddl(TITLED_READING)}, {MONTH} string"
+        self.clean = AppendTable(spark, f"{folder}/clean", schema, [MONTH], rebalance=False)
         self.quarantine = AppendTable(
             spark, f"{folder}/quarantine", ddl(text_fields(validation.QUARANTINE_COLUMNS))
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return validation.check_readings(stream, self._lookup)
+        return stream.select(*FEED_FIELDS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as checked:
-            fresh = with_month(validation.accepted(checked))
-            if self.clean.version():
-                stored = self.clean.read().where(in_months_of(fresh))
-                fresh = join_on(fresh, stored, READING_COLUMNS, "left_anti")
-            self.clean.append(fresh.distinct(), label)
-            self.quarantine.append(validation.rejected(checked), label)
+        checked = validation.check_readings(batch, self._lookup)
+        fresh = validation.accepted(checked).distinct()
+        if self.clean.version():
+            stored = self.clean.read().where(in_months_of(with_month(type_readings(batch))))
+            known = stored.select(*FEED_FIELDS, F.lit(True).alias("known"))
+            fresh = join_on(fresh, known, FEED_FIELDS, "left").where(F.col("known").isNull())
+        concurrently(
+            self.spark,
+            lambda: self.clean.append(with_month(fresh), label),
+            lambda: self.quarantine.append(validation.rejected(checked), label),
+        )
 
     def read(self) -> DataFrame:
         return self.clean.read().drop(MONTH)
@@ -59,11 +72,10 @@ class LiveSnapshot(StreamJob):
         self.snapshot = StoredSnapshot(spark, f"{folder}/snapshot")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return type_readings(stream)
+        return stream.select(*self.snapshot.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as readings:
-            self.snapshot.merge(readings, label)
+        self.snapshot.merge(type_readings(batch), label)
 
     def read(self) -> DataFrame:
         return self.snapshot.read()
@@ -77,11 +89,10 @@ class LiveChannelTotals(StreamJob):
         self.totals = StoredChannelTotals(spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return type_readings(stream).select(*self.totals.snapshot.columns)
+        return stream.select(*self.totals.snapshot.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as readings:
-            self.totals.refresh(readings, label)
+        self.totals.refresh(type_readings(batch, fields=batch.columns), label)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -107,11 +118,10 @@ class CategoryLeaders(StreamJob):
         self.board = AppendTable(spark, f"{folder}/board", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return type_readings(stream).select(*self.snapshot.columns)
+        return stream.select(*self.snapshot.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as readings:
-            self.snapshot.merge(readings, label)
+        self.snapshot.merge(type_readings(batch, fields=batch.columns), label)
         if not self.board.has(label):
             leaders = top_ranked(self._contenders(label), ["user_interaction"], ["category_id"])
             self.board.replace(with_category(leaders, self._lookup), label)
@@ -176,8 +186,11 @@ class CategoryWindows(StreamJob):
                 .agg(*amounts, F.count("video_id").alias("videos"))
                 .withColumn("window_end", F.date_add("window_start", self._reach))
             )
-            self.windows.accumulate(changes, label, maxima=["peak_views"])
-            self.sightings.append(sightings, label)
+            concurrently(
+                self.spark,
+                lambda: self.windows.accumulate(changes, label, maxima=["peak_views"]),
+                lambda: self.sightings.append(sightings, label),
+            )
 
     def _starts(self, day: Column) -> Column:
         """The starts of the windows that hold ``day``."""
@@ -222,6 +235,10 @@ class EngagementAlerts(StreamJob):
         schema = "video_id string, criterion string, first_date date, ratio double"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["video_id", "criterion"])
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with with_defaults(self.spark, _ROCKSDB_STATE):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         first = F.max(F.struct(earliness(), "ratio", F.col("trending_date").alias("first_date")))
         return (

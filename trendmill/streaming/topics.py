@@ -4,15 +4,16 @@ A record is one topic, partition and offset. It can be delivered again at any la
 """
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.concurrency import concurrently
 from trendmill.functions.dates import utc_date
 from trendmill.functions.parsing import typed
-from trendmill.operators.lookup import checked_lookup, with_category
+from trendmill.operators.lookup import checked_lookup
 from trendmill.operators.payloads import with_payload_members
 from trendmill.operators.readings import type_readings
 from trendmill.schemas import FEED_FIELDS, FEED_TOPIC, LOOKUP_TOPIC, TOPIC_RECORD, ddl, text_fields
@@ -82,9 +83,12 @@ class TopicLanding(StreamJob):
         parsed = with_payload_members(fresh, _MEMBERS)
         readable = F.col("readable")
         with cached(parsed.withColumn("payload", F.when(~readable, F.col("payload")))) as records:
-            for topic, table in self.topics.items():
-                table.append(records.where(readable & (F.col("topic") == topic)), label)
-            self.quarantine.append(records.where(~readable), label)
+            landings = (
+                partial(table.append, records.where(readable & (F.col("topic") == topic)), label)
+                for topic, table in self.topics.items()
+            )
+            set_aside = partial(self.quarantine.append, records.where(~readable), label)
+            concurrently(self.spark, *landings, set_aside)
 
     def read(self) -> DataFrame:
         """The landed records of both topics."""
@@ -103,12 +107,12 @@ class TopicLanding(StreamJob):
         log.info("landed lookup: %s", titles.schema.simpleString())
         return checked_lookup(materialize(titles, "landed-lookup"))
 
-    def titled_readings(self) -> DataFrame:
-        """The landed feed, typed and with category titles, each row with its place in the topic."""
+    def readings(self) -> DataFrame:
+        """The landed feed, typed, each row with its partition and offset."""
         landed = self.topics[FEED_TOPIC].read()
         readings = type_readings(landed, keep=["partition_no", "record_offset"])
         log.info("landed feed: %d rows of %s", landed.count(), readings.schema.simpleString())
-        return with_category(readings, self.lookup())
+        return readings
 
 
 class IngestMonitor(StreamJob):
@@ -149,8 +153,11 @@ class IngestMonitor(StreamJob):
                 F.count_if(new & (F.col("delay") > self.ALLOWED_DELAY_DAYS)).alias("late_records"),
                 F.max("delay").alias("max_delay_days"),
             )
-            self.counts.accumulate(changes, label, maxima=["max_delay_days"])
-            self.seen.append(marked.where(new), label)
+            concurrently(
+                self.spark,
+                lambda: self.counts.accumulate(changes, label, maxima=["max_delay_days"]),
+                lambda: self.seen.append(marked.where(new), label),
+            )
 
     def read(self) -> DataFrame:
         return self.counts.read()
