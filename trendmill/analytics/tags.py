@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trendmill.functions.dates import month_before, year_and_month
 from trendmill.functions.tags import split_tags
-from trendmill.operators.observations import last_observations, last_row
+from trendmill.operators.observations import last_observations
 from trendmill.operators.pairs import frequent_pairs
 from trendmill.operators.ranking import first_n
-from trendmill.operators.readings import is_traceable
 from trendmill.operators.rollups import TOTALS, counter_totals
 from trendmill.schemas import COUNTERS
 from trendmill.sources.scratch import materialize
@@ -32,12 +31,11 @@ def tag_totals(readings: DataFrame) -> DataFrame:
 def monthly_top_tags(readings: DataFrame) -> DataFrame:
     """The three most used tags of each category and month, beside their use the month before."""
     group = ["category_id", "year", "month"]
+    months = readings.withColumn("month", F.trunc("trending_date", "month"))
     uses = (
-        readings.where(is_traceable())
+        last_observations(months, ["category_id", "tags"], per=["month"])
         .withColumns(year_and_month())
-        .groupBy("video_id", "year", "month")
-        .agg(last_row(["category_id", "tags"]).alias("row"))
-        .select("row.category_id", "year", "month", F.explode(split_tags("row.tags")).alias("tag"))
+        .withColumn("tag", F.explode(split_tags()))
         .groupBy(*group, "tag")
         .agg(F.count("*").alias("videos"))
     )
@@ -48,16 +46,21 @@ def monthly_top_tags(readings: DataFrame) -> DataFrame:
 
 
 def video_tags(readings: DataFrame) -> DataFrame:
-    """The stored graph of videos and tags: a row for each ``tag`` of a video's last observation."""
+    """The stored graph of videos and tags: a row for each ``tag`` of a video's last observation.
+
+    Videos are known by a ``video_no``, which is cheaper to shuffle and sort than their id.
+    """
     videos = last_observations(readings, ["tags"])
-    return materialize(videos.select("video_id", F.explode(split_tags()).alias("tag")), "video-tags")
+    numbered = videos.withColumn("video_no", F.monotonically_increasing_id())
+    uses = numbered.select("video_no", F.explode(split_tags()).alias("tag"))
+    return materialize(uses, "video-tags")
 
 
 def tags_used_together(readings: DataFrame, min_videos: int = 3) -> DataFrame:
     """The pairs of tags that at least ``min_videos`` videos share, with their support and lift."""
     uses = video_tags(readings)
-    tagged_videos = uses.agg(F.count_distinct("video_id")).scalar()
-    pairs = frequent_pairs(uses, "video_id", "tag", min_videos).toDF(
+    tagged_videos = uses.agg(F.count_distinct("video_no")).scalar()
+    pairs = frequent_pairs(uses, "video_no", "tag", min_videos).toDF(
         "tag_a", "tag_b", "videos_both", "videos_a", "videos_b"
     )
     both, a, b = (F.col(name).cast("double") for name in ("videos_both", "videos_a", "videos_b"))
@@ -72,7 +75,7 @@ def influence(readings: DataFrame, iterations: int = 10, damping: float = 0.85)
     is linear in the number of tag uses. Scores are kept scaled by the number of tags until the end.
     """
     uses = video_tags(readings)
-    same_video = Window.partitionBy("video_id")
+    same_video = Window.partitionBy("video_no")
     partners = uses.withColumn("partners", F.count("*").over(same_video) - 1)
     tags = materialize(
         partners.groupBy("tag")
@@ -89,7 +92,7 @@ def influence(readings: DataFrame, iterations: int = 10, damping: float = 0.85)
 
     # A tag's strength counts a neighbour once per shared video; take the repeats off again.
     repeats = (
-        frequent_pairs(uses, "video_id", "tag", min_support=2)
+        frequent_pairs(uses, "video_no", "tag", min_support=2)
         .select(F.explode(F.array("a", "b")).alias("tag"), "support")
         .groupBy("tag")
         .agg(F.sum(F.col("support") - 1).alias("repeats"))

@@ -112,7 +112,7 @@ def attribute_history(readings: DataFrame) -> DataFrame:
 
 def chart_moves(readings: DataFrame) -> DataFrame:
     """Every day's chart by views, and each video's move since the previous collection day."""
-    listed = observations(readings, ["views"]).drop("readings")
+    listed = observations(readings, ["views"])
     places = value_positions(listed, ["trending_date"], "views").select(
         "trending_date", "views", place_from_top().cast("int").alias("place")
     )

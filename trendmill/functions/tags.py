@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 NO_TAGS = "[none]"
 
 
-def split_tags(column: str = "tags") -> Column:
+def split_tags() -> Column:
     """The distinct tags of a reading: unquoted, trimmed and in lower case. Null without tags."""
-    text = F.col(column)
+    text = F.col("tags")
     pieces = F.split(F.lower(F.replace(text, F.lit('"'))), r"\|")
     trimmed = F.transform(pieces, lambda piece: F.trim(piece))
     return F.when(text != NO_TAGS, F.array_distinct(F.array_remove(trimmed, "")))

@@ -1,12 +1,15 @@
-"""The split in time that all predictive models use, and what they return."""
+"""The split in time that all predictive models use, and how they are judged."""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLDOUT_DAYS = 90
 
+# Probabilities are compared to five decimals, which bounds the ROC curve at this many points.
+_ROC_STEPS = 100_000
+
 
 class Evaluated(NamedTuple):
     """Predictions for the held-out rows, and figures that say how good they are."""
@@ -19,3 +22,15 @@ def cutoff(rows: DataFrame, holdout_days: int) -> Column:
     """The date ``holdout_days`` before the rows' last ``trending_date``, as a literal."""
     day = rows.agg(F.date_sub(F.max("trending_date"), holdout_days)).first()[0]
     return F.lit(day).cast("date")
+
+
+def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
+    """The chance that a true row outscores a false one, ties counting half. None without both."""
+    step = F.round(F.col(probability) * _ROC_STEPS).alias("step")
+    curve = rows.groupBy(step).agg(
+        F.count_if(outcome).cast("double").alias("true"),
+        F.count_if(~F.col(outcome)).cast("double").alias("false"),
+    )
+    outscored = F.sum("false").over(Window.orderBy("step")) - F.col("false") / 2
+    wins = curve.withColumn("wins", F.col("true") * outscored)
+    return wins.agg(F.try_divide(F.sum("wins"), F.sum("true") * F.sum("false"))).first()[0]

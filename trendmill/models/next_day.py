@@ -6,7 +6,6 @@ Both models read the same features, none of which looks past the day of the obse
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -14,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.metrics import days_since_publishing
-from trendmill.models.holdout import HOLDOUT_DAYS, Evaluated, cutoff
+from trendmill.models.holdout import HOLDOUT_DAYS, Evaluated, area_under_roc, cutoff
 from trendmill.operators.observations import collection_days, observations, timeline
+from trendmill.operators.snapshots import VIDEO_DAY
 from trendmill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,7 @@ def _history(readings: DataFrame) -> DataFrame:
     features = _features()
     stays = F.datediff(F.lead("trending_date").over(timeline()), "trending_date").eqNullSafe(1)
     history = observations(readings, ["views", "publish_time"]).select(
-        "video_id",
-        "trending_date",
+        *VIDEO_DAY,
         "views",
         F.when(stays, F.lead("views").over(timeline())).alias("next_views"),
         (~stays).alias("exited"),
@@ -88,7 +87,8 @@ def forecast_views(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Eva
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
         scored = model.transform(cases.where(held_out))
     predicted = (views * F.exp(_clipped(F.col("prediction")))).alias("predicted_views")
-    predictions = scored.select("video_id", "trending_date", views, next_views, predicted)
+    predictions = scored.select(*VIDEO_DAY, views, next_views, predicted)
+    predictions = materialize(predictions, "view-forecasts")
     metrics = predictions.agg(
         F.count("*").alias("cases"),
         F.avg(F.abs(F.log(F.col("predicted_views") / next_views))).alias("error"),
@@ -114,17 +114,8 @@ def predict_exits(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Eval
     if 0 < exits < total:
         model = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4).fit(training)
         scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    predictions = scored.select(
-        "video_id", "trending_date", "exited", probability.alias("exit_probability")
-    )
+    predictions = scored.select(*VIDEO_DAY, "exited", probability.alias("exit_probability"))
+    predictions = materialize(predictions, "exit-predictions")
     metrics = {"area_under_roc": area_under_roc(predictions, "exit_probability", "exited")}
     log.info("exit prediction: %s", metrics)
     return Evaluated(predictions, metrics)
-
-
-def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
-    """The chance that a true row outscores a false one, ties counting half. None without both."""
-    labelled = rows.select(probability, F.col(outcome).cast("double").alias("label"))
-    if labelled.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labelled)

@@ -4,7 +4,7 @@ Topics spread over the graph of videos and tags by label propagation. Their numb
 advance, no vocabulary is cut off, and no step is more than linear in the number of tag uses.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.tags import split_tags
@@ -24,30 +24,39 @@ def discover_topics(readings: DataFrame, iterations: int = 4) -> DataFrame:
     topic's most telling tags as ``topic_tags``, and its size ``topic_videos``. A video that shares
     no tag with any other has no topic.
     """
-    videos = last_observations(readings, ["category_id", "tags"]).withColumn("tags", split_tags())
-    videos = materialize(videos.drop("trending_date"), "tagged-videos")
-    all_uses = videos.select("video_id", F.explode("tags").alias("tag"))
-    shared = all_uses.groupBy("tag").agg(F.count("*").alias("carriers")).where("carriers > 1")
-    uses = materialize(join_on(all_uses, shared, ["tag"]), "shared-tag-uses")
-    total_uses = max(uses.count(), 1)
-
-    topics = materialize(_seeds(uses, videos.count()), "topics")
+    videos = materialize(
+        last_observations(readings, ["category_id", "tags"]).select(
+            F.monotonically_increasing_id().alias("video_no"),
+            "video_id",
+            "category_id",
+            split_tags().alias("tags"),
+        ),
+        "tagged-videos",
+    )
+    uses = videos.select("video_no", F.explode("tags").alias("tag"))
+    shared = uses.groupBy("tag").agg(F.count("*").alias("carriers")).where("carriers > 1")
+    shared = materialize(shared, "shared-tags")
+
+    members = materialize(_seed(uses.join(shared, "tag"), videos.count()), "topic-members")
+    total_uses = max(members.count(), 1)
     for _ in range(iterations):
-        members = uses.join(topics, "video_id")
-        topics = materialize(_elect(members, _affinities(members, total_uses)), "topics")
+        members = materialize(_vote(members, _affinities(members, total_uses)), "topic-members")
 
+    topics = members.select("video_no", "topic_id").distinct()
     sizes = topics.groupBy("topic_id").agg(F.count("*").alias("topic_videos"))
-    described = _describe(_affinities(uses.join(topics, "video_id"), total_uses))
-    catalogue = materialize(described.join(sizes, "topic_id"), "topic-catalogue")
-    return videos.drop("tags").join(topics.join(catalogue, "topic_id"), "video_id", "left")
+    described = _describe(_affinities(members, total_uses)).join(sizes, "topic_id")
+    topics = topics.join(materialize(described, "topics"), "topic_id")
+    return videos.join(topics, "video_no", "left").drop("video_no", "tags")
 
 
-def _seeds(uses: DataFrame, videos: int) -> DataFrame:
-    """Start each video in the topic of a middling tag: a rare one links too little, a common one
-    too much."""
+def _seed(uses: DataFrame, videos: int) -> DataFrame:
+    """Start each video in the topic of a middling tag.
+
+    A rare tag would link too little and a common one too much.
+    """
     distance_from_middle = F.abs(F.log(F.col("carriers") / F.sqrt(F.lit(videos))))
-    seed = F.min(F.struct(distance_from_middle, F.xxhash64("tag").alias("id")))["id"]
-    return uses.groupBy("video_id").agg(seed.alias("topic_id"))
+    seed = F.min(F.struct(distance_from_middle, F.xxhash64("tag").alias("id")))
+    return uses.withColumn("topic_id", seed.over(Window.partitionBy("video_no"))["id"])
 
 
 def _affinities(members: DataFrame, total_uses: int) -> DataFrame:
@@ -56,25 +65,28 @@ def _affinities(members: DataFrame, total_uses: int) -> DataFrame:
     Without that correction a popular tag would pull every video into the largest topic.
     """
     overlaps = members.groupBy("tag", "carriers", "topic_id").count()
-    shares = overlaps.groupBy("topic_id").agg((F.sum("count") / total_uses).alias("share"))
+    shares = members.groupBy("topic_id").agg((F.count("*") / total_uses).alias("share"))
     excess = F.col("count") - F.col("carriers") * F.col("share")
     return join_on(overlaps, shares, ["topic_id"]).select("tag", "topic_id", excess.alias("excess"))
 
 
-def _elect(members: DataFrame, affinities: DataFrame) -> DataFrame:
-    """Each tag votes for its closest topics, not counting the video itself; the best one wins."""
+def _vote(members: DataFrame, affinities: DataFrame) -> DataFrame:
+    """Move every video to the topic that its tags favour, not counting the video itself."""
     closest = first_n(affinities, [F.desc("excess"), "topic_id"], ["tag"], TOPICS_PER_TAG)
-    ballots = members.join(closest.withColumnRenamed("topic_id", "candidate"), "tag")
+    closest = materialize(closest.withColumnRenamed("topic_id", "candidate"), "closest-topics")
     itself = (F.col("candidate") == F.col("topic_id")).cast("int")
     vote = F.greatest(F.col("excess") - itself, F.lit(0.0)) / (F.col("carriers") + 1)
     # Whole numbers add up the same in any order, so the winner is the same in every run.
-    votes = F.sum((vote * 1e9).cast("long")).alias("votes")
-    return (
-        ballots.groupBy("video_id", "candidate")
-        .agg(votes)
-        .groupBy("video_id")
+    winners = (
+        members.join(closest, "tag")
+        .select("video_no", "candidate", (vote * 1e9).cast("long").alias("vote"))
+        .repartition("video_no")
+        .groupBy("video_no", "candidate")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("video_no")
         .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("topic_id"))
     )
+    return members.drop("topic_id").join(winners, "video_no")
 
 
 def _describe(affinities: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Readings without a real id or a date are left out. Of several readings of one vi
 greatest counts, compared field by field in the order of ``PRECEDENCE`` with null least, so values
 of different rows are never mixed and the order of arrival does not matter.
 
-Everything here is an aggregation, so repeats collapse before the shuffle. Callers name the fields
-they need: those that come later in the precedence cannot affect them and are not even read.
+Every task keeps only its own greatest reading per group before the shuffle, so a much repeated
+video costs no more than any other. Callers name the fields they need: those that come later in
+the precedence cannot affect them and are not even read.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trendmill.operators.ranking import first_n
 from trendmill.operators.readings import has_real_id, is_traceable
 from trendmill.operators.snapshots import VIDEO_DAY
 from trendmill.schemas import COUNTERS, FLAGS
@@ -24,16 +26,55 @@ def _deciding(fields: Sequence[str]) -> tuple[str, ...]:
     return PRECEDENCE[: max(map(PRECEDENCE.index, fields)) + 1]
 
 
-def earliness() -> Column:
-    """A number that is greatest for the earliest ``trending_date``."""
-    return -F.unix_date("trending_date")
+def _greatest(
+    readings: DataFrame, fields: Sequence[str], within: Sequence[str], *first_by: Column
+) -> DataFrame:
+    order = [*first_by, *map(F.desc_nulls_last, _deciding(fields))]
+    chosen = first_n(readings.where(is_traceable()), order, within, n=1)
+    return chosen.select(*VIDEO_DAY, *fields)
+
+
+def observations(readings: DataFrame, fields: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """One row per video and day: ``video_id``, ``trending_date`` and ``fields``."""
+    if list(fields) == ["views"]:
+        # The maximum of one number is a hash aggregation, which needs no sort.
+        days = readings.where(is_traceable()).groupBy(*VIDEO_DAY)
+        return days.agg(F.max("views").alias("views"))
+    return _greatest(readings, fields, VIDEO_DAY)
+
+
+def counted_observations(readings: DataFrame) -> DataFrame:
+    """``observations`` with all fields, and the number of ``readings`` that each stands for."""
+    return (
+        readings.where(is_traceable())
+        .groupBy(*VIDEO_DAY)
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("row"), F.count("*").alias("readings"))
+        .select(*VIDEO_DAY, "row.*", "readings")
+    )
+
+
+def first_observations(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per video: ``video_id``, its first ``trending_date`` and ``fields`` on that day."""
+    return _greatest(readings, fields, ["video_id"], F.asc("trending_date"))
+
+
+def last_observations(
+    readings: DataFrame, fields: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Each video's last ``trending_date``, overall or ``per`` period, with ``fields`` on it."""
+    return _greatest(readings, fields, ["video_id", *per], F.desc("trending_date"))
 
 
 def by_video(readings: DataFrame) -> GroupedData:
-    """Traceable readings grouped by video, for ``first_row``, ``last_row`` and ``listed_days``."""
+    """Traceable readings grouped by video, to get several of the aggregates below in one pass."""
     return readings.where(is_traceable()).groupBy("video_id")
 
 
+def earliness() -> Column:
+    """A number that is greatest for the earliest ``trending_date``."""
+    return -F.unix_date("trending_date")
+
+
 def first_row(fields: Sequence[str]) -> Column:
     """Aggregate: the video's first observation, a struct with its date and ``fields``."""
     return F.max(F.struct(earliness(), "trending_date", *_deciding(fields)))
@@ -49,33 +90,6 @@ def listed_days() -> Column:
     return F.collect_set("trending_date")
 
 
-def _one_per_video(readings: DataFrame, row: Column, fields: Sequence[str]) -> DataFrame:
-    chosen = by_video(readings).agg(row.alias("row"))
-    return chosen.select("video_id", *(f"row.{name}" for name in ("trending_date", *fields)))
-
-
-def first_observations(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per video: ``video_id``, its first ``trending_date`` and ``fields`` on that day."""
-    return _one_per_video(readings, first_row(fields), fields)
-
-
-def last_observations(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per video: ``video_id``, its last ``trending_date`` and ``fields`` on that day."""
-    return _one_per_video(readings, last_row(fields), fields)
-
-
-def observations(readings: DataFrame, fields: Sequence[str] = PRECEDENCE) -> DataFrame:
-    """One row per video and day with ``fields``, and the number of ``readings`` it stands for."""
-    deciding = _deciding(fields)
-    days = readings.where(is_traceable()).groupBy(*VIDEO_DAY)
-    count = F.count("*").alias("readings")
-    if len(deciding) == 1:
-        # The maximum of a plain number is a hash aggregation; that of a struct needs a sort.
-        return days.agg(F.max(deciding[0]).alias(deciding[0]), count)
-    chosen = days.agg(F.max(F.struct(*deciding)).alias("row"), count)
-    return chosen.select(*VIDEO_DAY, *(f"row.{name}" for name in fields), "readings")
-
-
 def timeline() -> WindowSpec:
     """A video's observations in date order. There is at most one per day, so it cannot be hot."""
     return Window.partitionBy("video_id").orderBy("trending_date")
@@ -91,5 +105,6 @@ def collection_days(readings: DataFrame) -> DataFrame:
 
     The feed's calendar has at most 36,525 days, so the result is marked for broadcast.
     """
-    days = readings.where(has_real_id()).agg(F.sort_array(listed_days()).alias("days"))
-    return F.broadcast(days.select(F.posexplode("days").alias("day_no", "trending_date")))
+    days = readings.where(has_real_id()).select("trending_date").distinct()
+    calendar = days.agg(F.sort_array(listed_days()).alias("days"))
+    return F.broadcast(calendar.select(F.posexplode("days").alias("day_no", "trending_date")))

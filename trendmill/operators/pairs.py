@@ -1,35 +1,93 @@
-"""Frequent pairs: the items that occur together in many baskets."""
+"""Frequent pairs: the items that occur together in many baskets, counted exactly.
+
+Three rules keep the work well below all pairs of every basket:
+
+* an item that is too rare on its own is in no frequent pair, and is dropped first;
+* baskets with the same items are counted once, with a weight;
+* a pair with support *s* also occurs outside any *s* - 1 baskets. So an item's longest baskets
+  propose no partners. They are only asked about the partners that its other baskets proposed.
+
+What is left of the long baskets is cut into pieces, so that no task expands a long basket alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.operators.ranking import first_n
 from trendmill.sources.scratch import materialize
 
+PIECE_ITEMS = 256
 
-def frequent_pairs(uses: DataFrame, basket: str, item: str, min_support: int) -> DataFrame:
+
+def frequent_pairs(
+    uses: DataFrame, basket: str, item: str, min_support: int, piece_items: int = PIECE_ITEMS
+) -> DataFrame:
     """The pairs ``a < b`` of items that share at least ``min_support`` baskets.
 
     ``uses`` is a stored frame with one row per basket and item. Returns ``a``, ``b``, the pair's
-    ``support``, and the items' own ``support_a`` and ``support_b``.
+    ``support``, and the items' own ``support_a`` and ``support_b``. A basket counts as long if it
+    has more than ``piece_items`` frequent items.
     """
-    items = materialize(
-        uses.groupBy(item).count().where(F.col("count") >= min_support), "frequent-items"
-    )
-    baskets = (
+    items = uses.groupBy(item).count().where(F.col("count") >= min_support)
+    items = materialize(items, "frequent-items")
+    baskets = materialize(
         uses.join(items, item)
         .groupBy(basket)
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
         .groupBy("items")
-        .agg(F.count("*").alias("copies"))
-    )
-    firsts = baskets.select("*", F.posexplode("items").alias("position", "a"))
-    later = F.slice("items", F.col("position") + 2, F.size("items"))
-    pairs = (
-        firsts.select("a", F.explode(later).alias("b"), "copies")
-        .groupBy("a", "b")
-        .agg(F.sum("copies").alias("support"))
-        .where(F.col("support") >= min_support)
+        .agg(F.min(basket).alias("basket"), F.count("*").alias("copies"))
+        .withColumn("size", F.size("items")),
+        "baskets",
     )
+    long = baskets.where(F.col("size") > piece_items)
+    proposed = _pairs_of_short(baskets.where(F.col("size") <= piece_items))
+    if long.isEmpty():
+        pairs = _add_up(proposed)
+    else:
+        pairs = _count_with_long(proposed, long, min_support, piece_items)
+    pairs = pairs.where(F.col("support") >= min_support)
     for end in ("a", "b"):
         pairs = pairs.join(items.toDF(end, f"support_{end}"), end)
     return pairs.select("a", "b", "support", "support_a", "support_b")
+
+
+def _add_up(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("copies").alias("support"))
+
+
+def _pairs_of_short(baskets: DataFrame) -> DataFrame:
+    """Fewer than half a piece of pairs for every item of a basket."""
+    firsts = baskets.select("*", F.posexplode("items").alias("position", "a"))
+    later = F.slice("items", F.col("position") + 2, F.col("size"))
+    return firsts.select("a", F.explode(later).alias("b"), "copies")
+
+
+def _count_with_long(
+    proposed: DataFrame, long: DataFrame, min_support: int, piece_items: int
+) -> DataFrame:
+    """The support of every pair that the short baskets ``proposed`` or that can be frequent."""
+    members = long.select("basket", "copies", "size", F.posexplode("items").alias("position", "a"))
+    members = members.withColumn("piece", F.floor(F.col("position") / piece_items))
+    longest_first = [F.desc("size"), "basket"]
+    spared = first_n(members.where("copies = 1"), longest_first, ["a"], n=min_support - 1)
+    spared = materialize(spared.select("a", "basket"), "spared-baskets")
+
+    pieces = members.groupBy("basket", "piece").agg(F.collect_list("a").alias("partners"))
+    last_piece = F.floor((F.col("size") - 1) / piece_items)
+    expanded = (
+        members.join(spared, ["a", "basket"], "left_anti")
+        .withColumn("piece", F.explode(F.sequence("piece", last_piece)))
+        .repartition("basket", "piece")
+        .join(pieces, ["basket", "piece"])
+        .select("a", F.explode("partners").alias("b"), "copies")
+        .where(F.col("a") < F.col("b"))
+    )
+    candidates = materialize(_add_up(proposed.unionByName(expanded)), "candidate-pairs")
+    also_in_spared = candidates.join(spared, "a").join(
+        members.select("basket", F.col("a").alias("b")), ["basket", "b"], "left_semi"
+    )
+    return _add_up(
+        candidates.withColumnRenamed("support", "copies").unionByName(
+            also_in_spared.select("a", "b", F.lit(1).alias("copies"))
+        )
+    )

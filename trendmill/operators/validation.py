@@ -7,8 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmill.functions.parsing import typed
-from trendmill.operators.readings import has_real_id, type_readings
+from trendmill.functions.parsing import PARSERS, typed
+from trendmill.operators.readings import has_real_id
 from trendmill.schemas import COUNTERS, FEED_FIELDS, FLAGS, TITLED_READING_COLUMNS
 
 CHECKS = ("video_id", "trending_date", "publish_time", "counter", "flag", "category")
@@ -19,28 +19,36 @@ def _all(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions).eqNullSafe(True)
 
 
+def _value(field: str) -> Column:
+    return F.col(f"typed_{field}" if field in PARSERS else field)
+
+
 def check_readings(raw: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The raw feed fields with their ``category`` and ``reasons``.
+    """The raw feed fields and their typed values, with the ``category`` and ``reasons``.
 
-    ``reasons`` names the failed checks, joined by commas, and is empty for a good row.
+    ``reasons`` names the failed checks, joined by commas, and is empty for a good row. The text is
+    parsed before the lookup is joined, so a later filter on ``reasons`` does not parse it again.
     """
     passes = {
         "video_id": has_real_id(),
-        "trending_date": typed("trending_date").isNotNull(),
-        "publish_time": typed("publish_time").isNotNull(),
-        "counter": _all(typed(counter) >= 0 for counter in COUNTERS),
-        "flag": _all(typed(flag).isNotNull() for flag in FLAGS),
+        "trending_date": _value("trending_date").isNotNull(),
+        "publish_time": _value("publish_time").isNotNull(),
+        "counter": _all(_value(counter) >= 0 for counter in COUNTERS),
+        "flag": _all(_value(flag).isNotNull() for flag in FLAGS),
         "category": F.col("listed").isNotNull(),
     }
     reasons = F.concat_ws(",", *(F.when(~passes[check], check) for check in CHECKS))
-    titled = raw.join(lookup.withColumn("listed", F.lit(True)), "category_id", "left")
-    return titled.select(*FEED_FIELDS, "category", reasons.alias("reasons"))
+    return (
+        raw.select(*FEED_FIELDS, *(typed(field).alias(f"typed_{field}") for field in PARSERS))
+        .join(lookup.withColumn("listed", F.lit(True)), "category_id", "left")
+        .withColumn("reasons", reasons)
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked rows that failed nothing, typed and with their category title."""
     good = checked.where(F.col("reasons") == "")
-    return type_readings(good, keep=["category"]).select(*TITLED_READING_COLUMNS)
+    return good.select(*(_value(field).alias(field) for field in TITLED_READING_COLUMNS))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -50,6 +58,4 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def failures_per_check() -> list[Column]:
     """Aggregates over rejected rows: how many fail each check, named after the check."""
-    return [
-        F.count_if(F.find_in_set(F.lit(check), "reasons") > 0).alias(check) for check in CHECKS
-    ]
+    return [F.count_if(F.find_in_set(F.lit(check), "reasons") > 0).alias(check) for check in CHECKS]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trendmill.functions.dates import year_and_month
 from trendmill.functions.metrics import engagement_metrics
 from trendmill.operators.lookup import with_category
-from trendmill.operators.observations import observations
+from trendmill.operators.observations import counted_observations
 from trendmill.operators.readings import engaged_readings
 from trendmill.operators.rollups import rollup
 from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
@@ -44,7 +44,8 @@ def latest_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per real video and day, the greatest, with the number it was chosen from."""
-    return observations(load_readings(spark, data_dir)).select(*READING_COLUMNS, "readings")
+    observed = counted_observations(load_readings(spark, data_dir))
+    return observed.select(*READING_COLUMNS, "readings")
 
 
 def video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
