@@ -1,6 +1,8 @@
 """Comparing results with each other and with the library's SQL statements."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,13 @@ def stated(name: str, data_dir, **substitutes: str) -> pa.Table:
     return run_sql(statement(name, **substitutes), data_dir)
 
 
+def physical_plan(frame) -> str:
+    """The frame's plan as text. After an action on the frame it is the plan that really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def _arrow(result) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 

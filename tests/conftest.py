@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from trendmill.sources.files import Location
+from trendmill.sources.tables import stream_table
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the end of the test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
@@ -75,3 +94,20 @@ def interruptions(monkeypatch):
     stops = Interruptions(monkeypatch)
     yield stops
     assert stops.stopped_at, "the test never reached a commit"
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, interruptions):
+    """A function that streams batches of a table's rows through ``run``, with interruptions.
+
+    After the last batch it runs once more with nothing new, and returns what that run returns.
+    """
+    folder = tmp_path / "arriving"
+
+    def in_batches(run, table: str, batches: list[list[dict]]):
+        for rows in batches:
+            made_up.add_part(folder, table, rows)
+            interruptions.retry(lambda: run(stream_table(spark, str(folder), table)))
+        return run(stream_table(spark, str(folder), table))
+
+    return in_batches

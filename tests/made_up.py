@@ -166,6 +166,9 @@ def awkward_records() -> list[dict]:
     for offset in range(80):
         title = {"category_id": rng.choice(["1", "2", "10", None]), "category": f"Title {offset}"}
         records.append(record(offset, title, "category_title", offset % 2, rng.randrange(3)))
+    for day, title in enumerate([None, "Back", "Back", None, "Back"]):
+        renamed = {"category_id": "11", "category": title}
+        records.append(record(100 + day, renamed, "category_title", hour=24 * day + 23))
     records.append(record(0, {"alive": "yes"}, "heartbeat"))
     records.append(record(0, reading(), "Videos"))
     records += rng.choices(records, k=60)
@@ -184,9 +187,21 @@ def awkward_updates() -> list[dict]:
     ]
 
 
+def repairable_readings() -> list[dict]:
+    """Sound values in foreign layouts, and some that only look like it."""
+    return [
+        reading("r1", views="1,234,567", likes="12,480", category_id="010 "),
+        reading("r2", trending_date="2023-01-31", publish_time="2023-01-02 23:15:00"),
+        reading("r3", views="12,48"),
+        reading("r4", views="2,147,483,648"),
+        reading("r5", trending_date="2023-02-30"),
+        reading("r6", category_id="00", likes="1,000"),
+    ]
+
+
 def awkward_tables() -> dict[str, list[dict]]:
     return {
-        "trending_feed": awkward_readings(700, seed=1),
+        "trending_feed": awkward_readings(700, seed=1) + repairable_readings(),
         "category_titles": LOOKUP,
         "feed_updates": awkward_updates(),
         "spool_files": awkward_files(),

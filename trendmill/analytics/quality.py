@@ -58,8 +58,8 @@ def split_feed(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[DataFram
     }
     concurrently(spark, *(partial(rows.write.parquet, path) for path, rows in tables.items()))
     good, bad = (spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items())
-    failures = bad.agg(*validation.failures_per_check()).first()
-    log.info("rows failing each check: %s", failures.asDict())
+    counts = (F.count_if(validation.failed(check)).alias(check) for check in validation.CHECKS)
+    log.info("rows failing each check: %s", bad.agg(*counts).first().asDict())
     return good, bad
 
 

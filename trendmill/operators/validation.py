@@ -1,6 +1,6 @@
 """The six checks that a reading must pass to be trusted."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -23,7 +23,7 @@ def _value(field: str) -> Column:
     return F.col(f"typed_{field}" if field in PARSERS else field)
 
 
-def check_readings(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+def check_readings(raw: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw feed fields and their typed values, with the ``category`` and ``reasons``.
 
     ``reasons`` names the failed checks, joined by commas, and is empty for a good row. The text is
@@ -38,17 +38,18 @@ def check_readings(raw: DataFrame, lookup: DataFrame) -> DataFrame:
         "category": F.col("listed").isNotNull(),
     }
     reasons = F.concat_ws(",", *(F.when(~passes[check], check) for check in CHECKS))
+    values = (typed(field).alias(f"typed_{field}") for field in PARSERS)
     return (
-        raw.select(*FEED_FIELDS, *(typed(field).alias(f"typed_{field}") for field in PARSERS))
+        raw.select(*FEED_FIELDS, *keep, *values)
         .join(lookup.withColumn("listed", F.lit(True)), "category_id", "left")
         .withColumn("reasons", reasons)
     )
 
 
-def accepted(checked: DataFrame) -> DataFrame:
+def accepted(checked: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The checked rows that failed nothing, typed and with their category title."""
     good = checked.where(F.col("reasons") == "")
-    return good.select(*(_value(field).alias(field) for field in TITLED_READING_COLUMNS))
+    return good.select(*(_value(field).alias(field) for field in TITLED_READING_COLUMNS), *keep)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -56,6 +57,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reasons") != "").select(*QUARANTINE_COLUMNS)
 
 
-def failures_per_check() -> list[Column]:
-    """Aggregates over rejected rows: how many fail each check, named after the check."""
-    return [F.count_if(F.find_in_set(F.lit(check), "reasons") > 0).alias(check) for check in CHECKS]
+def failed(check: str) -> Column:
+    """On checked or rejected rows: whether ``check`` is among the ``reasons``."""
+    return F.find_in_set(F.lit(check), "reasons") > 0

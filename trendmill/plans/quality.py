@@ -1,11 +1,12 @@
-"""Profiles, validation and audits of the landed data."""
+"""Profiles, validation, audits and repairs of the landed data."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.analytics import quality
+from trendmill.analytics import quality, repairs, senders
+from trendmill.operators import validation
 from trendmill.plans.inputs import load_lookup, load_readings
-from trendmill.sources.scratch import scratch_path
+from trendmill.sources.scratch import materialize, scratch_path
 from trendmill.sources.tables import read_table
 
 
@@ -41,3 +42,25 @@ def feed_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and out-of-order records in each topic partition."""
     return quality.offset_audit(read_table(spark, data_dir, "topic_records"))
+
+
+def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected readings that pass validation once their text is in the feed's own layout."""
+    raw, lookup = read_table(spark, data_dir, "trending_feed"), load_lookup(spark, data_dir)
+    quarantine = validation.rejected(validation.check_readings(raw, lookup))
+    return repairs.salvage(materialize(quarantine, "quarantine"), lookup)
+
+
+def recover_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the videos behind missing or damaged ids apart by channel and publishing time."""
+    return repairs.recover_ids(load_readings(spark, data_dir))
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every header that dropped files have used, with its missing and unknown columns."""
+    return senders.header_variants(read_table(spark, data_dir, "spool_files"))
+
+
+def category_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that each category id has had on the lookup's topic, with validity dates."""
+    return senders.title_history(read_table(spark, data_dir, "topic_records"))

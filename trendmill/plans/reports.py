@@ -11,6 +11,7 @@ from trendmill.operators.lookup import with_category
 from trendmill.operators.snapshots import latest_readings
 from trendmill.plans.inputs import load_lookup, load_readings
 from trendmill.reports import catalog, per_period
+from trendmill.reports.documents import read_documents
 from trendmill.reports.job import run_insights, write_reports, written_entries
 from trendmill.reports.lists import section_metric
 from trendmill.reports.store import APPEARANCES_SQL, ReportStore, compare_editions
@@ -95,6 +96,13 @@ def insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_insights(spark, feed, lookup, scratch_path(spark, "reports"))
 
 
+def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight reports as their readers get them: one row per JSON document, with its text."""
+    folder = scratch_path(spark, "reports")
+    write_reports(load_readings(spark, data_dir), load_lookup(spark, data_dir), folder)
+    return read_documents(spark, folder).select("id", "name", "page", "text")
+
+
 def insights_on_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight reports from distinct, validated readings only, so that damage takes no places."""
     raw, lookup = read_table(spark, data_dir, "trending_feed"), load_lookup(spark, data_dir)
