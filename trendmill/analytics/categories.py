@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.dates import month_before, month_label, year_and_month
+from trendmill.operators.distribution import running_total
 from trendmill.operators.joins import join_on
 from trendmill.operators.ranking import top_ranked
 from trendmill.operators.rollups import TOTALS, rollup, with_total_ratio
@@ -77,6 +78,38 @@ def leading_channels(readings: DataFrame) -> DataFrame:
     )
 
 
+def concentration(readings: DataFrame) -> DataFrame:
+    """How unevenly each category's positive views of a year are spread over its channels.
+
+    ``leader_share`` is the largest channel's share. ``effective_channels`` is the number of equal
+    channels that would be as concentrated (the inverse Herfindahl index). ``gini`` runs from 0,
+    where all channels are equal, towards 1, where one has everything.
+    """
+    group = ["category_id", "year"]
+    sizes = (
+        latest_readings(readings, "year")
+        .where(F.col("views") > 0)
+        .groupBy("category_id", F.year("trending_date").alias("year"), "channel_title")
+        .agg(F.sum("views").alias("views"))
+        .groupBy(*group, "views")
+        .agg(F.count("*").alias("equal"))
+    )
+    size, equal = F.col("views").cast("double"), F.col("equal")
+    all_views = F.sum(size * equal)
+    smaller_minus_larger = 2 * F.col("before") + equal - F.col("total")
+    return (
+        running_total(sizes, group, ["views"], "equal")
+        .groupBy(*group)
+        .agg(
+            F.sum(equal).alias("channels"),
+            F.sum(F.col("views") * equal).alias("total_views"),
+            (F.max(size) / all_views).alias("leader_share"),
+            (all_views * all_views / F.sum(size * size * equal)).alias("effective_channels"),
+            (F.sum(size * equal * smaller_minus_larger) / (all_views * F.sum(equal))).alias("gini"),
+        )
+    )
+
+
 def flag_summary(readings: DataFrame) -> DataFrame:
     """How many videos switch off comments or ratings, and the views that rankings lose by it."""
     no_comments, no_ratings = F.col("comments_disabled"), F.col("ratings_disabled")

@@ -1,14 +1,15 @@
-"""Channels: their leading videos, their momentum, their past standings and their renamings."""
+"""Channels: their leading videos, approval, momentum, past standings and renamings."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.functions.metrics import user_interaction
+from trendmill.functions.metrics import assured_share, user_interaction
 from trendmill.operators.components import connected_components
 from trendmill.operators.joins import join_on
 from trendmill.operators.observations import gain_of, observations, timeline
 from trendmill.operators.ranking import first_n, top_ranked
-from trendmill.operators.snapshots import VIDEO_DAY, latest_days, latest_readings
+from trendmill.operators.rollups import rollup
+from trendmill.operators.snapshots import latest_days, latest_readings, readings_on
 from trendmill.sources.scratch import materialize
 
 
@@ -30,6 +31,27 @@ def leading_videos(readings: DataFrame) -> DataFrame:
     )
 
 
+def approval_leaders(readings: DataFrame) -> DataFrame:
+    """The three channels that are most surely liked, and the three most surely disliked.
+
+    By the plain like ratio a channel with a single like beats one with a million likes and one
+    dislike. These lists rank by ``assured_share``, which few votes cannot lift. Only videos with
+    ratings switched on and with usable counts of both kinds of vote take part.
+    """
+    usable = ~F.col("ratings_disabled") & (F.col("likes") >= 0) & (F.col("dislikes") >= 0)
+    votes = ["total_likes", "total_dislikes"]
+    channel = ["channel_title", "total_videos", *votes]
+    shares = {"most_liked": assured_share(*votes), "most_disliked": assured_share(*reversed(votes))}
+    bids = (
+        rollup(latest_readings(readings).where(usable), ["channel_title"])
+        .withColumns(shares)
+        .unpivot(channel, list(shares), "section", "assured_share")
+        .where(F.col("assured_share").isNotNull())
+    )
+    leaders = first_n(bids, [F.desc("assured_share"), "channel_title"], ["section"])
+    return leaders.select("section", "place", *channel, "assured_share")
+
+
 def momentum(readings: DataFrame, days: int = 28) -> DataFrame:
     """Per channel and day: views gained and distinct videos listed over the trailing ``days``.
 
@@ -73,7 +95,7 @@ def month_end_leaders(readings: DataFrame) -> DataFrame:
     month = F.trunc("trending_date", "month")
     days = latest_days(readings, "month")
     spans = days.withColumns({"enters": month, "leaves": F.lead(month).over(timeline())})
-    moves = join_on(readings, spans, VIDEO_DAY).select(
+    moves = readings_on(readings, spans).select(
         "channel_title",
         "views",
         F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("month", "sign"),

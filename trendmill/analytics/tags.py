@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmill.concurrency import concurrently
 from trendmill.functions.dates import month_before, year_and_month
 from trendmill.functions.tags import split_tags
 from trendmill.operators.observations import last_observations
@@ -72,34 +73,47 @@ def influence(readings: DataFrame, iterations: int = 10, damping: float = 0.85)
 
     The links are never built. Each tag offers its score per unit of link weight to its videos, a
     video pools the offers, and each tag takes from the pool all but its own offer. So an iteration
-    is linear in the number of tag uses. Scores are kept scaled by the number of tags until the end.
+    is linear in the number of tag uses.
     """
     uses = video_tags(readings)
+    scores, repeats = concurrently(
+        readings.sparkSession,
+        lambda: _scaled_scores(uses, iterations, damping),
+        lambda: _repeated_links(uses),
+    )
+    return scores.join(repeats, "tag", "left").select(
+        "tag",
+        (F.col("strength") - F.coalesce("repeats", F.lit(0))).alias("neighbours"),
+        "strength",
+        (F.col("score") / scores.agg(F.count("*")).scalar()).alias("score"),
+    )
+
+
+def _scaled_scores(uses: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Every linked tag's ``strength``, and its ``score`` times the number of such tags."""
     same_video = Window.partitionBy("video_no")
-    partners = uses.withColumn("partners", F.count("*").over(same_video) - 1)
-    tags = materialize(
-        partners.groupBy("tag")
-        .agg(F.sum("partners").alias("strength"))
+    scores = materialize(
+        uses.withColumn("partners", F.count("*").over(same_video) - 1)
+        .groupBy("tag")
+        .agg(F.sum("partners").alias("strength"), F.lit(1.0).alias("score"))
         .where(F.col("strength") > 0),
-        "tag-strengths",
+        "tag-scores",
     )
-    scores = tags.withColumn("score", F.lit(1.0))
     offer = F.col("score") / F.col("strength")
+    received = F.sum(offer).over(same_video) - offer
+    score = (1 - damping + damping * F.sum("received")).alias("score")
     for _ in range(iterations):
-        received = uses.join(scores, "tag").withColumn("got", F.sum(offer).over(same_video) - offer)
-        score = (1 - damping + damping * F.sum("got")).alias("score")
-        scores = materialize(received.groupBy("tag", "strength").agg(score), "tag-scores")
+        pooled = uses.join(scores, "tag").withColumn("received", received)
+        scores = materialize(pooled.groupBy("tag", "strength").agg(score), "tag-scores")
+    return scores
+
 
-    # A tag's strength counts a neighbour once per shared video; take the repeats off again.
-    repeats = (
+def _repeated_links(uses: DataFrame) -> DataFrame:
+    """A tag's strength counts a neighbour once per shared video; ``repeats`` is the excess."""
+    return materialize(
         frequent_pairs(uses, "video_no", "tag", min_support=2)
         .select(F.explode(F.array("a", "b")).alias("tag"), "support")
         .groupBy("tag")
-        .agg(F.sum(F.col("support") - 1).alias("repeats"))
-    )
-    return scores.join(repeats, "tag", "left").select(
-        "tag",
-        (F.col("strength") - F.coalesce("repeats", F.lit(0))).alias("neighbours"),
-        "strength",
-        (F.col("score") / tags.agg(F.count("*")).scalar()).alias("score"),
+        .agg(F.sum(F.col("support") - 1).alias("repeats")),
+        "repeated-links",
     )

@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run all steps to their end, then raise the first failure, if any.
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run all steps to their end. Then return their results in order, or raise the first failure.
 
     The steps inherit the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -1,6 +1,8 @@
 """Engagement metrics of a typed reading."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +44,18 @@ def like_dislike_ratio(likes: str = "likes", dislikes: str = "dislikes") -> Colu
     return F.when(votes > 0, _ratio(up - down, votes)).otherwise(0.0)
 
 
+def assured_share(votes: str, opposed: str, z: float = 1.96) -> Column:
+    """The share that ``votes`` have at least: the lower end of Wilson's score interval.
+
+    The default ``z`` gives 95% confidence. Both counts must be non-negative; null without any.
+    """
+    pro, contra = F.col(votes).cast("double"), F.col(opposed)
+    cast = pro + contra
+    margin = z * F.sqrt(F.try_divide(pro * contra, cast) + z * z / 4)
+    # The usual form subtracts the margin. This one is equal, but exactly 0 without votes in favour.
+    return F.try_divide(pro * pro, cast * (pro + z * z / 2 + margin))
+
+
 def per_view(counter: str) -> Column:
     """A counter divided by the views; null without views."""
     return _ratio(F.col(counter), F.col("views"))
@@ -52,8 +66,9 @@ def days_since_publishing() -> Column:
     return F.datediff("trending_date", utc_date("publish_time"))
 
 
-def engagement_metrics() -> dict[str, Column]:
-    """The five metrics by column name, ready for ``withColumns``."""
+@cache
+def engagement_metrics() -> Mapping[str, Column]:
+    """The five metrics by column name."""
     return {
         "user_interaction": user_interaction(),
         "like_dislike_ratio": like_dislike_ratio(),

@@ -40,7 +40,7 @@ def parse_trending_date(text: Column) -> Column:
     an array over one video's *distinct* days safe however often the video is repeated.
     """
     year, day, month = (F.substring(text, start, 2) for start in (1, 4, 7))
-    iso_text = F.concat(F.lit("20"), F.concat_ws("-", year, month, day))
+    iso_text = F.concat(F.lit("20"), year, F.lit("-"), month, F.lit("-"), day)
     return F.when(text.rlike(YEAR_DAY_MONTH_LAYOUT), iso_text.try_cast("date"))
 
 
@@ -60,4 +60,4 @@ PARSERS = {
 @cache
 def typed(name: str) -> Column:
     """The raw feed column ``name`` in its proper type. Text columns pass unchanged."""
-    return PARSERS[name](F.col(name)) if name in PARSERS else F.col(name)
+    return PARSERS[name](F.col(name)).alias(name) if name in PARSERS else F.col(name)

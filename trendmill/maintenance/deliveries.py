@@ -1,10 +1,15 @@
-"""Cutting a backlog of late deliveries into batches."""
+"""A backlog of late deliveries: what it would change, and how it is cut into batches."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.functions.dates import utc_date
+from trendmill.operators.joins import join_on
+from trendmill.operators.readings import type_readings
+from trendmill.operators.snapshots import VIDEO_DAY, latest_days
+
 DELIVERY_COLUMNS = ("update_id", "delivered_at")
 
 
@@ -22,3 +27,37 @@ def delivery_batches(updates: DataFrame, count: int = 2) -> Iterator[tuple[DataF
     for start in range(first, last + 1, span):
         end = start + span - 1
         yield updates.where(micros.between(start, end)), f"delivered-{start}-{end}"
+
+
+def expected_effects(updates: DataFrame, readings: DataFrame) -> DataFrame:
+    """A dry run: per UTC day of delivery, what the raw ``updates`` would do to the snapshot.
+
+    ``readings`` is the typed feed or its overall snapshot. Each update is judged on its own against
+    its video's latest day there. A ``later_day`` displaces the video's rows, the ``same_day`` adds
+    one and a ``new_video`` is inserted, whereas ``earlier_day`` and ``undated`` leave it as it is.
+    ``first_date`` and ``last_date`` tell how far back monthly results would be restated.
+    """
+    day, latest = F.col("trending_date"), F.col("latest_date")
+    delivered = (
+        type_readings(updates, keep=["delivered_at"], fields=VIDEO_DAY)
+        .groupBy(utc_date("delivered_at").alias("delivery_date"), *VIDEO_DAY)
+        .count()
+    )
+    known = latest_days(readings).withColumnRenamed("trending_date", "latest_date")
+    effect = (
+        F.when(day.isNull(), "undated")
+        .when(latest.isNull(), "new_video")
+        .when(day > latest, "later_day")
+        .when(day == latest, "same_day")
+        .otherwise("earlier_day")
+    )
+    return (
+        join_on(delivered, known, ["video_id"], "left")
+        .groupBy("delivery_date", effect.alias("effect"))
+        .agg(
+            F.sum("count").alias("updates"),
+            F.count_distinct("video_id").alias("videos"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+    )

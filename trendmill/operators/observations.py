@@ -30,8 +30,9 @@ def _greatest(
     readings: DataFrame, fields: Sequence[str], within: Sequence[str], *first_by: Column
 ) -> DataFrame:
     order = [*first_by, *map(F.desc_nulls_last, _deciding(fields))]
-    chosen = first_n(readings.where(is_traceable()), order, within, n=1)
-    return chosen.select(*VIDEO_DAY, *fields)
+    chosen = first_n(readings.where(has_real_id()), order, within, n=1)
+    # Undated readings sort last. Filtering them out before would parse every date twice.
+    return chosen.where(F.col("trending_date").isNotNull()).select(*VIDEO_DAY, *fields)
 
 
 def observations(readings: DataFrame, fields: Sequence[str] = PRECEDENCE) -> DataFrame:
@@ -55,14 +56,14 @@ def counted_observations(readings: DataFrame) -> DataFrame:
 
 def first_observations(readings: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per video: ``video_id``, its first ``trending_date`` and ``fields`` on that day."""
-    return _greatest(readings, fields, ["video_id"], F.asc("trending_date"))
+    return _greatest(readings, fields, ["video_id"], F.asc_nulls_last("trending_date"))
 
 
 def last_observations(
     readings: DataFrame, fields: Sequence[str], per: Sequence[str] = ()
 ) -> DataFrame:
     """Each video's last ``trending_date``, overall or ``per`` period, with ``fields`` on it."""
-    return _greatest(readings, fields, ["video_id", *per], F.desc("trending_date"))
+    return _greatest(readings, fields, ["video_id", *per], F.desc_nulls_last("trending_date"))
 
 
 def by_video(readings: DataFrame) -> GroupedData:

@@ -2,6 +2,9 @@
 
 * ``first_n`` returns exactly n rows (or all, if there are fewer) and numbers them 1 to n;
 * ``top_ranked`` keeps ties, so equal rows share a place and there can be more than n.
+
+Both sort their input within each task. Where groups are few and large, ``shortlist`` first drops
+the rows that cannot win, without sorting anything.
 """
 
 from collections.abc import Sequence
@@ -37,12 +40,28 @@ def top_ranked(
     Rows are compared on the columns ``by``, descending with nulls last. The result equals
     ``rank() <= n``, but ``rank`` sends all tied rows of a group through one task and sorts whole
     rows. Here only the keys are sorted to find each group's winning values, at most ``n``, and
-    the rows that carry them are picked up by a join. The winning values are stored first, so that
-    Spark knows their size and leaves ``rows`` unshuffled whenever they fit a broadcast.
+    the rows that carry them are picked up by a join, which adaptive execution can split.
 
     ``rows`` is read twice; store it first if it is expensive to compute.
     """
     keys = [*within, *by]
     leaders = first_n(rows.select(*keys), [F.desc_nulls_last(name) for name in by], within, n)
-    winning = leaders.groupBy(*keys).agg(F.min("place").alias("place"))
-    return join_on(rows, materialize(winning, "winning-values"), keys)
+    return join_on(rows, leaders.groupBy(*keys).agg(F.min("place").alias("place")), keys)
+
+
+def shortlist(rows: DataFrame, score: str, within: Sequence[str], n: int = PLACES) -> DataFrame:
+    """A stored subset of ``rows`` that holds all of each group's ``n`` best places by ``score``.
+
+    Scores are dealt out to ``n`` lanes by their hash, and the least of the lanes' maxima is the
+    group's *bar*. As ``n`` different scores reach the bar, no row below it can win, and for three
+    places only five or six scores pass on average. A group with an empty lane has no bar.
+
+    The bars are stored, so Spark knows their size and leaves ``rows`` unshuffled whenever they fit
+    a broadcast. ``rows`` is read twice.
+    """
+    value, bar = F.col(score), F.col("bar")
+    lane = F.pmod(F.hash(value), n)
+    maxima = F.array(*(F.max(F.when(lane == number, value)) for number in range(n)))
+    bars = materialize(rows.groupBy(*within).agg(F.sort_array(maxima)[0].alias("bar")), "bars")
+    passing = join_on(rows, bars, within, "left").where(bar.isNull() | (value >= bar))
+    return materialize(passing.drop("bar"), "shortlist")

@@ -17,7 +17,7 @@ def type_readings(
     raw: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = READING_COLUMNS
 ) -> DataFrame:
     """The columns in ``keep`` as they are, then the feed's ``fields`` typed. No row is dropped."""
-    return raw.select(*keep, *(typed(name).alias(name) for name in fields))
+    return raw.select(*keep, *map(typed, fields))
 
 
 def has_real_id() -> Column:

@@ -40,6 +40,17 @@ def latest_days(readings: DataFrame, grain: Grain = "overall") -> DataFrame:
     )
 
 
+def readings_on(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """The readings whose video and date are among ``days``, with the other columns of ``days``.
+
+    This is an outer join and a filter, so that only ``days`` can be broadcast. In an inner join
+    Spark would broadcast the readings whenever their compressed files are the smaller side.
+    """
+    chosen = days.withColumn("chosen_date", F.col("trending_date"))
+    is_chosen = F.datediff("chosen_date", "trending_date").eqNullSafe(0)
+    return join_on(readings, chosen, VIDEO_DAY, "left").where(is_chosen).drop("chosen_date")
+
+
 def latest_readings(
     readings: DataFrame, grain: Grain = "overall", marks: Mapping[str, Grain] | None = None
 ) -> DataFrame:
@@ -51,6 +62,11 @@ def latest_readings(
     """
     days = latest_days(readings, grain)
     for name, coarser in (marks or {}).items():
-        greatest = F.max("trending_date").over(Window.partitionBy(*_video_period(coarser)))
-        days = days.withColumn(name, F.col("trending_date") == greatest)
-    return join_on(readings, days, VIDEO_DAY)
+        days = days.withColumn(name, F.lit(True) if coarser == grain else _is_latest(coarser))
+    return readings_on(readings, days)
+
+
+def _is_latest(grain: Grain) -> Column:
+    """On ``latest_days`` of a finer grain, where the calendar bounds each video's rows."""
+    video_period = Window.partitionBy(*_video_period(grain))
+    return F.col("trending_date") == F.max("trending_date").over(video_period)

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.operators.lookup import with_category
 from trendmill.reports.documents import ENTRY_SUMMARY
 from trendmill.sources.scratch import scratch_path
-from trendmill.sources.tables import stream_table
-from trendmill.streaming.flow import run_flow
+from trendmill.sources.tables import read_table, stream_table
+from trendmill.streaming.flow import run_flow, run_topic_flow
 from trendmill.streaming.ingest import FeedIngest, FileLedger, LookupIngest, TopicProducer
 from trendmill.streaming.topics import TopicLanding
 
@@ -50,10 +49,24 @@ def load_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topics, then read the lake by path pattern as a typed feed with category titles."""
     job = TopicLanding(spark, scratch_path(spark, "lake"))
     job.run(stream_table(spark, data_dir, "topic_records"))
-    return with_category(job.readings(), job.lookup())
+    return job.titled_readings()
+
+
+def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topics, then check offset by offset that every record is stored exactly once."""
+    job = TopicLanding(spark, scratch_path(spark, "lake"))
+    job.run(stream_table(spark, data_dir, "topic_records"))
+    return job.reconcile(read_table(spark, data_dir, "topic_records"))
 
 
 def files_to_published_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole restartable flow from dropped files to the store; returns the store's entries."""
     store = run_flow(stream_table(spark, data_dir, "spool_files"), scratch_path(spark, "flow"))
     return store.entries().select(*ENTRY_SUMMARY)
+
+
+def topics_to_published_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole restartable flow from the topics through an Avro lake to the store's entries."""
+    records = stream_table(spark, data_dir, "topic_records")
+    store = run_topic_flow(records, scratch_path(spark, "topic-flow"), file_format="avro")
+    return store.entries().select(*ENTRY_SUMMARY)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.maintenance.deliveries import delivery_batches
+from trendmill.maintenance.deliveries import delivery_batches, expected_effects
 from trendmill.maintenance.monthly_feed import MonthlyFeed
 from trendmill.maintenance.monthly_rankings import MonthlyRankings
 from trendmill.maintenance.observations import StoredObservations
@@ -13,6 +13,12 @@ from trendmill.sources.scratch import scratch_path
 from trendmill.sources.tables import read_table
 
 
+def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the late deliveries: how many would displace, join or miss the snapshot."""
+    updates = read_table(spark, data_dir, "feed_updates")
+    return expected_effects(updates, load_readings(spark, data_dir))
+
+
 def merge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the overall snapshot and merge the late deliveries into it in two batches."""
     snapshot = StoredSnapshot(spark, scratch_path(spark, "snapshot"))

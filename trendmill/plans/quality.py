@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.analytics import quality, repairs, senders
+from trendmill.analytics import plausibility, quality, repairs, senders
 from trendmill.operators import validation
 from trendmill.plans.inputs import load_lookup, load_readings
 from trendmill.sources.scratch import materialize, scratch_path
@@ -44,6 +44,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offset_audit(read_table(spark, data_dir, "topic_records"))
 
 
+def counter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable counters that cannot be right: negative, spiking, above the views or falling."""
+    return plausibility.implausible_counters(load_readings(spark, data_dir))
+
+
 def salvage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected readings that pass validation once their text is in the feed's own layout."""
     raw, lookup = read_table(spark, data_dir, "trending_feed"), load_lookup(spark, data_dir)

@@ -108,7 +108,7 @@ def insights_on_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, lookup = read_table(spark, data_dir, "trending_feed"), load_lookup(spark, data_dir)
     folder = scratch_path(spark, "valid-insights")
     accepted, _ = split_feed(raw, lookup, folder)
-    write_reports(accepted.drop("category").distinct(), lookup, f"{folder}/reports")
+    write_reports(accepted.drop("category"), lookup, f"{folder}/reports", distinct=True)
     return written_entries(spark, f"{folder}/reports")
 
 

@@ -22,10 +22,11 @@ def _with_dependencies(name: str) -> list[str]:
 def statement(name: str, **substitutes: str) -> str:
     """One self-contained statement over a data folder's tables.
 
-    ``substitutes`` maps the name of a file that is used to the file that takes its place.
+    ``substitutes`` maps a table, or a file that is used, to the file that takes its place.
     """
-    steps = {}
-    for step in _with_dependencies(name):
+    steps, used_files = {}, _with_dependencies(name)
+    tables = [table for table in substitutes if table not in used_files]
+    for step in [*tables, *used_files]:
         *needed, source = _with_dependencies(substitutes.get(step, step))
         steps |= {used: _text(used) for used in needed if used not in steps}
         steps[step] = _text(source)

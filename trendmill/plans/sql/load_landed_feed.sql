@@ -1,10 +1,4 @@
--- uses: land_topic_records, typed_rows
-WITH titles AS (
-    SELECT category_id, category FROM land_topic_records WHERE topic = 'category_title'
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY category_id ORDER BY sent_at DESC, partition_no DESC, record_offset DESC
-    )
-)
+-- uses: landed_titles, typed_rows
 SELECT raw.partition_no, raw.record_offset, video_id, category_id, category,
        typed_rows.* EXCLUDE (update_id, delivered_at, raw, video_id, category_id)
-FROM typed_rows LEFT JOIN titles USING (category_id)
+FROM typed_rows LEFT JOIN landed_titles USING (category_id)

@@ -42,6 +42,11 @@ def top_videos_per_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.leading_videos(load_readings(spark, data_dir))
 
 
+def top_channels_by_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most liked and most disliked channels, judged so that a handful of votes cannot win."""
+    return channels.approval_leaders(load_readings(spark, data_dir))
+
+
 def channel_rolling_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's views gained and distinct videos listed over the trailing 28 days."""
     return channels.momentum(load_readings(spark, data_dir), days=28)
@@ -74,6 +79,12 @@ def top_channels_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_category(leaders, load_lookup(spark, data_dir))
 
 
+def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a few channels dominate each category's views in each year."""
+    measures = categories.concentration(load_readings(spark, data_dir))
+    return with_category(measures, load_lookup(spark, data_dir))
+
+
 def disabled_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: videos that switch off comments or ratings, and the views thus left out."""
     summary = categories.flag_summary(load_readings(spark, data_dir))

@@ -23,14 +23,18 @@ log = logging.getLogger(__name__)
 
 
 def write_reports(
-    readings: DataFrame, lookup: DataFrame | None, folder: str, reports: Sequence[Report] = REPORTS
+    readings: DataFrame,
+    lookup: DataFrame | None,
+    folder: str,
+    reports: Sequence[Report] = REPORTS,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Rank typed readings and write one JSON document per report. Returns the ranked entries.
+    """Rank typed readings and write one JSON document per report. Returns the ``ranked_entries``.
 
     Raises ``FileExistsError``, before any work is done, if one of the reports is already there.
     """
     refuse_existing(readings.sparkSession, folder, reports)
-    entries = ranked_entries(readings, lookup, reports)
+    entries = ranked_entries(readings, lookup, reports, distinct)
     write_documents(assemble_documents(entries, reports), reports, folder)
     log.info("wrote %d reports to %s", len(reports), folder)
     return entries

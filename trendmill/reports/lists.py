@@ -1,13 +1,13 @@
 """From typed readings to the entries of ranked lists.
 
 However many reports are asked for, the feed is reduced to one snapshot, once: the overall snapshot
-is a marked subset of the yearly one. Lists that rank the same rows by the same rule are ranked
-together, each row making one *bid* per list. Titles are joined only to the entries that are left.
+is a marked subset of the yearly one. Each row then makes one *bid* for every list that it competes
+in, so that all lists are ranked together. Titles are joined only to the entries that are left.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,57 +15,79 @@ from pyspark.sql import functions as F
 from trendmill.functions.dates import month_label, year_and_month
 from trendmill.functions.metrics import engagement_metrics
 from trendmill.operators.lookup import with_category
-from trendmill.operators.ranking import first_n, top_ranked
+from trendmill.operators.ranking import first_n, shortlist, top_ranked
 from trendmill.operators.rollups import rollup
 from trendmill.operators.snapshots import latest_readings
 from trendmill.reports.catalog import REPORTS, Report, Section, Source
 from trendmill.sources.scratch import materialize
 
+_GROUP_KEYS = ("list_no", "group_key")
 _SORT_KEYS = ("score", "tie_break")
+_TOTALLED_BY = {Source.CHANNELS: "channel_title", Source.CATEGORIES: "category_id"}
 
 
-def _lists(reports: Sequence[Report]) -> list[tuple[Report, Section]]:
-    """The reports' lists in order. A list's index here is its ``list_no``."""
-    return [(report, section) for report in reports for section in report.sections]
+class _List(NamedTuple):
+    number: int
+    report: Report
+    section: Section
 
 
-def _bid(report: Report, section: Section, list_no: int) -> str:
+def _lists(reports: Sequence[Report]) -> list[_List]:
+    sections = [(report, section) for report in reports for section in report.sections]
+    return [_List(number, *section) for number, section in enumerate(sections)]
+
+
+def _is_among(lists: Sequence[_List]) -> str:
+    return f"list_no IN ({', '.join(str(each.number) for each in lists)})"
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
+def _bid(number: int, report: Report, section: Section) -> str:
     """SQL for a row's bid for one list. In both sort keys greater is better and null is worst."""
     score = f"double({section.metric})"
     # A double cannot tell all 64-bit totals apart, so by default the exact value breaks ties.
     tie_break = f"bigint({section.then or section.metric})"
     if section.ascending:
         score = f"coalesce(-{score}, double('infinity'))"
-    conditions = ["true"]
+    conditions = ["latest" if report.source is Source.VIDEOS else "true"]
     if section.unless:
         conditions.append(f"NOT {section.unless}")
     if section.minimum is not None:
         conditions.append(f"{section.metric} >= {section.minimum}D")
     return (
-        f"struct({list_no} AS list_no, {report.within or 0} AS group_key, {score} AS score, "
-        f"{tie_break} AS tie_break, {' AND '.join(conditions)} AS takes_part)"
+        f"struct({number} AS list_no, string({report.within or 'NULL'}) AS group_key, "
+        f"{score} AS score, {tie_break} AS tie_break, {' AND '.join(conditions)} AS takes_part)"
     )
 
 
-def rank_lists(rows: DataFrame, reports: Sequence[Report], per: Sequence[str] = ()) -> DataFrame:
-    """The winning rows of reports that share a source and a cutting rule.
+def _bids(rows: DataFrame, lists: Sequence[_List]) -> DataFrame:
+    """One row per row and list that it competes in. The lists rank the same kind of entity."""
+    all_bids = ", ".join(_bid(*each) for each in lists)
+    entity = f"{lists[0].report.entity} AS entity"
+    return rows.selectExpr("*", entity, f"inline(array({all_bids}))").where("takes_part")
 
-    Adds ``report_id``, ``section`` and ``place``. Grouped reports are ranked within their own
-    group and the further columns ``per``, and read ``rows`` twice.
-    """
-    lists = _lists(reports)
-    all_bids = ", ".join(_bid(*listed, list_no) for list_no, listed in enumerate(lists))
-    bids = rows.selectExpr("*", f"inline(array({all_bids}))").where("takes_part")
-    if reports[0].within:
-        ranked = top_ranked(bids, by=_SORT_KEYS, within=["group_key", *per, "list_no"])
-    else:
-        order = [*map(F.desc_nulls_last, _SORT_KEYS), F.asc_nulls_first(reports[0].entity)]
-        ranked = first_n(bids, order, within=["list_no"] if len(lists) > 1 else [])
+
+def _labelled(winners: DataFrame, lists: Sequence[_List]) -> DataFrame:
+    """Add the ``report_id`` and ``section`` that ``list_no`` stands for."""
     labels = {
-        "report_id": F.get(F.lit([report.id for report, _ in lists]), "list_no"),
-        "section": F.get(F.lit([section.name for _, section in lists]), "list_no"),
+        "report_id": [each.report.id for each in lists],
+        "section": [each.section.name for each in lists],
     }
-    return ranked.withColumns(labels)
+    arrays = {name: ", ".join(map(repr, texts)) for name, texts in labels.items()}
+    return winners.selectExpr("*", *(f"array({a})[list_no] AS {n}" for n, a in arrays.items()))
+
+
+def rank_groups(rows: DataFrame, report: Report, per: Sequence[str]) -> DataFrame:
+    """The winners of a grouped report's lists, within its own group and the columns ``per``.
+
+    Adds ``report_id``, ``section`` and ``place``. ``rows`` is read twice.
+    """
+    lists, group = _lists([report]), [*_GROUP_KEYS, *per]
+    contenders = shortlist(_bids(rows, lists), "score", group)
+    return _labelled(top_ranked(contenders, _SORT_KEYS, group), lists)
 
 
 def section_metric(sections: Sequence[Section]) -> Column:
@@ -75,63 +97,70 @@ def section_metric(sections: Sequence[Section]) -> Column:
     return F.expr(f"CASE section {cases} END")
 
 
-def with_ranking_columns(snapshot: DataFrame) -> DataFrame:
-    """Add everything by which videos are ranked or grouped. Spark drops what no list uses."""
-    return snapshot.withColumns(
-        {**engagement_metrics(), **year_and_month(), "trending_month": month_label()}
-    )
-
-
-def _sources(readings: DataFrame, wanted: set[Source]) -> dict[Source, DataFrame]:
-    """The frames that the reports rank. A snapshot that is scanned more than once is stored."""
-    sources = {}
-    if Source.VIDEO_YEARS in wanted:
-        marks = {"latest": "overall"} if len(wanted) > 1 else {}
-        yearly = materialize(latest_readings(readings, "year", marks), "yearly-snapshot")
-        sources[Source.VIDEO_YEARS] = with_ranking_columns(yearly)
-        if marks:
-            sources[Source.VIDEOS] = sources[Source.VIDEO_YEARS].where("latest")
-    else:
-        overall = latest_readings(readings)
-        if len(wanted) > 1:
-            overall = materialize(overall, "overall-snapshot")
-        sources[Source.VIDEOS] = with_ranking_columns(overall)
-    for source, key in ((Source.CHANNELS, "channel_title"), (Source.CATEGORIES, "category_id")):
-        if source in wanted:
-            sources[source] = rollup(sources[Source.VIDEOS], [key])
-    return sources
-
-
-def _entries(ranked: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Cut ranked rows down to what their own report and section show."""
-    shown = [{*report.fields, section.metric} for report, section in _lists(reports)]
+def _contests(
+    readings: DataFrame, lists: Sequence[_List], distinct: bool
+) -> Iterator[tuple[DataFrame, list[_List]]]:
+    """The bids of videos, of channels and of categories, each with the lists that they are for."""
+    sources = {each.report.source for each in lists}
+    grain = "year" if Source.VIDEO_YEARS in sources else "overall"
+    marks = {"latest": "overall"} if sources - {Source.VIDEO_YEARS} else {}
+    snapshot = latest_readings(readings, grain, marks)
+    if distinct:
+        snapshot = snapshot.distinct()
+    read_repeatedly = grain == "year" or len(sources) > 1
+    if read_repeatedly:
+        snapshot = materialize(snapshot, "snapshot")
+
+    if of_videos := [each for each in lists if each.report.source not in _TOTALLED_BY]:
+        derived = {**engagement_metrics(), **year_and_month(), "trending_month": month_label()}
+        bids = _bids(snapshot.withColumns(derived), of_videos)
+        yield shortlist(bids, "score", _GROUP_KEYS) if read_repeatedly else bids, of_videos
+    for source, key in _TOTALLED_BY.items():
+        if of_totals := [each for each in lists if each.report.source is source]:
+            yield _bids(rollup(snapshot.where("latest"), [key]), of_totals), of_totals
+
+
+def _winners(readings: DataFrame, lists: Sequence[_List], distinct: bool) -> DataFrame:
+    """The winning bids with their ``place``. Grouped lists keep ties, the others are cut."""
+    winners, to_cut = [], []
+    for bids, contested in _contests(readings, lists, distinct):
+        if grouped := [each for each in contested if each.report.within]:
+            winners.append(top_ranked(bids.where(_is_among(grouped)), _SORT_KEYS, _GROUP_KEYS))
+        if overall := [each for each in contested if not each.report.within]:
+            to_cut.append(bids.where(_is_among(overall)))
+    if to_cut:
+        order = [*map(F.desc_nulls_last, _SORT_KEYS), F.asc_nulls_first("entity")]
+        winners.append(first_n(_union(to_cut), order, ["list_no"] if len(lists) > 1 else []))
+    return _labelled(_union(winners), lists)
+
+
+def _entries(winners: DataFrame, lists: Sequence[_List]) -> DataFrame:
+    """Cut the winning bids down to what their own report and section show."""
     fields = []
-    for name in ranked.columns:
-        owners = [str(list_no) for list_no, names in enumerate(shown) if name in names]
-        if len(owners) == len(shown):
+    for name in winners.columns:
+        owners = [each for each in lists if name in (*each.report.fields, each.section.metric)]
+        if len(owners) == len(lists):
             fields.append(name)
         elif owners:
-            fields.append(f"if(list_no IN ({', '.join(owners)}), {name}, NULL) AS {name}")
-    return ranked.selectExpr("report_id", "section", "place", *fields)
+            fields.append(f"if({_is_among(owners)}, {name}, NULL) AS {name}")
+    return winners.selectExpr("report_id", "section", "place", *fields)
 
 
 def ranked_entries(
-    readings: DataFrame, lookup: DataFrame | None, reports: Sequence[Report] = REPORTS
+    readings: DataFrame,
+    lookup: DataFrame | None,
+    reports: Sequence[Report] = REPORTS,
+    distinct: bool = False,
 ) -> DataFrame:
     """The entries of all the reports' lists, as a stored frame.
 
     Columns are ``report_id``, ``section``, ``place`` and the union of the reports' fields and
     metrics; those that an entry does not have are null. Only reports that show a category need
-    the ``lookup``.
+    the ``lookup``. With ``distinct``, equal readings count once; they are dropped from the
+    snapshot, which gives the same as dropping them from the feed for a fraction of the shuffle.
     """
-    sources = _sources(readings, {report.source for report in reports})
-    alike = defaultdict(list)
-    for report in reports:
-        alike[report.source, report.within is None].append(report)
-    lists = (
-        _entries(rank_lists(sources[source], group), group) for (source, _), group in alike.items()
-    )
-    entries = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), lists)
+    lists = _lists(reports)
+    entries = _entries(_winners(readings, lists, distinct), lists)
     if any("category" in report.fields for report in reports):
         entries = with_category(entries, lookup)
     return materialize(entries, "entries")

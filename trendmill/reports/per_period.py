@@ -11,16 +11,16 @@ from trendmill.functions.dates import month_label, year_and_month
 from trendmill.functions.metrics import like_dislike_ratio, user_interaction
 from trendmill.operators.snapshots import Grain, latest_readings
 from trendmill.reports.catalog import CATEGORY_MONTHLY, CATEGORY_YEARLY, LIKE_RATIO_MONTHLY, Report
-from trendmill.reports.lists import rank_lists, section_metric
+from trendmill.reports.lists import rank_groups, section_metric
 from trendmill.sources.scratch import materialize
 
 _VIDEO = ("video_id", "title", "channel_title", "trending_date")
 
 
 def rank_per_period(snapshot: DataFrame, report: Report, grain: Grain) -> DataFrame:
-    """A grouped report's lists for each year or month of a stored snapshot, with their ``metric``."""
+    """A grouped report's lists for each year or month of a stored snapshot, with the ``metric``."""
     period = ["year"] if grain == "year" else ["year", "month"]
-    ranked = rank_lists(snapshot.withColumns(year_and_month()), [report], per=period)
+    ranked = rank_groups(snapshot.withColumns(year_and_month()), report, per=period)
     return ranked.withColumn("metric", section_metric(report.sections))
 
 

@@ -1,33 +1,55 @@
-"""The whole flow, from dropped CSV files to published reports."""
+"""The whole flow, from dropped CSV files or from the topics to published reports.
 
-from pyspark.sql import DataFrame
+Run a flow again after a stop or after new input: finished work is kept at every stage. An edition
+of the reports is named after the versions of the landed tables, so it is made only once.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.concurrency import concurrently
-from trendmill.operators.lookup import checked_lookup
-from trendmill.operators.readings import type_readings
 from trendmill.reports.catalog import REPORTS
 from trendmill.reports.documents import unwritten
 from trendmill.reports.job import write_reports
 from trendmill.reports.store import ReportStore
+from trendmill.sinks.tables import StoredTable
 from trendmill.streaming.ingest import FeedIngest, LookupIngest
+from trendmill.streaming.topics import TopicLanding
 
 
 def run_flow(files: DataFrame, folder: str) -> ReportStore:
-    """Land a stream of dropped files, write the eight reports and publish them, under ``folder``.
-
-    Run it again after a stop or after new files: finished work is kept at every stage. An edition
-    of the reports is named after the versions of the landed tables, so it is made only once.
-    """
+    """Land a stream of dropped files, write the eight reports and publish them under ``folder``."""
     spark = files.sparkSession
-    feed, lookup = FeedIngest(spark, f"{folder}/feed"), LookupIngest(spark, f"{folder}/lookup")
-    concurrently(spark, lambda: feed.run(files), lambda: lookup.run(files))
+    feed, titles = FeedIngest(spark, f"{folder}/feed"), LookupIngest(spark, f"{folder}/lookup")
+    concurrently(spark, lambda: feed.run(files), lambda: titles.run(files))
+    edition = _edition_of(feed.landed, titles.titles)
+    return _publish(spark, folder, edition, feed.readings, titles.lookup)
+
+
+def run_topic_flow(records: DataFrame, folder: str, file_format: str = "parquet") -> ReportStore:
+    """Land a stream of topic records, write the eight reports and publish them under ``folder``."""
+    spark = records.sparkSession
+    lake = TopicLanding(spark, f"{folder}/lake", file_format)
+    lake.run(records)
+    return _publish(spark, folder, _edition_of(*lake.topics.values()), lake.readings, lake.lookup)
 
-    edition = f"edition-{feed.landed.version()}-{lookup.titles.version()}"
+
+def _edition_of(*tables: StoredTable) -> str:
+    return "-".join(["edition", *(str(table.version()) for table in tables)])
+
+
+def _publish(
+    spark: SparkSession,
+    folder: str,
+    edition: str,
+    readings: Callable[[], DataFrame],
+    lookup: Callable[[], DataFrame],
+) -> ReportStore:
+    """Complete and publish an edition. Its inputs are opened only if a report is missing."""
     reports = f"{folder}/reports/{edition}"
     if missing := unwritten(spark, reports, REPORTS):
-        readings = type_readings(feed.landed.read())
-        write_reports(readings, checked_lookup(lookup.titles.read()), reports, missing)
-
+        write_reports(readings(), lookup(), reports, missing)
     store = ReportStore(spark, f"{folder}/store")
     store.publish(reports, edition)
     return store

@@ -15,7 +15,7 @@ from trendmill.operators import validation
 from trendmill.operators.joins import join_on
 from trendmill.operators.lookup import with_category
 from trendmill.operators.observations import earliness
-from trendmill.operators.ranking import top_ranked
+from trendmill.operators.ranking import shortlist, top_ranked
 from trendmill.operators.readings import engaged_readings, is_traceable, type_readings
 from trendmill.operators.snapshots import VIDEO_DAY
 from trendmill.schemas import COUNTERS, FEED_FIELDS, TITLED_READING, ddl, text_fields
@@ -123,7 +123,8 @@ class CategoryLeaders(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self.snapshot.merge(type_readings(batch, fields=batch.columns), label)
         if not self.board.has(label):
-            leaders = top_ranked(self._contenders(label), ["user_interaction"], ["category_id"])
+            contenders = shortlist(self._contenders(label), "user_interaction", ["category_id"])
+            leaders = top_ranked(contenders, ["user_interaction"], ["category_id"])
             self.board.replace(with_category(leaders, self._lookup), label)
 
     def _contenders(self, label: str) -> DataFrame:
@@ -209,10 +210,11 @@ class CategoryWindows(StreamJob):
         def windows_of(column: str) -> Column:
             return F.flatten(F.transform(F.collect_set(column), self._starts))
 
+        entered = F.array_except(windows_of("trending_date"), windows_of("earlier_date"))
         return (
             arrived.unionByName(earlier.toDF(*video, "earlier_date"), allowMissingColumns=True)
             .groupBy(*video)
-            .agg(F.array_except(windows_of("trending_date"), windows_of("earlier_date")).alias("new"))
+            .agg(entered.alias("new"))
             .select(*video, F.explode_outer("new").alias("window_start"))
             .where(F.col("window_start").isNotNull())
         )

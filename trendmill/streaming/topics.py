@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendmill.concurrency import concurrently
 from trendmill.functions.dates import utc_date
 from trendmill.functions.parsing import typed
-from trendmill.operators.lookup import checked_lookup
+from trendmill.operators.lookup import checked_lookup, with_category
 from trendmill.operators.payloads import with_payload_members
 from trendmill.operators.readings import type_readings
 from trendmill.schemas import FEED_FIELDS, FEED_TOPIC, LOOKUP_TOPIC, TOPIC_RECORD, ddl, text_fields
@@ -104,15 +104,44 @@ class TopicLanding(StreamJob):
             .groupBy("category_id")
             .agg(newest["category"].alias("category"))
         )
-        log.info("landed lookup: %s", titles.schema.simpleString())
         return checked_lookup(materialize(titles, "landed-lookup"))
 
     def readings(self) -> DataFrame:
         """The landed feed, typed, each row with its partition and offset."""
-        landed = self.topics[FEED_TOPIC].read()
-        readings = type_readings(landed, keep=["partition_no", "record_offset"])
-        log.info("landed feed: %d rows of %s", landed.count(), readings.schema.simpleString())
-        return readings
+        return type_readings(self.topics[FEED_TOPIC].read(), keep=["partition_no", "record_offset"])
+
+    def titled_readings(self) -> DataFrame:
+        """``readings`` with category titles. Logs the row counts and schemas of feed and lookup."""
+        readings = self.readings()
+        lookup, rows = concurrently(self.spark, self.lookup, readings.count)
+        log.info("landed lookup: %s", lookup.schema.simpleString())
+        log.info("landed feed: %d rows of %s", rows, readings.schema.simpleString())
+        return with_category(readings, lookup)
+
+    def reconcile(self, sent: DataFrame) -> DataFrame:
+        """Compare the lake, offset by offset, with a batch read of what was ``sent``.
+
+        Per topic and partition: the distinct ``records`` sent, the rows ``landed`` and
+        ``quarantined``, and the records that are ``missing``, stored more than once (``doubled``)
+        or stored but ``never_sent``. The last three are 0 if every record landed exactly once.
+        """
+        places = {
+            "sent": self.prepare(sent),
+            "landed": self.read(),
+            "quarantined": self.quarantine.read(),
+        }
+        keys = (rows.select(*RECORD_KEY, F.lit(name).alias("at")) for name, rows in places.items())
+        copies = (F.count_if(F.col("at") == name).alias(name) for name in places)
+        records = reduce(DataFrame.unionByName, keys).groupBy(*RECORD_KEY).agg(*copies)
+        was_sent, stored = F.col("sent") > 0, F.col("landed") + F.col("quarantined")
+        return records.groupBy("topic", "partition_no").agg(
+            F.count_if(was_sent).alias("records"),
+            F.sum("landed").alias("landed"),
+            F.sum("quarantined").alias("quarantined"),
+            F.count_if(stored == 0).alias("missing"),
+            F.count_if(stored > 1).alias("doubled"),
+            F.count_if(~was_sent).alias("never_sent"),
+        )
 
 
 class IngestMonitor(StreamJob):
