@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the CSV rules, one character at a time."""
+"""Slow and obvious versions of the rules for CSV files and tags."""
 
 import re
 
@@ -63,3 +63,8 @@ def ledger_row(file: dict) -> tuple:
     bad = len(records) - good - (header is not None)
     status = "ignored" if not kind else "error" if bad else "finished"
     return file["file_id"], file["file_name"], kind, status, header, good, bad
+
+
+def tags(text: str | None) -> set[str]:
+    pieces = [] if text in (None, "[none]") else text.split("|")
+    return {piece.replace('"', "").strip(" ").lower() for piece in pieces} - {""}

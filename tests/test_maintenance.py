@@ -54,17 +54,17 @@ def test_batches_keep_each_delivery_whole(updates):
 def test_the_snapshot(spark, tmp_path, awkward_dir, feed, newest_first, interruptions):
     snapshot = StoredSnapshot(spark, str(tmp_path))
     for rows, label in newest_first:
-        interruptions.retry(lambda: snapshot.merge(type_readings(rows), label))
-    interruptions.retry(lambda: snapshot.merge(feed, "feed"))
+        interruptions.retry(lambda: snapshot.update(rows, label))
+    interruptions.retry(lambda: snapshot.load(feed))
     assert_same_rows(snapshot.read(), stated("merge_latest_snapshot", awkward_dir))
 
 
 def test_the_channel_totals(spark, tmp_path, awkward_dir, feed, newest_first, interruptions):
     totals = StoredChannelTotals(spark, str(tmp_path))
-    interruptions.retry(lambda: totals.refresh(feed, "feed"))
+    interruptions.retry(lambda: totals.load(feed))
     before = totals.read()
     for rows, label in newest_first:
-        interruptions.retry(lambda: totals.refresh(type_readings(rows), label))
+        interruptions.retry(lambda: totals.update(rows, label))
     expected = stated("refresh_channel_totals", awkward_dir)
     assert_same_rows(compare_totals(before, totals.read()), expected)
 
@@ -74,7 +74,7 @@ def test_a_channel_loses_a_video_and_its_only_known_counter(spark, tmp_path):
     first = [reading("a"), reading("b", views=None), reading("c", channel_title="Sold")]
     moved = [reading(video, "2023-02-01", channel_title=None, views=7) for video in "ac"]
     for label, rows in (("first", first), ("moved", moved)):
-        totals.refresh(made_up.readings(spark, rows), label)
+        totals.merge(made_up.readings(spark, rows), label)
     remaining = totals.read().select("channel_title", "total_videos", "total_views")
     assert_same_rows(remaining, [("A channel", 1, None), (None, 2, 14)])
 
@@ -83,7 +83,7 @@ def test_the_observations(spark, tmp_path, awkward_dir, feed, updates, newest_fi
     table = StoredObservations(spark, str(tmp_path))
     interruptions.retry(lambda: table.load(feed))
     for rows, label in [*newest_first, (updates, "everything again")]:
-        interruptions.retry(lambda: table.upsert(rows, label))
+        interruptions.retry(lambda: table.update(rows, label))
     assert_same_rows(table.read(), stated("upsert_observations", awkward_dir))
     usable = "video_id NOT IN ('', '#NAME?') AND trending_date IS NOT NULL"
     unusable = type_readings(updates, ["update_id"]).where(~F.expr(usable).eqNullSafe(True))
@@ -94,11 +94,11 @@ def test_the_monthly_feed(spark, tmp_path, awkward_dir, feed, updates):
     table = MonthlyFeed(spark, str(tmp_path))
     table.load(feed)
     loaded = data_files(tmp_path)
-    table.add(updates.where("trending_date = '24.01.03'"), "march")
+    table.update(updates.where("trending_date = '24.01.03'"), "march")
     assert loaded < data_files(tmp_path)
     assert months_of(data_files(tmp_path) - loaded) == {"2024-03"}
     for label in ("all", "all", "all again"):
-        table.add(updates, label)
+        table.update(updates, label)
     assert_same_rows(table.summary(), stated("append_monthly_partitions", awkward_dir))
 
 
@@ -107,9 +107,9 @@ def test_only_the_months_with_news_are_ranked_again(spark, tmp_path, interruptio
     days = ("2023-01-05", "2023-02-05")
     feed = [reading(f"v{n}", day, views=n, ratings_disabled=True) for day in days for n in range(4)]
     correction = [reading("v3", "2023-02-06", views=-1, ratings_disabled=True)]
-    interruptions.retry(lambda: rankings.add(made_up.readings(spark, feed), "feed"))
+    interruptions.retry(lambda: rankings.merge(made_up.readings(spark, feed), "feed"))
     stored = data_files(tmp_path)
-    interruptions.retry(lambda: rankings.add(made_up.readings(spark, correction), "correction"))
+    interruptions.retry(lambda: rankings.merge(made_up.readings(spark, correction), "correction"))
     assert months_of(data_files(tmp_path) - stored) == {"2023-02"}
     changes = [row[-3:] for row in rows_of(rankings.restatement("correction"))]
     assert changes == [("v0", None, 3), ("v1", 3, 2), ("v2", 2, 1), ("v3", 1, None)]

@@ -2,7 +2,7 @@ import pytest
 
 from tests import made_up
 from tests.made_up import reading
-from trendmill.functions.metrics import engagement_metrics, like_dislike_ratio
+from trendmill.functions.metrics import assured_share, engagement_metrics, like_dislike_ratio
 from trendmill.operators.readings import engaged_readings
 
 LARGEST = 2**31 - 1
@@ -32,6 +32,12 @@ def test_like_ratio_is_zero_without_known_positive_votes(spark):
     assert measure(spark, "like_dislike_ratio", *rows) == [0, 0, 0, 0, -1, 1, 0]
 
 
+def test_many_votes_assure_a_larger_share_than_few(spark):
+    votes = spark.createDataFrame([(1, 0), (81, 182), (990, 10), (0, 5), (0, 0)], "up int, down int")
+    shares = [share for (share,) in votes.select(assured_share("up", "down")).collect()]
+    assert shares == pytest.approx([0.2065, 0.2553, 0.9817, 0, None], abs=1e-4)
+
+
 def test_interaction_does_not_overflow_and_is_null_with_any_counter(spark):
     largest = reading(views=LARGEST, likes=LARGEST, dislikes=LARGEST, comment_count=LARGEST)
     assert measure(spark, "user_interaction", largest, reading(likes=None)) == [4 * LARGEST, None]

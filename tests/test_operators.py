@@ -16,7 +16,7 @@ from trendmill.operators.components import connected_components
 from trendmill.operators.joins import join_on
 from trendmill.operators.lookup import DuplicateCategoryError, checked_lookup, with_category
 from trendmill.operators.pairs import frequent_pairs
-from trendmill.operators.ranking import first_n, top_ranked
+from trendmill.operators.ranking import first_n, shortlist, top_ranked
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,14 @@ def test_top_ranked_equals_rank(score_frame):
     assert_same_rows(top_ranked(score_frame, ["score"], ["team"]), expected)
 
 
+@pytest.mark.parametrize("n", [1, 3, 8])
+def test_a_shortlist_loses_no_winner(score_frame, n):
+    contenders = shortlist(score_frame, "score", ["team"], n)
+    assert contenders.count() < score_frame.count()
+    winners = [top_ranked(rows, ["score", "id"], ["team"], n) for rows in (contenders, score_frame)]
+    assert_same_rows(*winners)
+
+
 def test_first_n_cuts_through_ties(score_frame, scores):
     leaders = first_n(score_frame, [F.desc_nulls_last("score"), "id"], n=2)
     best = [row for row in scores if row[2] == 2**31 - 1]

@@ -7,17 +7,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmill.operators.lookup import checked_lookup
+from trendmill.maintenance.monthly_feed import MonthlyFeed
+from trendmill.maintenance.monthly_rankings import MonthlyRankings
+from trendmill.maintenance.observations import StoredObservations
+from trendmill.maintenance.snapshot import StoredChannelTotals, StoredSnapshot
+from trendmill.operators.lookup import DuplicateCategoryError, checked_lookup
+from trendmill.operators.readings import type_readings
 from trendmill.plans.registry import all_jobs
-from trendmill.reports.job import run_insights, write_reports, written_entries
+from trendmill.reports.job import run_insights
 from trendmill.reports.store import ReportStore
-from trendmill.schemas import FEED_TOPIC, LOOKUP_TOPIC
-from trendmill.session import tuned_settings, with_defaults
+from trendmill.schemas import FEED_TOPIC, FEED_UPDATE, LOOKUP_TOPIC
+from trendmill.session import get_session, tuned_settings, with_defaults
 from trendmill.sources.drop_folder import FILE_PATTERNS, stream_drop_folder
 from trendmill.sources.kafka import stream_topics
-from trendmill.sources.tables import FORMATS, read_lookup, stream_table
+from trendmill.sources.tables import FORMATS, read_feed, read_lookup, stream_table
 from trendmill.streaming import ingest, live
-from trendmill.streaming.flow import run_flow
+from trendmill.streaming.flow import run_flow, run_topic_flow
 from trendmill.streaming.job import StreamJob
 from trendmill.streaming.topics import IngestMonitor, TopicLanding
 
@@ -34,6 +39,14 @@ _LIVE_JOBS = {
     "alerts": live.EngagementAlerts,
 }
 _LIVE_JOBS_WITH_LOOKUP = {"clean-feed": live.CleanFeed, "category-leaders": live.CategoryLeaders}
+_UPDATED_TABLES = {
+    "snapshot": StoredSnapshot,
+    "channel-totals": StoredChannelTotals,
+    "observations": StoredObservations,
+    "monthly-feed": MonthlyFeed,
+    "monthly-rankings": MonthlyRankings,
+}
+_LAKE_FORMATS = ("parquet", "avro", "orc")
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -45,7 +58,11 @@ def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None
 def _topic_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
         return stream_topics(spark, args.kafka)
-    return stream_table(spark, args.data_dir, "topic_records")
+    return stream_table(spark, args.data_dir, "topic_records", args.files_per_batch)
+
+
+def _file_stream(spark: SparkSession, args: argparse.Namespace, pattern: str) -> DataFrame:
+    return stream_drop_folder(spark, args.drop_folder, pattern, args.files_per_batch)
 
 
 def _insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -53,22 +70,20 @@ def _insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_insights(spark, args.feed, args.lookup, args.out, args.format)
 
 
-def _lake_insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the eight JSON reports for the topics that were landed in a lake."""
-    lake = TopicLanding(spark, args.lake, args.format)
-    write_reports(lake.readings(), lake.lookup(), args.out)
-    return written_entries(spark, args.out)
-
-
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the new files of a drop folder all the way to the store <out>/store."""
-    run_flow(stream_drop_folder(spark, args.drop_folder, "*.csv"), args.out)
+    run_flow(_file_stream(spark, args, "*.csv"), args.out)
+
+
+def _topic_flow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the topics' new records all the way to the store <out>/store."""
+    run_topic_flow(_topic_stream(spark, args), args.out, args.format)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a drop folder into the landed feed, the lookup, the topic log or the file ledger."""
     job, pattern = _FILE_JOBS[args.table]
-    _follow(job(spark, args.out), stream_drop_folder(spark, args.drop_folder, pattern), args)
+    _follow(job(spark, args.out), _file_stream(spark, args, pattern), args)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,11 +107,21 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = _LIVE_JOBS_WITH_LOOKUP[args.table](spark, args.out, lookup)
     else:
         raise SystemExit(f"{args.table} needs --lookup")
-    files = stream_drop_folder(spark, args.drop_folder, FILE_PATTERNS[FEED_TOPIC])
-    _follow(job, ingest.feed_rows(files), args)
+    _follow(job, ingest.feed_rows(_file_stream(spark, args, FILE_PATTERNS[FEED_TOPIC])), args)
     return job.read()
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a stored table from the feed, or apply a batch of late deliveries to it."""
+    if bool(args.updates) != bool(args.label):
+        raise SystemExit("--updates and --label go together")
+    table = _UPDATED_TABLES[args.table](spark, args.out)
+    if args.feed:
+        table.load(type_readings(read_feed(spark, args.feed)))
+    else:
+        table.update(spark.read.schema(FEED_UPDATE).parquet(args.updates), args.label)
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a folder of JSON reports into the store, replacing documents by id."""
     ReportStore(spark, args.store).publish(args.reports, args.edition, args.multi_line)
@@ -118,38 +143,47 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    files, topics, polling = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    files.add_argument("--drop-folder", required=True)
+    source = topics.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers")
+    source.add_argument("--data-dir", help="a data folder with topic_records.parquet")
+    for stream in (files, topics):
+        stream.add_argument("--out", required=True, help="the folder for tables and checkpoints")
+        stream.add_argument("--files-per-batch", type=int, help="default: all new files at once")
+    polling.add_argument("--every", help="keep running, e.g. '5 minutes'; default: catch up, stop")
+
+    def add(name: str, command: Command, *required: str, parents=()) -> argparse.ArgumentParser:
+        summary = command.__doc__
+        sub = commands.add_parser(name, help=summary, description=summary, parents=parents)
         sub.set_defaults(command=command)
         for option in required:
             sub.add_argument(option, required=True)
         return sub
 
-    def add_stream(name: str, command: Command, *required: str) -> argparse.ArgumentParser:
-        sub = add(name, command, *required, "--out")
-        sub.add_argument("--every", help="keep running, e.g. '5 minutes'; default: catch up, stop")
-        return sub
+    add("flow", _flow, parents=[files])
+    sub = add("topic-flow", _topic_flow, parents=[topics])
+    sub.add_argument("--format", choices=_LAKE_FORMATS, default="parquet")
+    add("ingest", _ingest, parents=[files, polling]).add_argument("table", choices=_FILE_JOBS)
+    sub = add("land", _land, parents=[topics, polling])
+    sub.add_argument("--format", choices=_LAKE_FORMATS, default="parquet")
+    add("monitor", _monitor, parents=[topics, polling])
 
-    def add_consumer(name: str, command: Command) -> argparse.ArgumentParser:
-        sub = add_stream(name, command)
-        source = sub.add_mutually_exclusive_group(required=True)
-        source.add_argument("--kafka", help="bootstrap servers")
-        source.add_argument("--data-dir", help="a data folder with topic_records.parquet")
-        return sub
-
-    add("flow", _flow, "--drop-folder", "--out")
     sub = add("insights", _insights, "--feed", "--lookup", "--out")
     sub.add_argument("--format", choices=FORMATS, default="parquet")
     sub = add("publish", _publish, "--reports", "--store", "--edition")
     sub.add_argument("--multi-line", action="store_true", help="the files are pretty-printed")
     add("sql", _sql, "--store").add_argument("statement")
-    add_stream("ingest", _ingest, "--drop-folder").add_argument("table", choices=_FILE_JOBS)
-    for sub in (add_consumer("land", _land), add("lake-insights", _lake_insights, "--lake", "--out")):
-        sub.add_argument("--format", choices=("parquet", "avro", "orc"), default="parquet")
-    add_consumer("monitor", _monitor)
-    sub = add_stream("live", _live, "--drop-folder")
+
+    sub = add("live", _live, parents=[files, polling])
     sub.add_argument("table", choices=[*_LIVE_JOBS, *_LIVE_JOBS_WITH_LOOKUP])
     sub.add_argument("--lookup", help="the category lookup as Parquet")
+    sub = add("update", _update, "--out")
+    sub.add_argument("table", choices=_UPDATED_TABLES)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feed", help="the landed feed as Parquet")
+    source.add_argument("--updates", help="late deliveries as Parquet")
+    sub.add_argument("--label", help="names the batch of updates, which is applied only once")
 
     jobs = all_jobs()
     sub = add("run", _run, "--data-dir")
@@ -165,8 +199,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trendmill").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("trendmill").getOrCreate()
+    spark = get_session()
     with with_defaults(spark, tuned_settings(spark)):
-        result = args.command(spark, args)
+        try:
+            result = args.command(spark, args)
+        except (FileExistsError, DuplicateCategoryError) as refusal:
+            raise SystemExit(str(refusal)) from refusal
         if result is not None:
             result.show(args.rows, truncate=40)

@@ -1 +1,5 @@
-"""Stored tables that take late deliveries without going through the feed's history again."""
+"""Stored tables that take late deliveries without going through the feed's history again.
+
+Each has ``load(readings)``, which builds it once from the typed feed, and ``update(updates,
+label)``, which applies a batch of raw ``FEED_UPDATE`` rows once per label.
+"""

@@ -1,5 +1,6 @@
-"""A backlog of late deliveries: what it would change, and how it is cut into batches."""
+"""Late deliveries: how tables take them in, how they are batched, and what they would change."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,24 @@ from trendmill.operators.readings import type_readings
 from trendmill.operators.snapshots import VIDEO_DAY, latest_days
 
 DELIVERY_COLUMNS = ("update_id", "delivered_at")
+# The label of the batch in which a table takes in the landed feed.
+FEED_BATCH = "feed"
+
+
+class MergedTable(ABC):
+    """A table to which a late delivery is just one more reading, whenever it was delivered."""
+
+    @abstractmethod
+    def merge(self, readings: DataFrame, label: str) -> None:
+        """Take in a batch of typed readings, unless one with this label was taken in before."""
+
+    def load(self, readings: DataFrame) -> None:
+        """Take in the typed feed, once."""
+        self.merge(readings, FEED_BATCH)
+
+    def update(self, updates: DataFrame, label: str) -> None:
+        """Take in a batch of raw updates, once per label."""
+        self.merge(type_readings(updates), label)
 
 
 def delivery_batches(updates: DataFrame, count: int = 2) -> Iterator[tuple[DataFrame, str]]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.maintenance.deliveries import FEED_BATCH
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
 from trendmill.operators.readings import type_readings
 from trendmill.schemas import READING, ddl
@@ -19,9 +20,9 @@ class MonthlyFeed:
     def load(self, readings: DataFrame) -> None:
         """Write the typed feed, once. Its rows have no ``update_id``."""
         rows = readings.withColumn("update_id", F.lit(None).cast("long"))
-        self.table.append(with_month(rows), "feed")
+        self.table.append(with_month(rows), FEED_BATCH)
 
-    def add(self, updates: DataFrame, label: str) -> None:
+    def update(self, updates: DataFrame, label: str) -> None:
         """Add the raw updates whose ``update_id`` is not stored yet, so loads may overlap."""
         if self.table.has(label):
             return

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmill.maintenance.deliveries import MergedTable
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
 from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
 from trendmill.reports.catalog import CATEGORY_MONTHLY
@@ -18,7 +19,7 @@ _LISTS = (
 )
 
 
-class MonthlyRankings:
+class MonthlyRankings(MergedTable):
     """Each category's top three videos of each month, by views, likes and dislikes.
 
     The monthly snapshot is stored beside the lists, because a video from outside a list moves up
@@ -30,8 +31,8 @@ class MonthlyRankings:
         self.snapshot = KeyedTable(spark, f"{path}/snapshot", schema, [MONTH], [MONTH])
         self.lists = KeyedTable(spark, f"{path}/lists", _LISTS, [MONTH], [MONTH])
 
-    def add(self, readings: DataFrame, label: str) -> None:
-        """Take in typed readings, once per label, and rank the months they fall in afresh."""
+    def merge(self, readings: DataFrame, label: str) -> None:
+        """Take the snapshot of the months that the batch falls in, and rank them afresh."""
         if not self.snapshot.has(label):
             dated = readings.where(F.col("trending_date").isNotNull())
             pool = with_month(dated.select(*_RANKED_FIELDS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions.parsing import typed
-from trendmill.maintenance.deliveries import DELIVERY_COLUMNS
+from trendmill.maintenance.deliveries import DELIVERY_COLUMNS, FEED_BATCH
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
 from trendmill.operators.observations import PRECEDENCE, observations
 from trendmill.operators.readings import has_real_id, is_traceable, type_readings
@@ -30,16 +30,17 @@ class StoredObservations:
 
     def load(self, readings: DataFrame) -> None:
         """Write the base table from the typed feed, once, before any update."""
-        untouched = {name: F.lit(None).cast(FEED_UPDATE[name].dataType) for name in DELIVERY_COLUMNS}
-        base = observations(readings).withColumns({**untouched, "outcome": F.lit("kept")})
-        self.table.upsert(with_month(base), "feed")
+        nulls = {name: F.lit(None).cast(FEED_UPDATE[name].dataType) for name in DELIVERY_COLUMNS}
+        base = observations(readings).withColumns({**nulls, "outcome": F.lit("kept")})
+        self.table.upsert(with_month(base), FEED_BATCH)
 
-    def upsert(self, updates: DataFrame, label: str) -> None:
+    def update(self, updates: DataFrame, label: str) -> None:
         """Apply a batch of raw updates. Those without a real id or a date are quarantined."""
         if self.table.has(label):
             return
         unusable = updates.where(~has_real_id() | typed("trending_date").isNull())
-        self.quarantine.append(unusable.join(self.quarantine.read(), "update_id", "left_anti"), label)
+        newly_unusable = unusable.join(self.quarantine.read(), "update_id", "left_anti")
+        self.quarantine.append(newly_unusable, label)
 
         recency = F.struct("delivered_at", "update_id")
         usable = with_month(type_readings(updates, DELIVERY_COLUMNS).where(is_traceable()))

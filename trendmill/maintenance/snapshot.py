@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendmill.maintenance.deliveries import MergedTable
 from trendmill.operators.joins import join_on
 from trendmill.operators.rollups import TOTALS, with_total_ratio
 from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
@@ -16,7 +17,7 @@ from trendmill.sinks.tables import KeyedTable
 from trendmill.sources.scratch import materialize
 
 
-class StoredSnapshot:
+class StoredSnapshot(MergedTable):
     """Every video's readings on its latest day, kept current batch by batch.
 
     A later day displaces all of a video's rows, the same day adds to them, and an earlier or
@@ -29,7 +30,7 @@ class StoredSnapshot:
         self.table = KeyedTable(spark, path, schema, keys=["video_id"])
 
     def merge(self, readings: DataFrame, label: str) -> None:
-        """Merge a batch of typed readings, unless one with this label was merged before."""
+        """Take the snapshot of the batch together with the stored rows of its videos."""
         if self.table.has(label):
             return
         pool = readings.select(*self.columns)
@@ -46,7 +47,7 @@ _KNOWN = {counter: f"known_{counter}" for counter in COUNTERS}
 _SUMS = (*TOTALS, *_KNOWN.values())
 
 
-class StoredChannelTotals:
+class StoredChannelTotals(MergedTable):
     """Channel totals over the overall snapshot, kept current by adding and taking back rows."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,8 +56,8 @@ class StoredChannelTotals:
         schema = ", ".join(["channel_title string", *(f"{name} bigint" for name in _SUMS)])
         self.table = KeyedTable(spark, f"{path}/totals", schema, keys=["channel_title"])
 
-    def refresh(self, readings: DataFrame, label: str) -> None:
-        """Apply a batch once: upsert the channels it changes and delete those left without rows."""
+    def merge(self, readings: DataFrame, label: str) -> None:
+        """Upsert the channels that the batch changes and delete those left without rows."""
         self.snapshot.merge(readings, label)
         if self.table.has(label):
             return

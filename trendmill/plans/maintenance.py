@@ -7,7 +7,6 @@ from trendmill.maintenance.monthly_feed import MonthlyFeed
 from trendmill.maintenance.monthly_rankings import MonthlyRankings
 from trendmill.maintenance.observations import StoredObservations
 from trendmill.maintenance.snapshot import StoredChannelTotals, StoredSnapshot, compare_totals
-from trendmill.operators.readings import type_readings
 from trendmill.plans.inputs import load_readings
 from trendmill.sources.scratch import scratch_path
 from trendmill.sources.tables import read_table
@@ -22,9 +21,9 @@ def delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the overall snapshot and merge the late deliveries into it in two batches."""
     snapshot = StoredSnapshot(spark, scratch_path(spark, "snapshot"))
-    snapshot.merge(load_readings(spark, data_dir), "feed")
+    snapshot.load(load_readings(spark, data_dir))
     for updates, label in delivery_batches(read_table(spark, data_dir, "feed_updates"), count=2):
-        snapshot.merge(type_readings(updates), label)
+        snapshot.update(updates, label)
     return snapshot.read()
 
 
@@ -32,7 +31,7 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one reading per video and day, and let the latest delivered update replace it."""
     table = StoredObservations(spark, scratch_path(spark, "observations"))
     table.load(load_readings(spark, data_dir))
-    table.upsert(read_table(spark, data_dir, "feed_updates"), "updates")
+    table.update(read_table(spark, data_dir, "feed_updates"), "updates")
     return table.read()
 
 
@@ -40,22 +39,22 @@ def append_monthly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed feed by month, add the late deliveries, and summarise each partition."""
     table = MonthlyFeed(spark, scratch_path(spark, "monthly-feed"))
     table.load(load_readings(spark, data_dir))
-    table.add(read_table(spark, data_dir, "feed_updates"), "updates")
+    table.update(read_table(spark, data_dir, "feed_updates"), "updates")
     return table.summary()
 
 
 def refresh_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the channel totals, apply the late deliveries, and tell which channels changed."""
     totals = StoredChannelTotals(spark, scratch_path(spark, "channel-totals"))
-    totals.refresh(load_readings(spark, data_dir), "feed")
+    totals.load(load_readings(spark, data_dir))
     before = totals.read()
-    totals.refresh(type_readings(read_table(spark, data_dir, "feed_updates")), "updates")
+    totals.update(read_table(spark, data_dir, "feed_updates"), "updates")
     return compare_totals(before, totals.read())
 
 
 def restate_monthly_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly category rankings and list every place that the late deliveries change."""
     rankings = MonthlyRankings(spark, scratch_path(spark, "monthly-rankings"))
-    rankings.add(load_readings(spark, data_dir), "feed")
-    rankings.add(type_readings(read_table(spark, data_dir, "feed_updates")), "updates")
+    rankings.load(load_readings(spark, data_dir))
+    rankings.update(read_table(spark, data_dir, "feed_updates"), "updates")
     return rankings.restatement("updates")

@@ -6,6 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def get_session() -> SparkSession:
+    """The current session, or a new one without a web interface, as suits an unattended job."""
+    builder = SparkSession.builder.appName("trendmill").config("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or builder.getOrCreate()
+
+
 def tuned_settings(spark: SparkSession) -> dict[str, str]:
     """Runtime settings that suit this library's jobs better than Spark's defaults."""
     return {

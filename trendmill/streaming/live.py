@@ -92,7 +92,7 @@ class LiveChannelTotals(StreamJob):
         return stream.select(*self.totals.snapshot.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.totals.refresh(type_readings(batch, fields=batch.columns), label)
+        self.totals.merge(type_readings(batch, fields=batch.columns), label)
 
     def read(self) -> DataFrame:
         return self.totals.read()
