@@ -47,7 +47,8 @@ def test_a_fallen_leader_lets_an_outsider_move_up(spark, tmp_path, lookup, deliv
         reading("v4", "2023-01-06", views=9000, category_id="10"),
         reading("v1", "2023-01-01", views=99_000),
     ]
+    repeat = reading("again", category_id="2")
     job = live.CategoryLeaders(spark, str(tmp_path / "job"), lookup)
-    deliver(job.run, "trending_feed", [first, second])
-    board = job.read().orderBy("category_id", "place").collect()
-    assert [row.video_id for row in board] == ["v3", "v2", "v1", "v4", "t4", "t3"]
+    deliver(job.run, "trending_feed", [[*first, repeat], [*second, repeat]])
+    board = [row.video_id for row in job.read().orderBy("category_id", "place").collect()]
+    assert board == ["v3", "v2", "v1", "v4", "t4", "t3", "again", "again"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.compare import physical_plan
+from trendmill.maintenance.snapshot import StoredSnapshot
 from trendmill.operators.csv_files import csv_records
 from trendmill.operators.observations import last_observations, observations
 from trendmill.operators.ranking import shortlist, top_ranked
@@ -55,6 +56,14 @@ def test_a_hot_video_is_spread_over_tasks(skewed, as_if_huge):
     assert largest_task_share(latest_readings(skewed)) < 0.12
 
 
+def test_merging_does_not_rewrite_a_hot_videos_rows(spark, skewed, tmp_path):
+    snapshot = StoredSnapshot(spark, str(tmp_path), skewed.columns)
+    snapshot.load(skewed)
+    snapshot.merge(skewed.where("video_id = 'hot'").limit(1), "one more")
+    assert snapshot.table.written_by("one more").count() == 1
+    assert snapshot.read().count() == ROWS + 1
+
+
 def test_a_huge_tie_is_spread_over_tasks_and_kept_whole(skewed, as_if_huge):
     leaders = top_ranked(skewed, ["views"], ["category_id"])
     assert largest_task_share(leaders) < 0.12

@@ -10,7 +10,7 @@ from tests import made_up
 from tests.compare import assert_same_rows
 from trendmill.concurrency import concurrently
 from trendmill.session import with_defaults
-from trendmill.sinks.tables import AppendTable, KeyedTable
+from trendmill.sinks.tables import AppendTable, KeyedTable, PartitionTable
 from trendmill.sources import scratch
 from trendmill.sources.tables import FORMATS, read_feed, stream_table
 
@@ -64,6 +64,29 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, rows, max_batc
     assert_same_rows(table.read(), [("a", 8), ("b", 2), (None, 6), (None, 7), ("new", None)])
 
 
+@pytest.mark.parametrize("max_batches", [16, 1], ids=["in-layers", "compacted"])
+def test_a_greater_sequence_value_replaces_and_an_equal_one_adds(spark, tmp_path, rows, max_batches):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], (), max_batches, sequence_by="amount")
+    batches = {
+        "first": rows(("a", 5), ("b", 5), ("c", 5), (None, 5)),
+        "second": rows(("a", 4), ("b", 5), ("c", 6)),
+        "third": rows(("b", 7), ("c", 7), (None, 5)),
+    }
+    for label, batch in batches.items():
+        table.upsert(table.unless_outdated(batch), label)
+    assert_same_rows(table.read(), [("a", 5), ("b", 7), ("c", 7), (None, 5), (None, 5)])
+    assert_same_rows(table.replaced_by("third"), [("b", 5), ("b", 5), ("c", 6)])
+
+
+def test_replaced_partitions_are_not_even_opened(spark, tmp_path, rows):
+    table = PartitionTable(spark, str(tmp_path / "odd [name]"), SCHEMA, partition_by=["key"])
+    table.replace_partitions(rows(("a", 1), ("b/c", 2), (None, 3)), "first")
+    table.replace_partitions(rows(("b/c", 4), ("b/c", 5), (None, 6)), "second")
+    assert_same_rows(table.read(), [("a", 1), ("b/c", 4), ("b/c", 5), (None, 6)])
+    assert_same_rows(table.read(before="second"), [("a", 1), ("b/c", 2), (None, 3)])
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_accumulating_adds_each_batch_once(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.accumulate(rows(("a", 1), (None, 2), ("b", 3)), "first")

@@ -113,8 +113,8 @@ def calendar_audit(readings: DataFrame) -> DataFrame:
 
 
 _PARTITION = ("topic", "partition_no")
-# Offsets are folded 16 bits at a time, so no window holds more than 65,536 rows.
-_OFFSET_BLOCK_BITS = (16, 32, 48, 64)
+# The first windows hold at most 4,096 records, and the later ones at most 262,144 stretches.
+_OFFSET_BLOCK_BITS = (12, 30, 48, 64)
 
 
 def offset_audit(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
 from trendmill.reports.catalog import CATEGORY_MONTHLY
 from trendmill.reports.per_period import rank_per_period
 from trendmill.schemas import READING, ddl
-from trendmill.sinks.tables import KeyedTable
+from trendmill.sinks.tables import PartitionTable
 
 _RANKED_FIELDS = (*VIDEO_DAY, "category_id", "views", "likes", "dislikes", "ratings_disabled")
 _LISTING = ("section", "category_id", "year", "month", "video_id")
@@ -28,8 +28,8 @@ class MonthlyRankings(MergedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{ddl(READING[name] for name in _RANKED_FIELDS)}, {MONTH} string"
-        self.snapshot = KeyedTable(spark, f"{path}/snapshot", schema, [MONTH], [MONTH])
-        self.lists = KeyedTable(spark, f"{path}/lists", _LISTS, [MONTH], [MONTH])
+        self.snapshot = PartitionTable(spark, f"{path}/snapshot", schema, [MONTH])
+        self.lists = PartitionTable(spark, f"{path}/lists", _LISTS, [MONTH])
 
     def merge(self, readings: DataFrame, label: str) -> None:
         """Take the snapshot of the months that the batch falls in, and rank them afresh."""
@@ -38,17 +38,17 @@ class MonthlyRankings(MergedTable):
             pool = with_month(dated.select(*_RANKED_FIELDS))
             if self.snapshot.version():
                 pool = self.snapshot.read().where(in_months_of(pool)).unionByName(pool)
-            self.snapshot.upsert(latest_readings(pool, "month"), label)
+            self.snapshot.replace_partitions(latest_readings(pool, "month"), label)
         if not self.lists.has(label):
             months = self.snapshot.written_by(label)
-            self.lists.upsert(rank_per_period(months, CATEGORY_MONTHLY, "month"), label)
+            self.lists.replace_partitions(rank_per_period(months, CATEGORY_MONTHLY, "month"), label)
 
     def restatement(self, label: str) -> DataFrame:
         """Every video whose best place in a list was changed by the batch ``label``."""
         old = self.lists.read(before=label).withColumnRenamed("place", "old_place")
         new = self.lists.written_by(label).withColumnRenamed("place", "new_place")
         return (
-            old.join(new.select(MONTH).distinct(), MONTH, "left_semi")
+            old.where(in_months_of(new))
             .unionByName(new, allowMissingColumns=True)
             .groupBy(*_LISTING)
             .agg(F.min("old_place").alias("old_place"), F.min("new_place").alias("new_place"))

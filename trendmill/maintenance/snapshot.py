@@ -11,10 +11,9 @@ from pyspark.sql import types as T
 from trendmill.maintenance.deliveries import MergedTable
 from trendmill.operators.joins import join_on
 from trendmill.operators.rollups import TOTALS, with_total_ratio
-from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
+from trendmill.operators.snapshots import VIDEO_DAY, latest_days, readings_on
 from trendmill.schemas import COUNTERS, READING, READING_COLUMNS
 from trendmill.sinks.tables import KeyedTable
-from trendmill.sources.scratch import materialize
 
 
 class StoredSnapshot(MergedTable):
@@ -27,16 +26,13 @@ class StoredSnapshot(MergedTable):
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = READING_COLUMNS):
         self.columns = list(columns)
         schema = T.StructType([READING[name] for name in columns])
-        self.table = KeyedTable(spark, path, schema, keys=["video_id"])
+        self.table = KeyedTable(spark, path, schema, ["video_id"], sequence_by="trending_date")
 
     def merge(self, readings: DataFrame, label: str) -> None:
-        """Take the snapshot of the batch together with the stored rows of its videos."""
-        if self.table.has(label):
-            return
-        pool = readings.select(*self.columns)
-        if self.table.version():
-            pool = materialize(self.table.matching(pool).unionByName(pool), "merge-pool")
-        self.table.upsert(latest_readings(pool), label)
+        """Write the batch's own winning rows. Of the stored ones only id and date are read."""
+        if not self.table.has(label):
+            days = self.table.unless_outdated(latest_days(readings))
+            self.table.upsert(readings_on(readings, days), label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -61,10 +57,10 @@ class StoredChannelTotals(MergedTable):
         self.snapshot.merge(readings, label)
         if self.table.has(label):
             return
-        after = self.snapshot.table.written_by(label)
-        before = self.snapshot.table.matching(after, before=label)
-        moves = _contributions(after, 1).unionByName(_contributions(before, -1))
-        changes = _add_up(moves).where(reduce(or_, (F.col(name) != 0 for name in _SUMS)))
+        entering = self.snapshot.table.written_by(label).withColumn("sign", F.lit(1))
+        leaving = self.snapshot.table.replaced_by(label).withColumn("sign", F.lit(-1))
+        changes = _signed_sums(entering.unionByName(leaving))
+        changes = changes.where(reduce(or_, (F.col(name) != 0 for name in _SUMS)))
         self.table.accumulate(changes, label, delete_where=F.col("total_videos") == 0)
 
     def read(self) -> DataFrame:
@@ -76,18 +72,14 @@ class StoredChannelTotals(MergedTable):
         return with_total_ratio(self.table.read().withColumns(totals).drop(*_KNOWN.values()))
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    amounts = {"total_videos": F.lit(1)}
+def _signed_sums(rows: DataFrame) -> DataFrame:
+    """What snapshot rows with a ``sign`` of 1 or -1 add to each channel's sums."""
+    sign, zero = F.col("sign").cast("long"), F.lit(0)
+    amounts = {"total_videos": sign}
     for counter, known in _KNOWN.items():
-        amounts[f"total_{counter}"] = F.coalesce(counter, F.lit(0))
-        amounts[known] = F.col(counter).isNotNull()
-    return rows.select(
-        "channel_title", *((amounts[name].cast("long") * sign).alias(name) for name in _SUMS)
-    )
-
-
-def _add_up(amounts: DataFrame) -> DataFrame:
-    return amounts.groupBy("channel_title").agg(*(F.sum(name).alias(name) for name in _SUMS))
+        amounts[f"total_{counter}"] = sign * F.coalesce(counter, zero)
+        amounts[known] = F.nvl2(counter, sign, zero)
+    return rows.groupBy("channel_title").agg(*(F.sum(amounts[name]).alias(name) for name in _SUMS))
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """What ``AppendTable`` and ``KeyedTable`` share: the layout, the markers and reading."""
+    """What the three kinds of table share: the layout, the markers and reading."""
 
     def __init__(
         self,
@@ -67,7 +67,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label is committed."""
-        return any(commit.label == label for commit in self._commits())
+        return bool(self._batches_of(label))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was just before the batch labelled ``before``.
@@ -78,8 +78,7 @@ class StoredTable:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the batch ``label`` wrote."""
-        batches = [commit.batch for commit in self._commits() if commit.label == label]
-        return self._rows(batches).select(*self.schema.names)
+        return self._rows(self._batches_of(label)).select(*self.schema.names)
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that readers can skip all earlier ones."""
@@ -92,20 +91,28 @@ class StoredTable:
         markers = (name.split(",") for name in self._markers.names())
         return [_Commit(batch, kind, unquote(label)) for batch, kind, label in markers]
 
+    def _batches_of(self, label: str) -> list[str]:
+        return [commit.batch for commit in self._commits() if commit.label == label]
+
     def _live_batches(self, before: str | None = None) -> list[str]:
         commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
         start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
         return [commit.batch for commit in commits[start:]]
 
+    def _folders(self, pattern: Location) -> list[str]:
+        """Glob patterns for the folders to read, out of the batch folders that match."""
+        return [pattern.uri] if pattern.matches_anything() else []
+
     def _scan(self, batches: Sequence[str]) -> DataFrame:
         """The data files of some batches, found by pattern so that stray files stay unread."""
         schema = T.StructType([*self._file_schema, T.StructField(_BATCH, T.StringType())])
         levels = [f"{name}=*" for name in self._partition_by]
         pattern = "/".join([escape_glob(self.path), *levels, f"{_BATCH}={{{','.join(batches)}}}"])
-        if not batches or not Location(self.spark, pattern).matches_anything():
+        folders = self._folders(Location(self.spark, pattern)) if batches else []
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.format(self._format).schema(schema)
-        return reader.options(basePath=self.path, pathGlobFilter="part-*").load(pattern)
+        return reader.options(basePath=self.path, pathGlobFilter="part-*").load(folders)
 
     def _write(self, rows: DataFrame, label: str, kind: str) -> None:
         commits = self._commits()
@@ -137,12 +144,28 @@ class AppendTable(StoredTable):
         self._write(rows, label, _FULL)
 
 
+class PartitionTable(StoredTable):
+    """A partitioned table whose partitions are replaced whole. Readers skip the replaced files."""
+
+    def replace_partitions(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the content of the partitions that they fall in, once per label."""
+        self._write(rows, label, _DELTA)
+
+    def _folders(self, pattern: Location) -> list[str]:
+        newest = {folder.rpartition("/")[0]: folder for folder in pattern.matches()}
+        return [escape_glob(folder) for folder in newest.values()]
+
+
 class KeyedTable(StoredTable):
     """A table whose rows are replaced by key. A key may have several rows, and may be null.
 
     An upsert writes only the keys it names, so its cost follows the batch and not the table.
     Readers hide the replaced rows with one anti join against the later batches' keys. After
     ``max_batches`` upserts the table is compacted, which keeps that join small.
+
+    Normally a later batch replaces an earlier one. With ``sequence_by`` a greater value in that
+    column replaces a lesser one, and rows with an equal value are added beside the stored ones.
+    Writers of such a table pass their rows through ``unless_outdated``.
     """
 
     def __init__(
@@ -153,14 +176,16 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         max_batches: int = 16,
+        sequence_by: str = _BATCH,
     ):
         super().__init__(spark, path, schema, partition_by)
         self.keys = list(keys)
         self._max_batches = max_batches
+        self._sequence = F.col(sequence_by)
         self._file_schema = T.StructType([*self.schema, T.StructField(_DELETED, T.BooleanType())])
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
-        """Make ``rows`` the only rows of their keys, leaving out those that meet ``delete_where``.
+        """Replace the stored rows of some keys by the ``rows`` that do not meet ``delete_where``.
 
         Does nothing if a batch with this label was committed before.
         """
@@ -169,10 +194,33 @@ class KeyedTable(StoredTable):
         if len(self._live_batches()) > self._max_batches:
             self.compact()
 
-    def matching(self, rows: DataFrame, before: str | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``; ``before`` is as in ``read``."""
-        keys = rows.select(*self.keys).distinct()
-        return join_on(self.read(before), keys, self.keys, "left_semi")
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``rows``."""
+        return join_on(self.read(), rows.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def unless_outdated(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those whose key is stored with a greater ``sequence_by``."""
+        return self._unless_replaced(rows, self._live_batches())
+
+    def replaced_by(self, label: str) -> DataFrame:
+        """The rows that were current until the batch ``label`` replaced them.
+
+        This is one join and not two, since only then can adaptive execution split a hot key.
+        """
+        earlier, own = self._live_batches(before=label), self._batches_of(label)
+        is_own = F.col(_BATCH).isin(own)
+        newest = (
+            self._scan([*earlier[1:], *own])
+            .groupBy(*self.keys)
+            .agg(
+                F.max(F.when(~is_own, self._sequence)).alias("before"),
+                F.max(F.when(is_own, self._sequence)).alias("after"),
+            )
+        )
+        was_current = F.col("before").isNull() | (F.col("before") <= self._sequence)
+        replaced = was_current & (F.col("after") > self._sequence)
+        stored = self._scan(earlier).where(~F.col(_DELETED))
+        return join_on(stored, newest, self.keys, "left_semi", replaced).select(*self.schema.names)
 
     def accumulate(
         self,
@@ -189,8 +237,10 @@ class KeyedTable(StoredTable):
         self.upsert(changes, label, delete_where)
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
-        rows = self._scan(batches)
-        if len(batches) > 1:
-            newest = self._scan(batches[1:]).groupBy(*self.keys).agg(F.max(_BATCH).alias("newest"))
-            rows = join_on(rows, newest, self.keys, "left_anti", F.col("newest") > F.col(_BATCH))
-        return rows.where(~F.col(_DELETED))
+        return self._unless_replaced(self._scan(batches), batches[1:]).where(~F.col(_DELETED))
+
+    def _unless_replaced(self, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
+        if not batches:
+            return rows
+        newest = self._scan(batches).groupBy(*self.keys).agg(F.max(self._sequence).alias("newest"))
+        return join_on(rows, newest, self.keys, "left_anti", F.col("newest") > self._sequence)

@@ -39,6 +39,10 @@ class Location:
         """Whether this location, read as a glob pattern, matches a file or folder."""
         return bool(self._fs.globStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The sorted paths that this location, read as a glob pattern, matches."""
+        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -17,7 +17,7 @@ from trendmill.operators.lookup import with_category
 from trendmill.operators.observations import earliness
 from trendmill.operators.ranking import shortlist, top_ranked
 from trendmill.operators.readings import engaged_readings, is_traceable, type_readings
-from trendmill.operators.snapshots import VIDEO_DAY
+from trendmill.operators.snapshots import VIDEO_DAY, latest_days
 from trendmill.schemas import COUNTERS, FEED_FIELDS, TITLED_READING, ddl, text_fields
 from trendmill.session import with_defaults
 from trendmill.sinks.tables import AppendTable, KeyedTable
@@ -52,7 +52,9 @@ class CleanFeed(StreamJob):
         fresh = validation.accepted(checked).distinct()
         if self.clean.version():
             stored = self.clean.read().where(in_months_of(with_month(type_readings(batch))))
-            known = stored.select(*FEED_FIELDS, F.lit(True).alias("known"))
+            # Joined this way round, a small batch is broadcast and the stored rows stay in place.
+            repeated = join_on(stored, fresh.select(*FEED_FIELDS), FEED_FIELDS, "left_semi")
+            known = repeated.select(*FEED_FIELDS, F.lit(True).alias("known"))
             fresh = join_on(fresh, known, FEED_FIELDS, "left").where(F.col("known").isNull())
         concurrently(
             self.spark,
@@ -136,8 +138,10 @@ class CategoryLeaders(StreamJob):
         if not self.board.version():
             return scored(merged)
         board = self.board.read().drop("category", "place")
-        shaken = join_on(board, merged.select("video_id").distinct(), ["video_id"], "left_semi")
-        reopened = materialize(shaken.select("category_id").distinct(), "reopened-categories")
+        news = latest_days(merged).withColumnRenamed("trending_date", "new_date")
+        is_displaced = F.col("new_date") > F.col("trending_date")
+        displaced = join_on(board, news, ["video_id"], "left_semi", is_displaced)
+        reopened = materialize(displaced.select("category_id").distinct(), "reopened-categories")
         contenders = board.unionByName(scored(merged))
         if reopened.isEmpty():
             return contenders
