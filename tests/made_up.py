@@ -99,7 +99,8 @@ def awkward_readings(count: int, seed: int) -> list[dict]:
 
     offsets = [*range(12), 14, 15, 33, 34, 35, 36, 37, 39, 40, 100, 101, 103, 370, 371, 400]
     days = [(date(2022, 12, 26) + timedelta(n)).strftime("%y.%d.%m") for n in offsets]
-    tags = ["cat", '"Cat"', " dog ", '"Émile"', "émile", "кот", "two words", "🎈", "ﬁn", '""', "[none]"]
+    tags = ["cat", '"Cat"', " dog ", '"Émile"', "émile", "кот", "two words", "🎈", "ﬁn"]
+    tags += ['""', "[none]"]
     rows = []
     for _ in range(count):
         video = rng.randrange(70)
@@ -118,7 +119,9 @@ def awkward_readings(count: int, seed: int) -> list[dict]:
                     [f"2022-12-{20 + video % 9}T{video % 3 * 11:02}:59:59.999Z"],
                     [None, "", "2023-02-30T00:00:00.000Z", "1969-12-31T23:30:00.500Z"],
                 ),
-                "tags": mostly(["|".join(rng.choices(tags, k=5))], [None, "", "[none]", f"t{video}"]),
+                "tags": mostly(
+                    ["|".join(rng.choices(tags, k=5))], [None, "", "[none]", f"t{video}"]
+                ),
                 "views": mostly(["100", "200", "1000", "70000"], [None, "0", "-1", "2147483647"]),
                 **{
                     name: mostly(["0", "1", "4", "40"], [None, "n/a", " +05 ", "-4", "2147483647"])
@@ -137,6 +140,7 @@ def awkward_files() -> list[dict]:
     reordered = ["extra", *reversed(FEED_FIELDS[1:]), "video_id", "views"]
     with_bad_records = csv_text(rows[60:130]) + "too,few\n\n" + csv_text(rows[130:210])
     lookup = ["category_id", "category"]
+    renamings = "category,category_id\nOld,1\nNew,1\n,2\nNovel,7"
     return [
         dropped(7, "videos_a.csv", csv_text(rows[:30]), hour=1),
         dropped(3, "videos_b.csv", csv_text(rows[30:60], reordered, "\r\n"), hour=2),
@@ -146,7 +150,7 @@ def awkward_files() -> list[dict]:
         dropped(6, "videos_d.csv", '"video_id,views\nv1,5\n', hour=4),
         dropped(-8, "videos_a.csv", csv_text(rows[:30]), hour=5),
         dropped(9, "videos_e.csv", csv_text(rows[210:], FEED_FIELDS[:9]).rstrip("\n"), hour=5),
-        dropped(19, "category_title.csv", "category,category_id\nOld,1\nNew,1\n,2\nNovel,7", hour=6),
+        dropped(19, "category_title.csv", renamings, hour=6),
         dropped(10, "VIDEOS_F.CSV", csv_text(rows[:5]), hour=6),
         dropped(11, "videos_g.csv.tmp", csv_text(rows[:5]), hour=7),
         dropped(12, "old_videos_h.csv", csv_text(rows[:5]), hour=7),
@@ -160,7 +164,8 @@ def awkward_records() -> list[dict]:
     records = []
     for partition in (0, 1):
         for offset, row in zip(rng.sample(offsets, 110), awkward_readings(110, 5 + partition)):
-            damaged = [None, "", json.dumps(row)[:-9], "[1]", '{"views": 7, "tags": ["a", 1]}', "{}"]
+            cut_off = json.dumps(row)[:-9]
+            damaged = [None, "", cut_off, "[1]", '{"views": 7, "tags": ["a", 1]}', "{}"]
             payload = row if rng.random() < 0.85 else rng.choice(damaged)
             records.append(record(offset, payload, "videos", partition, rng.randrange(72)))
     for offset in range(80):

@@ -33,7 +33,8 @@ def drop(tmp_path):
     folder = tmp_path / "drop"
     folder.mkdir()
     (folder / "category_title.csv").write_text(made_up.csv_text(made_up.LOOKUP, LOOKUP_FIELDS))
-    (folder / "videos_1.csv").write_text(made_up.csv_text([reading("early"), reading("x", views=1)]))
+    rows = [reading("early"), reading("unseen", views=1)]
+    (folder / "videos_1.csv").write_text(made_up.csv_text(rows))
     return folder
 
 

@@ -33,7 +33,8 @@ def test_like_ratio_is_zero_without_known_positive_votes(spark):
 
 
 def test_many_votes_assure_a_larger_share_than_few(spark):
-    votes = spark.createDataFrame([(1, 0), (81, 182), (990, 10), (0, 5), (0, 0)], "up int, down int")
+    counts = [(1, 0), (81, 182), (990, 10), (0, 5), (0, 0)]
+    votes = spark.createDataFrame(counts, "up int, down int")
     shares = [share for (share,) in votes.select(assured_share("up", "down")).collect()]
     assert shares == pytest.approx([0.2065, 0.2553, 0.9817, 0, None], abs=1e-4)
 

@@ -43,9 +43,8 @@ def test_view_forecasts(spark, folder, awkward_dir):
 
     rows = predictions.toPandas()
     assert np.isfinite(rows.predicted_views).all() and (rows.predicted_views > 0).all()
-    error, no_change_error = (
-        np.abs(np.log(rows[guess] / rows.next_views)).mean() for guess in ("predicted_views", "views")
-    )
+    error = np.abs(np.log(rows.predicted_views / rows.next_views)).mean()
+    no_change_error = np.abs(np.log(rows.views / rows.next_views)).mean()
     assert metrics == pytest.approx(
         {"cases": len(cases), "error": error, "no_change_error": no_change_error}
     )
@@ -71,6 +70,13 @@ def test_exit_predictions(spark, folder, awkward_dir):
     assert folder == awkward_dir or area >= 0.6
 
 
+def test_one_flooded_day_does_not_steer_the_exit_model(spark, sample_data):
+    one_day_wonders = [reading(f"w{n}", "2023-04-10", views=10 * n) for n in range(1, 20_000)]
+    usual = load_readings(spark, str(sample_data / "sf0.01"))
+    flooded = usual.unionByName(made_up.readings(spark, one_day_wonders))
+    assert predict_exits(flooded).metrics["area_under_roc"] >= 0.6
+
+
 @pytest.mark.parametrize("model", [forecast_views, predict_exits])
 def test_a_prediction_ignores_what_comes_after_its_day(spark, model):
     start, horizon = date(2023, 1, 2), date(2023, 1, 26)
@@ -129,7 +135,8 @@ def test_audience_types(spark, folder, awkward_dir):
         views, totals = channel["total_views"] or 0, [channel[name] for name in LEVELS.values()]
         usable = views > 0 and all(total is not None and total >= 0 for total in totals)
         if usable and channel["channel_title"] is not None:
-            expected.append((channel["channel_title"], *(math.log((n + 1) / views) for n in totals)))
+            levels = (math.log((total + 1) / views) for total in totals)
+            expected.append((channel["channel_title"], *levels))
     clustered = jobs.cluster_channels(spark, folder).toArrow()
     assert_same_rows(clustered.drop_columns("cluster_no"), expected)
 

@@ -13,7 +13,7 @@ from tests import made_up
 from tests.compare import assert_same_rows, physical_plan
 from trendmill.operators import distribution
 from trendmill.operators.components import connected_components
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import join_on, pick
 from trendmill.operators.lookup import DuplicateCategoryError, checked_lookup, with_category
 from trendmill.operators.pairs import frequent_pairs
 from trendmill.operators.ranking import first_n, shortlist, top_ranked
@@ -98,6 +98,7 @@ def test_null_keys_join_each_other(spark):
     right = spark.createDataFrame([(None, 3), ("", 4)], "key string, y int")
     expected = [(None, 1, 3), ("a", 2, None), ("", None, 4)]
     assert_same_rows(join_on(left, right, ["key"], "full"), expected)
+    assert_same_rows(pick(left, right, ["key"]), expected[:1])
 
 
 @pytest.mark.parametrize("min_support, piece_items", [(3, 256), (3, 4), (2, 4), (1, 4)])

@@ -147,8 +147,8 @@ def test_editions_are_compared_section_by_section(spark, tmp_path):
     last_month = max(filter(None, dates["trending_date"].to_pylist())).strftime("%y.%m")
     closed = [row for row in feed if not _in_month(row["trending_date"], last_month)]
     old, new = (
-        made_up.write_data_folder(tmp_path / name, trending_feed=rows, category_titles=made_up.LOOKUP)
-        for name, rows in (("old", closed), ("new", feed))
+        made_up.write_data_folder(folder, trending_feed=rows, category_titles=made_up.LOOKUP)
+        for folder, rows in ((tmp_path / "old", closed), (tmp_path / "new", feed))
     )
     listing = ["report_id", "section", "group_key", "entity"]
     before, after = (rows_of(stated("insights_job", d).select(listing)) for d in (old, new))

@@ -86,6 +86,11 @@ def test_a_snapshot_cannot_broadcast_the_feed(spark, awkward_dir, marks):
     assert re.findall(r"Join .*, (Inner|LeftOuter)", plan) == ["LeftOuter"]
 
 
+def test_tied_rows_cannot_be_broadcast_however_well_they_compress(skewed):
+    plan = physical_plan(top_ranked(skewed, ["views"], ["category_id"]))
+    assert re.findall(r"Join .*, (Inner|LeftOuter)", plan) == ["LeftOuter"]
+
+
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir):
     plan = physical_plan(feed.rollup_channel(spark, awkward_dir))
     scans = [re.sub(r"#\d+", "", columns) for columns in re.findall(r"parquet \[(.*?)\]", plan)]

@@ -65,7 +65,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, tmp_path, rows, max_batc
 
 
 @pytest.mark.parametrize("max_batches", [16, 1], ids=["in-layers", "compacted"])
-def test_a_greater_sequence_value_replaces_and_an_equal_one_adds(spark, tmp_path, rows, max_batches):
+def test_a_greater_sequence_replaces_and_an_equal_one_adds(spark, tmp_path, rows, max_batches):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], (), max_batches, sequence_by="amount")
     batches = {
         "first": rows(("a", 5), ("b", 5), ("c", 5), (None, 5)),
@@ -100,7 +100,8 @@ def test_the_feed_is_read_by_pattern_in_any_format(spark, tmp_path, file_format)
     feed = made_up.frame(spark, "trending_feed", made_up.awkward_readings(20, seed=5))
     for folder in ("videos/0", "videos/1", "other/0"):
         feed.drop("description").write.format(FORMATS[file_format]).save(f"{tmp_path}/{folder}")
-    assert_same_rows(read_feed(spark, f"{tmp_path}/videos*/*/part-*", file_format), feed.union(feed))
+    matched = read_feed(spark, f"{tmp_path}/videos*/*/part-*", file_format)
+    assert_same_rows(matched, feed.union(feed))
 
 
 def test_a_table_that_is_one_file_can_be_streamed(spark, sample_data, tmp_path):

@@ -69,7 +69,8 @@ def test_a_payload_is_readable_only_as_exactly_one_object(spark):
         '{"views": [1, {"a": "}"} ]}': '[1,{"a":"}"}]',
     }
     unreadable = [
-        *[None, "", " ", "null", "7", '"text"', '[{"views": "1"}]', '{"views": "1"', '{"views": "}'],
+        *[None, "", " ", "null", "7", '"text"', '[{"views": "1"}]'],
+        *['{"views": "1"', '{"views": "}'],
         *['{"views": "1"} x', '{"views": "1"}{"views": "2"}', '{"views": "1"}}', '{"a": {"b": 1}'],
         *["{'views': '1'}", '{views: "1"}', '{"views": "1",}', '{"views": NaN}', "{}{}", "{,}"],
     ]

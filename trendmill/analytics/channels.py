@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from trendmill.functions.metrics import assured_share, user_interaction
 from trendmill.operators.components import connected_components
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import join_on, pick
 from trendmill.operators.observations import gain_of, observations, timeline
 from trendmill.operators.ranking import first_n, top_ranked
 from trendmill.operators.rollups import rollup
-from trendmill.operators.snapshots import latest_days, latest_readings, readings_on
+from trendmill.operators.snapshots import VIDEO_DAY, latest_days, latest_readings
 from trendmill.sources.scratch import materialize
 
 
@@ -95,7 +95,7 @@ def month_end_leaders(readings: DataFrame) -> DataFrame:
     month = F.trunc("trending_date", "month")
     days = latest_days(readings, "month")
     spans = days.withColumns({"enters": month, "leaves": F.lead(month).over(timeline())})
-    moves = readings_on(readings, spans).select(
+    moves = pick(readings, spans, VIDEO_DAY).select(
         "channel_title",
         "views",
         F.stack(F.lit(2), "enters", F.lit(1), "leaves", F.lit(-1)).alias("month", "sign"),

@@ -75,7 +75,7 @@ def recover_ids(readings: DataFrame) -> DataFrame:
     recovered_id = F.when(basis == "matched", F.col("known_id")).when(
         basis == "surrogate", F.concat(F.lit(SURROGATE_PREFIX), digest)
     )
-    damaged = join_on(readings.where(~has_real_id()), known, FINGERPRINT, "left")
+    damaged = join_on(readings.where(~has_real_id()), known, FINGERPRINT)
     return damaged.select(
         *readings.columns, recovered_id.alias("recovered_id"), basis.alias("basis")
     )

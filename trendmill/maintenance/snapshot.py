@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendmill.maintenance.deliveries import MergedTable
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import join_on, pick
 from trendmill.operators.rollups import TOTALS, with_total_ratio
-from trendmill.operators.snapshots import VIDEO_DAY, latest_days, readings_on
+from trendmill.operators.snapshots import VIDEO_DAY, latest_days
 from trendmill.schemas import COUNTERS, READING, READING_COLUMNS
 from trendmill.sinks.tables import KeyedTable
 
@@ -32,7 +32,7 @@ class StoredSnapshot(MergedTable):
         """Write the batch's own winning rows. Of the stored ones only id and date are read."""
         if not self.table.has(label):
             days = self.table.unless_outdated(latest_days(readings))
-            self.table.upsert(readings_on(readings, days), label)
+            self.table.upsert(pick(readings, days, VIDEO_DAY), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

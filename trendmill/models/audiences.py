@@ -30,5 +30,5 @@ def audience_types(channel_totals: DataFrame, types: int = 4, seed: int = 1) ->
     if channels.isEmpty():
         return channels.withColumn("cluster_no", F.lit(0))
     points = VectorAssembler(inputCols=list(LEVELS), outputCol="features").transform(channels)
-    model = KMeans(k=types, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=types, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")

@@ -1,14 +1,14 @@
 """What happens to a trending video tomorrow: its view total, and whether it stays on the list.
 
-Both models read the same features, none of which looks past the day of the observation.
+Both are linear models of the same features, none of which looks past the day of the observation.
+They are fitted to the weighted means of *cells* of similar cases. The number of cells does not
+grow with the feed, so the cases are scanned twice however many iterations follow.
 """
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 # Daily log growth is clipped to this range, so that a damaged counter cannot steer a model.
 GROWTH_RANGE = (-0.5, 2.0)
+# What is known of a case, and into how many cells a factor of e in it is cut.
+_CELLS_PER_FOLD = {"days_listed": 3, "age": 3, "growth": 3, "views": 1}
 _RIDGE = 1e-6
 
 
@@ -29,17 +31,32 @@ def _clipped(growth: Column) -> Column:
     return F.least(F.greatest(growth, F.lit(GROWTH_RANGE[0])), F.lit(GROWTH_RANGE[1]))
 
 
+def _history(readings: DataFrame) -> DataFrame:
+    """Stored observations with what was known on their day and what became of them the next."""
+    day, log_views, so_far = F.col("trending_date"), F.log("views"), timeline()
+    days_apart = F.datediff(day, F.lag(day).over(so_far))
+    growth = (log_views - F.lag(log_views).over(so_far)) / days_apart
+    days_listed, age = F.row_number().over(so_far), days_since_publishing()
+    stays = F.datediff(F.lead(day).over(so_far), day).eqNullSafe(1)
+    history = observations(readings, ["views", "publish_time"]).select(
+        *VIDEO_DAY,
+        "views",
+        days_listed.alias("days_listed"),
+        F.when(age >= 0, age).otherwise(days_listed + 2).alias("age"),
+        F.when(growth > 0, _clipped(growth)).alias("growth"),
+        F.when(stays, F.lead("views").over(so_far)).alias("next_views"),
+        (~stays).alias("exited"),
+    )
+    return materialize(history, "video-history")
+
+
 def _features() -> dict[str, Column]:
-    """Never-null features of an observation. ``log`` is null for anything but a positive number."""
-    log_views = F.log("views")
-    days_apart = F.datediff("trending_date", F.lag("trending_date").over(timeline()))
-    growth = (log_views - F.lag(log_views).over(timeline())) / days_apart
-    last_growth = F.when(growth > 0, _clipped(growth)).otherwise(0.0)
-    no_last_growth = F.when(growth > 0, 0.0).otherwise(1.0)
-    days_listed = F.row_number().over(timeline())
-    age = F.when(days_since_publishing() >= 0, days_since_publishing()).otherwise(days_listed + 2)
+    """Never-null features of a case. ``log`` is null for anything but a positive number."""
+    log_views, days_listed = F.log("views"), F.col("days_listed")
+    last_growth = F.coalesce("growth", F.lit(0.0))
+    no_last_growth = F.col("growth").isNull().cast("double")
     # Tomorrow's log growth of a video that gains the same number of views every day.
-    steady_growth = F.log1p(1 / (age + 1))
+    steady_growth = F.log1p(1 / (F.col("age") + 1))
     return {
         "log_views": F.coalesce(log_views, F.lit(0.0)),
         "no_views": log_views.isNull().cast("double"),
@@ -55,19 +72,34 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _history(readings: DataFrame) -> DataFrame:
-    """Stored observations with a ``features`` vector and what became of them the next day."""
-    features = _features()
-    stays = F.datediff(F.lead("trending_date").over(timeline()), "trending_date").eqNullSafe(1)
-    history = observations(readings, ["views", "publish_time"]).select(
-        *VIDEO_DAY,
-        "views",
-        F.when(stays, F.lead("views").over(timeline())).alias("next_views"),
-        (~stays).alias("exited"),
-        *(feature.cast("float").alias(name) for name, feature in features.items()),
+def _cell_means(cases: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Each cell's ``weight`` and weighted means of ``values``, stored.
+
+    All days weigh the same, so one that a faulty sender flooded with videos cannot steer a model.
+    """
+    weight = F.col("weight")
+    one_row_per_day = cases.groupBy("trending_date").agg((1 / F.count("*")).alias("weight"))
+    means = ((F.sum(value * weight) / F.sum(weight)).alias(name) for name, value in values.items())
+    cells = (
+        cases.join(F.broadcast(one_row_per_day), "trending_date")
+        .groupBy(*(F.floor(F.log(name) * cuts) for name, cuts in _CELLS_PER_FOLD.items()))
+        .agg(F.sum(weight).alias("weight"), *means)
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(materialize(history, "video-history"))
+    return materialize(cells.select("weight", *values), "training-cells")
+
+
+def _fit(cases: DataFrame, label: Column, family: str) -> Column:
+    """The linear predictor learned from ``cases``, as an expression. It is 0 without any cases."""
+    features = _features()
+    cells = _cell_means(cases, {**features, "label": label})
+    if cells.isEmpty():
+        return F.lit(0.0)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(cells)
+    model = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, maxIter=10, tol=1e-2
+    ).fit(vectors)
+    terms = zip(features.values(), model.coefficients.toArray().tolist(), strict=True)
+    return sum((feature * factor for feature, factor in terms), F.lit(model.intercept))
 
 
 def forecast_views(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Evaluated:
@@ -80,15 +112,9 @@ def forecast_views(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Eva
     views, next_views = F.col("views"), F.col("next_views")
     cases = history.where((views > 0) & (next_views > 0))
     held_out = F.col("trending_date") >= cutoff(history, holdout_days)
-    training = cases.where(~held_out).withColumn("label", _clipped(F.log(next_views / views)))
-    if training.isEmpty():
-        scored = cases.where(held_out).withColumn("prediction", F.lit(0.0))
-    else:
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-        scored = model.transform(cases.where(held_out))
-    predicted = (views * F.exp(_clipped(F.col("prediction")))).alias("predicted_views")
-    predictions = scored.select(*VIDEO_DAY, views, next_views, predicted)
-    predictions = materialize(predictions, "view-forecasts")
+    growth = _fit(cases.where(~held_out), _clipped(F.log(next_views / views)), "gaussian")
+    predicted = (views * F.exp(_clipped(growth))).alias("predicted_views")
+    predictions = cases.where(held_out).select(*VIDEO_DAY, views, next_views, predicted)
     metrics = predictions.agg(
         F.count("*").alias("cases"),
         F.avg(F.abs(F.log(F.col("predicted_views") / next_views))).alias("error"),
@@ -102,20 +128,15 @@ def predict_exits(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Eval
     """Estimate the chance that a video is off the list tomorrow, by logistic regression.
 
     A case is an observation whose next day was collected. The metric is the area under the ROC
-    curve. If the training cases lack one of the outcomes, all get the smoothed exit rate.
+    curve. Without training cases every chance is one half.
     """
     history = _history(readings)
     eves = collection_days(history).select(F.date_sub("trending_date", 1).alias("trending_date"))
     cases = history.join(eves, "trending_date")
     held_out = F.col("trending_date") >= cutoff(history, holdout_days)
-    training = cases.where(~held_out).withColumn("label", F.col("exited").cast("double"))
-    exits, total = training.agg(F.count_if("exited"), F.count("*")).first()
-    scored, probability = cases.where(held_out), F.lit((exits + 1) / (total + 2))
-    if 0 < exits < total:
-        model = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4).fit(training)
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
-    predictions = scored.select(*VIDEO_DAY, "exited", probability.alias("exit_probability"))
-    predictions = materialize(predictions, "exit-predictions")
+    log_odds = _fit(cases.where(~held_out), F.col("exited").cast("double"), "binomial")
+    probability = (1 / (1 + F.exp(-log_odds))).alias("exit_probability")
+    predictions = cases.where(held_out).select(*VIDEO_DAY, "exited", probability)
     metrics = {"area_under_roc": area_under_roc(predictions, "exit_probability", "exited")}
     log.info("exit prediction: %s", metrics)
     return Evaluated(predictions, metrics)

@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other, as it is in ``groupBy``."""
+"""Joins of many rows with at most one row per key, in which null is a key as in ``groupBy``."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ def join_on(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str = "inner",
+    how: str = "left",
     condition: Column | None = None,
 ) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null keys match each other.
@@ -19,10 +19,21 @@ def join_on(
     same keys. That is the shape adaptive execution needs to split a hot key over many tasks.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if condition is not None:
-        conditions.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), conditions, how)
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    on = same_keys if condition is None else same_keys & condition
+    joined = left.join(right.withColumnsRenamed(renamed), on, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
+
+
+def pick(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is among the ``chosen``, with the other columns of ``chosen``.
+
+    In an inner join Spark would broadcast ``rows`` whenever their files are the smaller side, and
+    millions of copies compress to almost nothing. In an outer join it cannot. The filter reads
+    both sides, because Spark would otherwise turn the join into an inner one again.
+    """
+    key_is_null = F.col(keys[0]).isNull()
+    joined = join_on(rows, chosen.withColumn("_chosen_is_null", key_is_null), keys)
+    return joined.where(F.col("_chosen_is_null").eqNullSafe(key_is_null)).drop("_chosen_is_null")

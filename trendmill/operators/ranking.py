@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import join_on, pick
 from trendmill.sources.scratch import materialize
 
 PLACES = 3
@@ -46,7 +46,7 @@ def top_ranked(
     """
     keys = [*within, *by]
     leaders = first_n(rows.select(*keys), [F.desc_nulls_last(name) for name in by], within, n)
-    return join_on(rows, leaders.groupBy(*keys).agg(F.min("place").alias("place")), keys)
+    return pick(rows, leaders.groupBy(*keys).agg(F.min("place").alias("place")), keys)
 
 
 def shortlist(rows: DataFrame, score: str, within: Sequence[str], n: int = PLACES) -> DataFrame:
@@ -63,5 +63,5 @@ def shortlist(rows: DataFrame, score: str, within: Sequence[str], n: int = PLACE
     lane = F.pmod(F.hash(value), n)
     maxima = F.array(*(F.max(F.when(lane == number, value)) for number in range(n)))
     bars = materialize(rows.groupBy(*within).agg(F.sort_array(maxima)[0].alias("bar")), "bars")
-    passing = join_on(rows, bars, within, "left").where(bar.isNull() | (value >= bar))
+    passing = join_on(rows, bars, within).where(bar.isNull() | (value >= bar))
     return materialize(passing.drop("bar"), "shortlist")

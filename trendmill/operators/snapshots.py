@@ -15,7 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import pick
 
 Grain = Literal["overall", "year", "month"]
 
@@ -40,17 +40,6 @@ def latest_days(readings: DataFrame, grain: Grain = "overall") -> DataFrame:
     )
 
 
-def readings_on(readings: DataFrame, days: DataFrame) -> DataFrame:
-    """The readings whose video and date are among ``days``, with the other columns of ``days``.
-
-    This is an outer join and a filter, so that only ``days`` can be broadcast. In an inner join
-    Spark would broadcast the readings whenever their compressed files are the smaller side.
-    """
-    chosen = days.withColumn("chosen_date", F.col("trending_date"))
-    is_chosen = F.datediff("chosen_date", "trending_date").eqNullSafe(0)
-    return join_on(readings, chosen, VIDEO_DAY, "left").where(is_chosen).drop("chosen_date")
-
-
 def latest_readings(
     readings: DataFrame, grain: Grain = "overall", marks: Mapping[str, Grain] | None = None
 ) -> DataFrame:
@@ -63,7 +52,7 @@ def latest_readings(
     days = latest_days(readings, grain)
     for name, coarser in (marks or {}).items():
         days = days.withColumn(name, F.lit(True) if coarser == grain else _is_latest(coarser))
-    return readings_on(readings, days)
+    return pick(readings, days, VIDEO_DAY)
 
 
 def _is_latest(grain: Grain) -> Column:

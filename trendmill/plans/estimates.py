@@ -8,7 +8,7 @@ from trendmill.sources.scratch import materialize
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct videos and channels per category and month, year and all time, from stored sketches."""
+    """Distinct videos and channels per category and month, year and all time, from sketches."""
     sketches = estimates.monthly_reach_sketches(load_readings(spark, data_dir))
     return estimates.reach(materialize(sketches, "reach-sketches"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.reports.documents import ENTRY_SUMMARY
 from trendmill.sources.scratch import scratch_path
-from trendmill.sources.tables import read_table, stream_table
+from trendmill.sources.tables import ALL_FILES, read_table, stream_table
 from trendmill.streaming.flow import run_flow, run_topic_flow
 from trendmill.streaming.ingest import FeedIngest, FileLedger, LookupIngest, TopicProducer
 from trendmill.streaming.topics import TopicLanding
@@ -34,7 +34,8 @@ def spool_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dropped files' records into numbered JSON messages in a stored log per topic."""
     job = TopicProducer(spark, scratch_path(spark, "topic-log"))
-    job.run(stream_table(spark, data_dir, "spool_files"))
+    # The table's parts need not be in the order of the drops, so they must form one batch.
+    job.run(stream_table(spark, data_dir, "spool_files", files_per_batch=ALL_FILES))
     return job.log.read()
 
 

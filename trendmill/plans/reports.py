@@ -113,11 +113,11 @@ def insights_on_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the reports without, then with, the feed's last month and compare the two editions."""
+    """Publish the reports without, then with, the feed's last month and compare the editions."""
     lookup = load_lookup(spark, data_dir)
     folder = scratch_path(spark, "publication")
     # Both editions end at a month's end, so the monthly snapshot holds all that either needs.
-    monthly = materialize(latest_readings(load_readings(spark, data_dir), "month"), "month-snapshot")
+    monthly = materialize(latest_readings(load_readings(spark, data_dir), "month"), "snapshot")
     last_month = monthly.agg(F.trunc(F.max("trending_date"), "month")).first()[0]
     editions = {
         "closed-months": monthly.where(F.col("trending_date") < F.lit(last_month)),

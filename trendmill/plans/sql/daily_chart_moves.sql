@@ -1,7 +1,8 @@
 -- uses: daily_observations
 WITH charts AS (
     SELECT trending_date, video_id, views, dense_rank() OVER (ORDER BY trending_date) AS day_no,
-           rank() OVER (PARTITION BY trending_date ORDER BY views DESC NULLS LAST)::INTEGER AS place,
+           rank() OVER (PARTITION BY trending_date ORDER BY views DESC NULLS LAST)::INTEGER
+               AS place,
            trending_date = min(trending_date) OVER (PARTITION BY video_id) AS is_first
     FROM daily_observations
 )

@@ -17,10 +17,13 @@ WITH cells AS (
     FROM typed_rows WHERE update_id IS NULL
     UNION ALL SELECT 'category_titles', 'category_id', category_id, false FROM category_titles
     UNION ALL SELECT 'category_titles', 'category', category, false FROM category_titles
+), names AS (
+    SELECT 'trending_feed' AS table_name, column_name FROM (DESCRIBE trending_feed)
+    UNION ALL SELECT 'category_titles', column_name FROM (DESCRIBE category_titles)
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (text IS NULL) AS null_count,
+SELECT table_name, column_name, count(lost) AS row_count,
+       count(lost) FILTER (text IS NULL) AS null_count,
        count(*) FILTER (text = '') AS empty_count,
        count(text) FILTER (lost) AS unreadable_count,
        count(DISTINCT text) AS distinct_count, max(length(text))::INTEGER AS max_length
-FROM cells GROUP BY table_name, column_name
+FROM names LEFT JOIN cells USING (table_name, column_name) GROUP BY table_name, column_name

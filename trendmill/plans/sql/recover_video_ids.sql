@@ -13,7 +13,8 @@ WITH known AS (
 )
 SELECT * EXCLUDE (ids, basis),
        CASE basis WHEN 'matched' THEN ids[1]
-                  WHEN 'surrogate' THEN 'lost-' || md5(epoch_us(publish_time) || '|' || channel_title)
+                  WHEN 'surrogate'
+                  THEN 'lost-' || md5(epoch_us(publish_time) || '|' || channel_title)
        END AS recovered_id,
        basis
 FROM damaged

@@ -1,6 +1,7 @@
 -- uses: latest_yearly
 WITH videos AS (
-    SELECT *, views::BIGINT + likes + dislikes + comment_count AS user_interaction FROM latest_yearly
+    SELECT *, views::BIGINT + likes + dislikes + comment_count AS user_interaction
+    FROM latest_yearly
 ), bids AS (
     SELECT 'views' AS section, views AS metric, * FROM videos
     UNION ALL SELECT 'comment_count', comment_count, * FROM videos WHERE NOT comments_disabled

@@ -1,6 +1,7 @@
 -- uses: monthly_video_tags
 WITH uses AS (
-    SELECT category_id, year(trending_date)::INTEGER AS year, month(trending_date)::INTEGER AS month,
+    SELECT category_id, year(trending_date)::INTEGER AS year,
+           month(trending_date)::INTEGER AS month,
            tag, count(*) AS videos
     FROM monthly_video_tags GROUP BY ALL
 ), leaders AS (

@@ -1,5 +1,6 @@
 WITH once AS (
-    SELECT topic, partition_no, record_offset, sent_at, count(*) AS n FROM topic_records GROUP BY ALL
+    SELECT topic, partition_no, record_offset, sent_at, count(*) AS n
+    FROM topic_records GROUP BY ALL
 ), compared AS (
     SELECT *, record_offset - lag(record_offset) OVER in_order > 1 AS gap,
            sent_at < lag(sent_at) OVER in_order AS early

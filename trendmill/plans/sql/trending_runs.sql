@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT *, dense_rank() OVER (ORDER BY trending_date) AS day_no FROM daily_observations
 ), starts AS (
-    SELECT *, day_no - lag(day_no) OVER (PARTITION BY video_id ORDER BY day_no) AS step FROM numbered
+    SELECT *, day_no - lag(day_no) OVER (PARTITION BY video_id ORDER BY day_no) AS step
+    FROM numbered
 ), runs AS (
     SELECT *, count(*) FILTER (step IS DISTINCT FROM 1)
                   OVER (PARTITION BY video_id ORDER BY day_no)::INTEGER AS run_no

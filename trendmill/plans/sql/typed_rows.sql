@@ -14,13 +14,18 @@ SELECT update_id, delivered_at, raw, video_id, category_id,
        CASE WHEN regexp_full_match(dislikes, '[[:space:]]*[+-]?[0-9]+[[:space:]]*')
             THEN try_cast(regexp_extract(dislikes, '[+-]?[0-9]+') AS INTEGER) END AS dislikes,
        CASE WHEN regexp_full_match(comment_count, '[[:space:]]*[+-]?[0-9]+[[:space:]]*')
-            THEN try_cast(regexp_extract(comment_count, '[+-]?[0-9]+') AS INTEGER) END AS comment_count,
-       CASE WHEN regexp_full_match(lower(comments_disabled), '[[:space:]]*(true|t|yes|y|1)[[:space:]]*')
+            THEN try_cast(regexp_extract(comment_count, '[+-]?[0-9]+') AS INTEGER) END
+            AS comment_count,
+       CASE WHEN regexp_full_match(lower(comments_disabled),
+                                   '[[:space:]]*(true|t|yes|y|1)[[:space:]]*')
             THEN true
-            WHEN regexp_full_match(lower(comments_disabled), '[[:space:]]*(false|f|no|n|0)[[:space:]]*')
+            WHEN regexp_full_match(lower(comments_disabled),
+                                   '[[:space:]]*(false|f|no|n|0)[[:space:]]*')
             THEN false END AS comments_disabled,
-       CASE WHEN regexp_full_match(lower(ratings_disabled), '[[:space:]]*(true|t|yes|y|1)[[:space:]]*')
+       CASE WHEN regexp_full_match(lower(ratings_disabled),
+                                   '[[:space:]]*(true|t|yes|y|1)[[:space:]]*')
             THEN true
-            WHEN regexp_full_match(lower(ratings_disabled), '[[:space:]]*(false|f|no|n|0)[[:space:]]*')
+            WHEN regexp_full_match(lower(ratings_disabled),
+                                   '[[:space:]]*(false|f|no|n|0)[[:space:]]*')
             THEN false END AS ratings_disabled
 FROM raw_rows AS raw

@@ -41,6 +41,7 @@ DOCUMENT = T.StructType(
     ]
 )
 _HEADER = ("id", "name", "page")
+_AS_ENTRY = f"struct({', '.join(ENTRY.names)}) AS entry"
 
 
 def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None]) -> Column:
@@ -77,7 +78,7 @@ def assemble_documents(
     rows = entries.unionByName(blanks, allowMissingColumns=True)
     if any(report.within for report in reports) and entries.count() > page_entries:
         rows = _with_page(rows, page_entries)
-    listed = F.struct("section", "group_key", "place", F.struct(*ENTRY.names).alias("entry"))
+    listed = F.struct("section", "group_key", "place", F.expr(_AS_ENTRY))
     pages = (
         _with_group_key(rows, reports)
         .groupBy("report_id", "page")
@@ -172,5 +173,5 @@ def document_entries(documents: DataFrame) -> DataFrame:
         _per_report(REPORTS, lambda report: report.entity).alias("entity"),
         _per_report(about_categories, lambda _: "category").alias("category"),
         section_metric(sections).alias("metric"),
-        F.struct(*ENTRY.names).alias("entry"),
+        F.expr(_AS_ENTRY),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmill.concurrency import concurrently
 from trendmill.operators.lookup import checked_lookup
 from trendmill.operators.readings import type_readings
 from trendmill.reports.catalog import REPORTS, Report
@@ -53,7 +54,8 @@ def run_insights(
     Logs the row counts of both inputs and returns the entries as read back from ``folder``.
     """
     feed = read_feed(spark, feed_path, file_format)
-    lookup = checked_lookup(read_lookup(spark, lookup_path, file_format))
-    log.info("feed: %d rows", feed.count())
+    titles = read_lookup(spark, lookup_path, file_format)
+    lookup, rows = concurrently(spark, lambda: checked_lookup(titles), feed.count)
+    log.info("feed: %d rows", rows)
     write_reports(type_readings(feed), lookup, folder)
     return written_entries(spark, folder)

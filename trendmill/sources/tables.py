@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from trendmill import schemas
 from trendmill.sources.files import Location, escape_glob
@@ -25,6 +26,9 @@ FORMATS = {
     "json": "json",
 }
 
+BATCH_BYTES_PER_CORE = 1 << 30
+ALL_FILES = 2**31 - 1
+
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The landed all-text feed at a path or glob pattern."""
@@ -46,6 +50,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes files however old they are, and a backlog in bounded batches.
+
+    Unless a number of files is given, a batch holds ``BATCH_BYTES_PER_CORE`` for each core.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,10 +70,7 @@ def stream_table(
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = f"{escape_glob(path[:-1])}[{path[-1]}]"
-    reader = spark.readStream.schema(TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(TABLES[table]).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -52,10 +52,10 @@ class CleanFeed(StreamJob):
         fresh = validation.accepted(checked).distinct()
         if self.clean.version():
             stored = self.clean.read().where(in_months_of(with_month(type_readings(batch))))
-            # Joined this way round, a small batch is broadcast and the stored rows stay in place.
+            # In this order a small batch is broadcast, and the stored rows stay in place.
             repeated = join_on(stored, fresh.select(*FEED_FIELDS), FEED_FIELDS, "left_semi")
             known = repeated.select(*FEED_FIELDS, F.lit(True).alias("known"))
-            fresh = join_on(fresh, known, FEED_FIELDS, "left").where(F.col("known").isNull())
+            fresh = join_on(fresh, known, FEED_FIELDS).where(F.col("known").isNull())
         concurrently(
             self.spark,
             lambda: self.clean.append(with_month(fresh), label),
