@@ -119,6 +119,17 @@ def test_working_space_is_in_the_folder_that_the_session_names(spark, rows):
     assert_same_rows(stored, [("a", 1)])
 
 
+def test_a_scope_removes_only_what_was_stored_in_it(spark, rows):
+    def store() -> Path:
+        return Path(scratch.materialize(rows(("a", 1)), "example").inputFiles()[0].split(":")[1])
+
+    before = store()
+    with scratch.scratch_scope(spark):
+        inside = [store(), *concurrently(spark, store)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and store().exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

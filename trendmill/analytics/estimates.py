@@ -1,4 +1,8 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of values."""
+"""Estimates from mergeable sketches, which shuffle a summary of bounded size instead of values.
+
+Sketches are merged in two steps, first within *lanes* of tasks, so that no task has to take a
+group's sketch from every other task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +14,17 @@ from trendmill.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in 16 KB.
 HLL_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 5_000
+# With KLL sketches of this size, all ranks are off by less than 0.04% with 99% confidence.
+KLL_SIZE = 8_000
 PERCENTILES = (25, 50, 90, 99)
 
 # A frequent-items sketch overcounts by at most this factor times its input over its capacity.
 _FREQUENT_ITEMS_ERROR = 3.5
-_MERGE_GROUPS = 256
+_LANES = 256
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("lane")
 
 
 def _dated(readings: DataFrame) -> DataFrame:
@@ -29,13 +37,13 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def monthly_reach_sketches(readings: DataFrame) -> DataFrame:
-    """Per category and month: the number of readings and sketches of the videos and channels.
+    """Per category, month and lane: the number of readings and sketches of videos and channels.
 
     Sketches of further readings can simply be appended; ``reach`` merges them.
     """
     return (
         _dated(readings)
-        .groupBy("category_id", month_label().alias("month"))
+        .groupBy("category_id", month_label().alias("month"), _lane())
         .agg(
             F.count("*").alias("readings"),
             _distinct_sketch("video_id").alias("videos"),
@@ -60,23 +68,31 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 def counter_quantiles(readings: DataFrame) -> DataFrame:
     """The ``PERCENTILES`` of each counter per category and year. Estimates are observed values."""
-    fractions = [percent / 100 for percent in PERCENTILES]
     summaries = [
         F.struct(
             F.lit(counter).alias("counter"),
             F.count(counter).alias("readings"),
-            F.percentile_approx(counter, fractions, QUANTILE_ACCURACY).alias("estimates"),
+            F.kll_sketch_agg_bigint(counter, KLL_SIZE).alias("sketch"),
         )
         for counter in COUNTERS
     ]
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
-    return (
+    sketches = (
         _dated(readings)
-        .groupBy("category_id", F.year("trending_date").alias("year"))
+        .groupBy("category_id", F.year("trending_date").alias("year"), _lane())
         .agg(F.array(*summaries).alias("counters"))
         .select("category_id", "year", F.inline("counters"))
-        .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
-        .select("category_id", "year", "counter", "percentile", "readings", "estimate")
+        .where(F.col("readings") > 0)
+    )
+    group = ["category_id", "year", "counter"]
+    fractions = F.lit([percent / 100 for percent in PERCENTILES])
+    merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
+    values = F.kll_sketch_get_quantile_bigint(merged, fractions).cast("array<int>")
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "values")
+    return (
+        sketches.groupBy(*group)
+        .agg(F.sum("readings").alias("readings"), values.alias("values"))
+        .select("*", F.explode_outer(by_percentile).alias("percentile", "estimate"))
+        .select(*group, "percentile", "readings", "estimate")
     )
 
 
@@ -103,9 +119,9 @@ def frequent_tags(readings: DataFrame, share: float = 0.01, capacity: int = 24_0
 
 
 def _tag_sketches(uses: DataFrame, capacity: int) -> DataFrame:
-    """One row per year. Sketches merge in two steps, so no task takes one from every other."""
+    """One row per year: its ``leaders`` among the tags, its readings and its tag ``uses``."""
     size = F.lit(capacity)
-    partial = uses.groupBy("year", F.spark_partition_id() % _MERGE_GROUPS).agg(
+    partial = uses.groupBy("year", _lane()).agg(
         F.call_function("approx_top_k_accumulate", "tag", size).alias("sketch"),
         F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("readings"),
         F.count("tag").alias("uses"),

@@ -25,7 +25,9 @@ class StoredObservations:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/observations", _SCHEMA, VIDEO_DAY, [MONTH])
+        self.table = KeyedTable(
+            spark, f"{path}/observations", _SCHEMA, VIDEO_DAY, [MONTH], rebalance=False
+        )
         self.quarantine = AppendTable(spark, f"{path}/quarantine", FEED_UPDATE)
 
     def load(self, readings: DataFrame) -> None:

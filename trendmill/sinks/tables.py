@@ -177,8 +177,9 @@ class KeyedTable(StoredTable):
         partition_by: Sequence[str] = (),
         max_batches: int = 16,
         sequence_by: str = _BATCH,
+        rebalance: bool = True,
     ):
-        super().__init__(spark, path, schema, partition_by)
+        super().__init__(spark, path, schema, partition_by, rebalance=rebalance)
         self.keys = list(keys)
         self._max_batches = max_batches
         self._sequence = F.col(sequence_by)

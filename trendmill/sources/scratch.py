@@ -6,12 +6,16 @@ which is removed when the application ends.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property of the Spark context, so that steps run with ``concurrently`` inherit it.
+_SCOPE_PROPERTY = "trendmill.scratch.scope"
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -26,13 +30,35 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh path in the application's working space. Nothing exists there yet."""
+def _working_folder(spark: SparkSession) -> str:
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY):
+        return scope
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = Location(spark, shared).application_folder("trendmill").uri
-    return f"{_application_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the application's working space. Nothing exists there yet."""
+    return f"{_working_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a working folder of its own, which is removed as soon as the block ends.
+
+    This is for applications that run for long. Frames stored in the block must not outlive it.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with Location(spark, _working_folder(spark)).staging_folder() as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder.uri)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trendmill.sources.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """Keeps the tables under ``folder`` current from a stream.
@@ -48,7 +50,8 @@ class StreamJob(ABC):
     def _apply_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint; the query id keeps their labels apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(batch, f"{query_id}-{batch_id}")
+        with scratch_scope(self.spark):
+            self.apply(batch, f"{query_id}-{batch_id}")
 
 
 @contextmanager
