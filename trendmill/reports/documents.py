@@ -1,6 +1,6 @@
 """Reports as JSON documents: ``{"id": ..., "name": ..., "<section>": [<entry>, ...], ...}``.
 
-Documents are assembled, written and parsed on the executors. In a frame, a document is a row with
+Documents are assembled, written and parsed on the executors. A parsed document is a row with
 ``id``, ``name``, ``page`` and ``sections``, a map from section name to entries.
 
 Ties make a list arbitrarily long: a million copies of the leading reading all hold first place. So
@@ -8,7 +8,7 @@ a report with more than ``PAGE_ENTRIES`` entries is written as several documents
 and carry a ``page`` number. No entry is lost, and no task has to hold more than a page.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,6 @@ DOCUMENT = T.StructType(
     ]
 )
 _HEADER = ("id", "name", "page")
-_AS_ENTRY = f"struct({', '.join(ENTRY.names)}) AS entry"
 
 
 def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None]) -> Column:
@@ -50,12 +49,6 @@ def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None])
     return F.expr(f"CASE report_id {cases} END")
 
 
-def _with_group_key(entries: DataFrame, reports: Sequence[Report]) -> DataFrame:
-    """Add the text that names the group within which an entry was ranked, if any."""
-    group_key = _per_report(reports, lambda report: report.within).cast("string")
-    return entries.withColumn("trending_month", month_label()).withColumn("group_key", group_key)
-
-
 def _with_page(entries: DataFrame, page_entries: int) -> DataFrame:
     """Deal the entries of oversized reports out to pages. Other reports get a null page."""
     pages = F.ceil(F.count("place") / page_entries).alias("pages")
@@ -66,39 +59,45 @@ def _with_page(entries: DataFrame, page_entries: int) -> DataFrame:
     )
 
 
+def _json_object(fields: Iterable[str]) -> Column:
+    options = {"timeZone": "UTC", "ignoreNullFields": "true"}
+    return F.to_json(F.expr(f"struct({', '.join(fields)})"), options)
+
+
+def _section_member(name: Column) -> Column:
+    """On a document's ``listed`` entries: one section as JSON, in order of group and place."""
+    own = F.sort_array(F.filter("listed", lambda entry: entry.section == name))
+    return F.format_string('"%s":[%s]', name, F.array_join(own.text, ","))
+
+
 def assemble_documents(
     entries: DataFrame, reports: Sequence[Report], page_entries: int = PAGE_ENTRIES
 ) -> DataFrame:
-    """The documents of stored ``ranked_entries``. A section without entries is an empty array."""
+    """The ``id`` and JSON ``text`` of the documents of stored ``ranked_entries``.
+
+    A section without entries is an empty array, and null fields are omitted.
+    """
     blank_row_per_report = entries.sparkSession.range(0, 1, 1, 1).select(
         F.explode(F.lit([report.id for report in reports])).alias("report_id"),
-        F.lit(None).cast(ENTRY).alias("entry"),
-    )
-    blanks = blank_row_per_report.selectExpr("report_id", "int(NULL) AS page", "entry.*")
-    rows = entries.unionByName(blanks, allowMissingColumns=True)
-    if any(report.within for report in reports) and entries.count() > page_entries:
-        rows = _with_page(rows, page_entries)
-    listed = F.struct("section", "group_key", "place", F.expr(_AS_ENTRY))
-    pages = (
-        _with_group_key(rows, reports)
-        .groupBy("report_id", "page")
-        .agg(F.sort_array(F.collect_list(listed)).alias("listed"))
+        F.lit(None).cast("int").alias("page"),
     )
-    names = _per_report(reports, lambda r: f"array({', '.join(repr(s.name) for s in r.sections)})")
-    arrays = F.transform(names, lambda name: F.filter("listed", lambda e: e.section == name).entry)
-    return pages.select(
+    rows = entries.unionByName(blank_row_per_report, allowMissingColumns=True)
+    if any(report.within for report in reports) and (count := entries.count()) > page_entries:
+        # Copies compress so well that Spark would give all pages to one task unless told otherwise.
+        tasks = count // page_entries + len(reports)
+        rows = _with_page(rows, page_entries).repartition(tasks, "report_id", "page")
+
+    entry = _json_object(name for name in ENTRY.names if name in entries.columns)
+    listed = F.struct("section", "group_key", "place", entry.alias("text"))
+    pages = rows.groupBy("report_id", "page").agg(
         F.col("report_id").alias("id"),
         _per_report(reports, lambda report: repr(report.name)).alias("name"),
-        "page",
-        F.map_from_arrays(names, arrays).alias("sections"),
+        F.collect_list(listed).alias("listed"),
     )
-
-
-def _document_text() -> Column:
-    """One JSON object with the members of the header and of the sections. Nulls are omitted."""
-    options = {"timeZone": "UTC", "ignoreNullFields": "true"}
-    header = F.regexp_replace(F.to_json(F.struct(*_HEADER), options), r"\}\z", ",")
-    return F.concat(header, F.substr(F.to_json("sections", options), F.lit(2)))
+    names = _per_report(reports, lambda r: f"array({', '.join(repr(s.name) for s in r.sections)})")
+    opening = F.regexp_replace(_json_object(_HEADER), r"\}\z", ",")
+    text = F.concat(opening, F.array_join(F.transform(names, _section_member), ","), F.lit("}"))
+    return pages.select("id", text.alias("text"))
 
 
 def unwritten(spark: SparkSession, folder: str, reports: Sequence[Report]) -> list[Report]:
@@ -124,8 +123,7 @@ def write_documents(documents: DataFrame, reports: Sequence[Report], folder: str
     refuse_existing(spark, folder, reports)
     root = Location(spark, folder)
     with root.staging_folder() as staging:
-        lines = documents.select("id", _document_text())
-        lines.write.partitionBy("id").mode("append").text(staging.uri)
+        documents.write.partitionBy("id").mode("append").text(staging.uri)
         for report in reports:
             written = staging / f"id={report.id}"
             for name in written.names():
@@ -160,18 +158,19 @@ def document_entries(documents: DataFrame) -> DataFrame:
     ranked video, channel or category, and ``metric`` the value that earned the place. ``category``
     is the title where one of the two is a category id.
     """
+    # With a plain explode Spark would parse the documents again to filter out empty ones.
     rows = documents.select(
-        F.col("id").alias("report_id"), F.explode("sections").alias("section", "entries")
+        F.col("id").alias("report_id"), F.explode_outer("sections").alias("section", "entries")
     ).select("report_id", "section", F.inline("entries"))
     about_categories = [r for r in REPORTS if "category_id" in (r.within, r.entity)]
     sections = [section for report in REPORTS for section in report.sections]
-    return _with_group_key(rows, REPORTS).select(
+    return rows.withColumn("trending_month", month_label()).select(
         "report_id",
         "section",
-        "group_key",
+        _per_report(REPORTS, lambda report: report.within).alias("group_key"),
         "place",
         _per_report(REPORTS, lambda report: report.entity).alias("entity"),
         _per_report(about_categories, lambda _: "category").alias("category"),
         section_metric(sections).alias("metric"),
-        F.expr(_AS_ENTRY),
+        F.expr(f"struct({', '.join(ENTRY.names)}) AS entry"),
     )

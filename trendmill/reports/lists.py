@@ -143,7 +143,7 @@ def _entries(winners: DataFrame, lists: Sequence[_List]) -> DataFrame:
             fields.append(name)
         elif owners:
             fields.append(f"if({_is_among(owners)}, {name}, NULL) AS {name}")
-    return winners.selectExpr("report_id", "section", "place", *fields)
+    return winners.selectExpr("report_id", "section", "group_key", "place", *fields)
 
 
 def ranked_entries(
@@ -154,10 +154,12 @@ def ranked_entries(
 ) -> DataFrame:
     """The entries of all the reports' lists, as a stored frame.
 
-    Columns are ``report_id``, ``section``, ``place`` and the union of the reports' fields and
-    metrics; those that an entry does not have are null. Only reports that show a category need
-    the ``lookup``. With ``distinct``, equal readings count once; they are dropped from the
-    snapshot, which gives the same as dropping them from the feed for a fraction of the shuffle.
+    Columns are ``report_id``, ``section``, ``group_key``, ``place`` and the union of the reports'
+    fields and metrics; those that an entry does not have are null. Only reports that show a
+    category need the ``lookup``.
+
+    With ``distinct``, equal readings count once. They are dropped from the snapshot, which gives
+    the same result as dropping them from the feed, for a fraction of the shuffle.
     """
     lists = _lists(reports)
     entries = _entries(_winners(readings, lists, distinct), lists)
