@@ -58,6 +58,8 @@ def _follow(job: StreamJob, stream: DataFrame, args: argparse.Namespace) -> None
 def _topic_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
         return stream_topics(spark, args.kafka)
+    if args.producer:
+        return ingest.TopicProducer(spark, args.producer).subscribe(args.files_per_batch)
     return stream_table(spark, args.data_dir, "topic_records", args.files_per_batch)
 
 
@@ -147,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--drop-folder", required=True)
     source = topics.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", help="bootstrap servers")
+    source.add_argument("--producer", help="the --out folder of 'ingest topics'")
     source.add_argument("--data-dir", help="a data folder with topic_records.parquet")
     for stream in (files, topics):
         stream.add_argument("--out", required=True, help="the folder for tables and checkpoints")

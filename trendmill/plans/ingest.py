@@ -36,7 +36,7 @@ def files_to_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     job = TopicProducer(spark, scratch_path(spark, "topic-log"))
     # The table's parts need not be in the order of the drops, so they must form one batch.
     job.run(stream_table(spark, data_dir, "spool_files", files_per_batch=ALL_FILES))
-    return job.log.read()
+    return job.log.read().drop("sent_at")
 
 
 def land_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:

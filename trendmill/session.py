@@ -5,10 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Settings for an unattended job, which can be made only when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep the code that one micro-batch compiles for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def get_session() -> SparkSession:
-    """The current session, or a new one without a web interface, as suits an unattended job."""
-    builder = SparkSession.builder.appName("trendmill").config("spark.ui.enabled", "false")
+    """The current session, or a new one with the ``STARTUP_SETTINGS``."""
+    builder = SparkSession.builder.appName("trendmill").config(map=STARTUP_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
