@@ -12,7 +12,7 @@ from trendmill.concurrency import concurrently
 from trendmill.session import with_defaults
 from trendmill.sinks.tables import AppendTable, KeyedTable, PartitionTable
 from trendmill.sources import scratch
-from trendmill.sources.tables import FORMATS, read_feed, stream_table
+from trendmill.sources.tables import ALL_FILES, FORMATS, read_feed, stream_table
 
 SCHEMA = "key string, amount long"
 
@@ -104,12 +104,25 @@ def test_the_feed_is_read_by_pattern_in_any_format(spark, tmp_path, file_format)
     assert_same_rows(matched, feed.union(feed))
 
 
-def test_a_table_that_is_one_file_can_be_streamed(spark, sample_data, tmp_path):
-    stream = stream_table(spark, str(sample_data / "sf0.001"), "category_titles")
+def batch_sizes(stream, checkpoint: Path) -> list[int]:
     counts = []
     query = stream.writeStream.foreachBatch(lambda batch, _: counts.append(batch.count()))
-    query.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
-    assert counts == [32]
+    query.trigger(availableNow=True).start(checkpointLocation=str(checkpoint)).awaitTermination()
+    return counts
+
+
+def test_a_table_that_is_one_file_can_be_streamed(spark, sample_data, tmp_path):
+    stream = stream_table(spark, str(sample_data / "sf0.001"), "category_titles")
+    assert batch_sizes(stream, tmp_path) == [32]
+
+
+@pytest.mark.parametrize("files, sizes", [(None, [1, 1, 1]), (2, [2, 1]), (ALL_FILES, [3])])
+def test_a_backlog_is_taken_whole_in_bounded_batches(spark, tmp_path, monkeypatch, files, sizes):
+    monkeypatch.setattr("trendmill.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    for _ in range(3):
+        made_up.add_part(tmp_path, "trending_feed", [made_up.reading()])
+    stream = stream_table(spark, str(tmp_path), "trending_feed", files_per_batch=files)
+    assert batch_sizes(stream, tmp_path / "checkpoint") == sizes
 
 
 def test_working_space_is_in_the_folder_that_the_session_names(spark, rows):
