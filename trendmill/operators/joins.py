@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+
+def broadcast_if_small(
+    stored: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Measure a stored frame, and mark it for broadcast if it fits. A larger one is shuffled."""
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored
+
 
 def join_on(
     left: DataFrame,
