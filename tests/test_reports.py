@@ -12,9 +12,7 @@ from tests.made_up import reading
 from trendmill.operators.lookup import checked_lookup
 from trendmill.plans import reports as jobs
 from trendmill.reports import catalog
-from trendmill.reports.documents import assemble_documents, write_documents
 from trendmill.reports.job import run_insights, write_reports, written_entries
-from trendmill.reports.lists import ranked_entries
 from trendmill.reports.store import ReportStore
 from trendmill.sources.tables import table_path
 
@@ -38,8 +36,7 @@ def report_folder(spark, lookup, tmp_path_factory) -> Path:
 
 
 def documents(folder: Path, report: catalog.Report) -> list[dict]:
-    files = (folder / report.folder).glob("*.json")
-    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    return [json.loads(file.read_text()) for file in (folder / report.folder).glob("*.json")]
 
 
 def put_report(folder: Path, name: str, text: str) -> None:
@@ -94,15 +91,23 @@ def test_an_existing_report_is_never_overwritten(spark, lookup, report_folder):
     assert documents(report_folder, catalog.TOP_CHANNELS) == before
 
 
-def test_long_ties_are_dealt_out_to_pages_without_loss(spark, lookup, tmp_path):
-    reports = [catalog.CATEGORY_MONTHLY, catalog.TOP_CHANNELS]
-    entries = ranked_entries(made_up.readings(spark, [reading()] * 40), lookup, reports)
-    write_documents(assemble_documents(entries, reports, page_entries=25), reports, str(tmp_path))
-    pages = documents(tmp_path, catalog.CATEGORY_MONTHLY)
-    assert sorted(page["page"] for page in pages) == [1, 2, 3, 4, 5]
-    assert max(len(page["views"] + page["likes"] + page["dislikes"]) for page in pages) <= 30
-    assert "page" not in documents(tmp_path, catalog.TOP_CHANNELS)[0]
-    assert written_entries(spark, str(tmp_path)).count() == 3 * 40 + 4
+def test_a_huge_tie_is_one_document_that_many_tasks_write_and_read(
+    spark, lookup, tmp_path, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": "3m"})
+    copies = 50_000
+    tied = made_up.readings(spark, [reading()]).join(spark.range(copies)).drop("id")
+    others = made_up.readings(spark, [reading(id_, category_id=id_) for id_ in ("0", "2")])
+    write_reports(tied.union(others), lookup, str(tmp_path))
+
+    lengths = {}
+    for report in catalog.REPORTS:
+        (document,) = documents(tmp_path, report)
+        lengths |= {(report.id, each.name): len(document[each.name]) for each in report.sections}
+        if report is catalog.CATEGORY_YEARLY:
+            assert [e["category_id"] for e in document["likes"]] == ["0", *"1" * copies, "2"]
+    read_back = written_entries(spark, str(tmp_path)).groupBy("report_id", "section").count()
+    assert_same_rows(read_back, [(*key, length) for key, length in lengths.items()])
 
 
 def test_the_insights_job_logs_the_sizes_of_its_inputs(spark, tmp_path, caplog):
@@ -114,11 +119,8 @@ def test_the_insights_job_logs_the_sizes_of_its_inputs(spark, tmp_path, caplog):
 
 
 def test_the_documents_text_holds_every_entry(spark, awkward_dir):
-    found = Counter()
-    for row in jobs.report_documents(spark, awkward_dir).collect():
-        document = json.loads(row.text)
-        assert (document.pop("id"), document.pop("name")) == (row.id, row.name)
-        found.update((row.id, name, e["place"]) for name in document for e in document[name])
+    entries = jobs.report_documents(spark, awkward_dir).collect()
+    found = Counter((row.id, row.section, json.loads(row.text)["place"]) for row in entries)
     expected = stated("insights_job", awkward_dir).select(["report_id", "section", "place"])
     assert found == Counter(rows_of(expected))
 
@@ -126,14 +128,15 @@ def test_the_documents_text_holds_every_entry(spark, awkward_dir):
 def test_publishing_replaces_whole_documents_by_id(spark, report_folder, tmp_path, interruptions):
     store = ReportStore(spark, str(tmp_path / "store"))
     interruptions.retry(lambda: store.publish(str(report_folder), "first"))
-    assert_same_rows(store.entries().drop("entry"), written_entries(spark, str(report_folder)))
+    summary = store.entries().drop("entry", "text")
+    assert_same_rows(summary, written_entries(spark, str(report_folder)))
 
     newer = {"id": "top3Channels", "total_views": [{"place": 1, "channel_title": "New"}]}
     put_report(tmp_path / "second", "channels", json.dumps(newer, indent=2))
     put_report(tmp_path / "second", "nameless", '{"name": "No id", "views": []}')
     put_report(tmp_path / "second", "broken", '{"id": "top3Videos", "name": "Cut')
     for _ in range(2):
-        interruptions.retry(lambda: store.publish(str(tmp_path / "second"), "second", True))
+        interruptions.retry(lambda: store.publish(str(tmp_path / "second"), "second"))
 
     channels = "SELECT section, entity FROM report_entries WHERE report_id = 'top3Channels'"
     assert store.sql(channels).collect() == [("total_views", "New")]
@@ -141,6 +144,25 @@ def test_publishing_replaces_whole_documents_by_id(spark, report_folder, tmp_pat
     assert store.rejected.read().count() == 2
 
 
+def test_the_store_keeps_one_whole_document_per_id(spark, report_folder, tmp_path):
+    entry = {"place": 1, "channel_title": "Last", "mood": {"unknown": [1]}}
+    last = {"id": "top3Channels", "note": "[draft]", "total_views": [entry], "likes_ratio": []}
+    (written,) = (report_folder / catalog.TOP_CHANNELS.folder).glob("*.json")
+    put_report(tmp_path / "in", "a", written.read_text())
+    put_report(tmp_path / "in", "b", json.dumps(last))
+    # These two files are damaged on purpose.
+    put_report(tmp_path / "in", "c", written.read_text().replace('"place":', '"place"', 1))
+    put_report(tmp_path / "in", "d", '{"id": "one"}\n{"id": "two"}')
+    store = ReportStore(spark, str(tmp_path / "store"))
+    store.publish(str(tmp_path / "in"), "first")
+
+    sections = ["total_views", "likes_ratio"]
+    assert store.headers().collect() == [("top3Channels", None, sections, {"note": "[draft]"})]
+    assert [json.loads(row.text) for row in store.entries().collect()] == [entry]
+    problems = {Path(row.file).parent.name: row.problem for row in store.rejected.read().collect()}
+    assert problems == {"a": "repeated id", "c": "not a JSON object", "d": "not a JSON object"}
+
+
 def test_editions_are_compared_section_by_section(spark, tmp_path):
     feed = made_up.awkward_readings(300, seed=6)
     dates = stated("type_feed", made_up.write_data_folder(tmp_path / "all", trending_feed=feed))

@@ -11,10 +11,10 @@ from trendmill.operators.lookup import with_category
 from trendmill.operators.snapshots import latest_readings
 from trendmill.plans.inputs import load_lookup, load_readings
 from trendmill.reports import catalog, per_period
-from trendmill.reports.documents import read_documents
+from trendmill.reports.documents import DocumentFiles
 from trendmill.reports.job import run_insights, write_reports, written_entries
 from trendmill.reports.lists import section_metric
-from trendmill.reports.store import APPEARANCES_SQL, ReportStore, compare_editions
+from trendmill.reports.store import APPEARANCES_SQL, ReportStore
 from trendmill.sources.scratch import materialize, scratch_path
 from trendmill.sources.tables import read_table, table_path
 
@@ -97,17 +97,17 @@ def insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight reports as their readers get them: one row per JSON document, with its text."""
+    """The eight reports as their readers get them: the JSON text of every section's entries."""
     folder = scratch_path(spark, "reports")
     write_reports(load_readings(spark, data_dir), load_lookup(spark, data_dir), folder)
-    return read_documents(spark, folder).select("id", "name", "page", "text")
+    return DocumentFiles(spark, folder).entries().drop("position")
 
 
 def insights_on_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight reports from distinct, validated readings only, so that damage takes no places."""
     raw, lookup = read_table(spark, data_dir, "trending_feed"), load_lookup(spark, data_dir)
     folder = scratch_path(spark, "valid-insights")
-    accepted, _ = split_feed(raw, lookup, folder)
+    accepted, _ = split_feed(raw, lookup, f"{folder}/checked")
     write_reports(accepted.drop("category"), lookup, f"{folder}/reports", distinct=True)
     return written_entries(spark, f"{folder}/reports")
 
@@ -128,7 +128,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ReportStore(spark, f"{folder}/store")
     for edition in editions:
         store.publish(f"{folder}/{edition}", edition)
-    return compare_editions(store.documents.read(before="all-months"), store.documents.read())
+    return store.changes_since("all-months")
 
 
 def query_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,34 @@
 """Reports as JSON documents: ``{"id": ..., "name": ..., "<section>": [<entry>, ...], ...}``.
 
-Documents are assembled, written and parsed on the executors. A parsed document is a row with
-``id``, ``name``, ``page`` and ``sections``, a map from section name to entries.
-
 Ties make a list arbitrarily long: a million copies of the leading reading all hold first place. So
-a report with more than ``PAGE_ENTRIES`` entries is written as several documents that share its id
-and carry a ``page`` number. No entry is lost, and no task has to hold more than a page.
+no row ever holds a list. A document is one file of ordinary JSON with a line for each entry::
+
+    {"id": "top3Videos", "name": "..."
+    ,"avg_daily_views":[
+    <tab> {"place":1,...}
+    <tab>,{"place":2,...}
+    ]
+    }
+
+Tasks write the lines in sorted pieces, which are then joined as a stream. Reading splits the file
+again: the entry lines are parsed in parallel, and the few others form the document's *outline*.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendmill.functions.dates import month_label
+from trendmill.operators.joins import pick
 from trendmill.operators.rollups import TOTALS
 from trendmill.reports.catalog import REPORTS, Report
 from trendmill.reports.lists import section_metric
 from trendmill.schemas import TITLED_READING
 from trendmill.sources.files import Location, escape_glob
-
-PAGE_ENTRIES = 20_000
+from trendmill.sources.scratch import materialize
 
 _RATIOS = ("like_dislike_ratio", "avg_daily_views", "comment_view_ratio", "like_view_ratio")
 _ENTRY_FIELDS = [
@@ -32,15 +39,9 @@ _ENTRY_FIELDS = [
 ]
 # Every field that an entry of any report can have, in the alphabetical order of the documents.
 ENTRY = T.StructType(sorted(_ENTRY_FIELDS, key=lambda field: field.name))
-DOCUMENT = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("sections", T.MapType(T.StringType(), T.ArrayType(ENTRY))),
-    ]
-)
-_HEADER = ("id", "name", "page")
+# Where a line stands in its file: the byte at which its split begins, and a number that rises.
+POSITION = "struct<split: bigint, line: bigint>"
+_SECTION_OPENING = r'^,"(\w+)":\[$'
 
 
 def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None]) -> Column:
@@ -49,57 +50,6 @@ def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None])
     return F.expr(f"CASE report_id {cases} END")
 
 
-def _with_page(entries: DataFrame, page_entries: int) -> DataFrame:
-    """Deal the entries of oversized reports out to pages. Other reports get a null page."""
-    pages = F.ceil(F.count("place") / page_entries).alias("pages")
-    one_row_per_report = entries.groupBy("report_id").agg(pages)
-    page = F.pmod(F.monotonically_increasing_id(), "pages").cast("int") + 1
-    return entries.join(F.broadcast(one_row_per_report), "report_id").withColumn(
-        "page", F.when(F.col("pages") > 1, page)
-    )
-
-
-def _json_object(fields: Iterable[str]) -> Column:
-    options = {"timeZone": "UTC", "ignoreNullFields": "true"}
-    return F.to_json(F.expr(f"struct({', '.join(fields)})"), options)
-
-
-def _section_member(name: Column) -> Column:
-    """On a document's ``listed`` entries: one section as JSON, in order of group and place."""
-    own = F.sort_array(F.filter("listed", lambda entry: entry.section == name))
-    return F.format_string('"%s":[%s]', name, F.array_join(own.text, ","))
-
-
-def assemble_documents(
-    entries: DataFrame, reports: Sequence[Report], page_entries: int = PAGE_ENTRIES
-) -> DataFrame:
-    """The ``id`` and JSON ``text`` of the documents of stored ``ranked_entries``.
-
-    A section without entries is an empty array, and null fields are omitted.
-    """
-    blank_row_per_report = entries.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit([report.id for report in reports])).alias("report_id"),
-        F.lit(None).cast("int").alias("page"),
-    )
-    rows = entries.unionByName(blank_row_per_report, allowMissingColumns=True)
-    if any(report.within for report in reports) and (count := entries.count()) > page_entries:
-        # Copies compress so well that Spark would give all pages to one task unless told otherwise.
-        tasks = count // page_entries + len(reports)
-        rows = _with_page(rows, page_entries).repartition(tasks, "report_id", "page")
-
-    entry = _json_object(name for name in ENTRY.names if name in entries.columns)
-    listed = F.struct("section", "group_key", "place", entry.alias("text"))
-    pages = rows.groupBy("report_id", "page").agg(
-        F.col("report_id").alias("id"),
-        _per_report(reports, lambda report: repr(report.name)).alias("name"),
-        F.collect_list(listed).alias("listed"),
-    )
-    names = _per_report(reports, lambda r: f"array({', '.join(repr(s.name) for s in r.sections)})")
-    opening = F.regexp_replace(_json_object(_HEADER), r"\}\z", ",")
-    text = F.concat(opening, F.array_join(F.transform(names, _section_member), ","), F.lit("}"))
-    return pages.select("id", text.alias("text"))
-
-
 def unwritten(spark: SparkSession, folder: str, reports: Sequence[Report]) -> list[Report]:
     """The reports that ``folder`` does not hold yet."""
     present = Location(spark, folder).names()
@@ -113,55 +63,123 @@ def refuse_existing(spark: SparkSession, folder: str, reports: Sequence[Report])
         raise FileExistsError(f"{folder} already holds {', '.join(taken)}")
 
 
-def write_documents(documents: DataFrame, reports: Sequence[Report], folder: str) -> None:
-    """Write each report's document into its own subfolder. An existing report is never replaced.
+def write_documents(entries: DataFrame, reports: Sequence[Report], folder: str) -> None:
+    """Write the stored ``ranked_entries`` as one document per report, each in its own subfolder.
 
-    One Spark job writes all documents to a hidden folder, from where each is moved into place. So
-    a report's folder either is complete or does not exist.
+    A section without entries is an empty array, and null fields are omitted. Documents are made in
+    a hidden folder and moved into place, so a report's folder either is complete or does not exist.
+    An existing report is never replaced.
     """
-    spark = documents.sparkSession
-    refuse_existing(spark, folder, reports)
-    root = Location(spark, folder)
+    refuse_existing(entries.sparkSession, folder, reports)
+    fields = F.struct(*(name for name in ENTRY.names if name in entries.columns))
+    text = F.to_json(fields, {"timeZone": "UTC", "ignoreNullFields": "true"})
+    # The last key lets a tie of any length be cut into several ranges.
+    order = ["report_id", "section", "group_key", "place", "line", "copy"]
+    lines = entries.withColumns(
+        {"line": F.concat(F.lit("\t,"), text), "copy": F.monotonically_increasing_id()}
+    )
+    root = Location(entries.sparkSession, folder)
     with root.staging_folder() as staging:
-        documents.write.partitionBy("id").mode("append").text(staging.uri)
+        writer = lines.orderBy(*order).select("report_id", "section", "line").write
+        writer.partitionBy("report_id", "section").text(f"{staging.uri}/lines", compression="none")
         for report in reports:
-            written = staging / f"id={report.id}"
-            for name in written.names():
-                (written / name).move_to(written / f"{name.removesuffix('.txt')}.json")
-            written.move_to(root / report.folder)
+            pieces = _pieces(report, staging / f"lines/report_id={report.id}")
+            (staging / f"{report.folder}/{report.id}.json").concatenate(pieces)
+            (staging / report.folder).move_to(root / report.folder)
+
 
+def _pieces(report: Report, lines: Location) -> Iterator[str | tuple[Location, int]]:
+    yield json.dumps({"id": report.id, "name": report.name}).removesuffix("}") + "\n"
+    for section in report.sections:
+        yield f',"{section.name}":[\n'
+        folder = lines / f"section={section.name}"
+        if names := sorted(folder.names(), key=len):
+            # A section's first entry has a space in the place of its comma.
+            yield from ("\t ", (folder / names[0], len("\t,")))
+            yield from ((folder / name, 0) for name in names[1:])
+        yield "]\n"
+    yield "}\n"
 
-def read_documents(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """The documents in the subfolders of ``folder``, each with its ``text``.
 
-    Text that is not a JSON object gives a row with a null id. Set ``multi_line`` for files that
-    hold one pretty-printed document.
+class DocumentFiles:
+    """The JSON files in the subfolders of ``folder``, each of which holds one document.
+
+    A file in any other layout, such as one line or pretty-printed, is all outline and read whole.
     """
-    lines = spark.read.text(f"{escape_glob(folder)}/[^_]*/*.json", wholetext=multi_line)
-    members = F.col("members")
-    arrays = F.map_filter(members, lambda key, _: ~key.isin(*_HEADER))
-    sections = F.transform_values(arrays, lambda _, text: F.from_json(text, T.ArrayType(ENTRY)))
-    return lines.withColumn("members", F.from_json("value", "map<string, string>")).select(
-        *(members[name].try_cast(DOCUMENT[name].dataType).alias(name) for name in _HEADER),
-        sections.alias("sections"),
-        F.col("value").alias("text"),
-    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        line = F.col("value")
+        entry = F.when(line.rlike(r"^\t[ ,]\{") & line.endswith("}"), F.substr(line, F.lit(3)))
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        self._lines = spark.read.text(f"{escape_glob(folder)}/[^_]*/*.json").select(
+            F.col("_metadata.file_path").alias("file"),
+            position.cast(POSITION).alias("position"),
+            line,
+            F.when(F.json_object_keys(entry).isNotNull(), entry).alias("text"),
+        )
+
+    def outlines(self) -> DataFrame:
+        """One row per ``file`` with its ``id``, ``name``, ``sections`` and other ``members``.
+
+        ``sections`` maps the name of every array to the texts of those entries that are not on
+        lines of their own. A file that is not exactly one JSON object has a null id.
+        """
+        lines = F.sort_array(F.collect_list(F.struct("position", "value"))).alias("lines")
+        listed = F.format_string("[%s]", F.array_join("lines.value", "\n"))
+        objects = F.from_json(listed, "array<map<string, string>>")
+        members = F.col("members")
+        arrays = F.transform_values(members, lambda _, text: F.from_json(text, "array<string>"))
+        sections = F.map_filter(arrays, lambda key, _: members[key].startswith("["))
+        named = F.concat(F.map_keys("sections"), F.lit(["id", "name"]))
+        others = F.map_filter(members, lambda key, _: ~F.array_contains(named, key))
+        openings = F.filter("lines", lambda line: line.value.rlike(_SECTION_OPENING))
+        return (
+            self._lines.where(F.col("text").isNull())
+            .groupBy("file")
+            .agg(lines)
+            .withColumn("members", F.when(F.size(objects) == 1, objects[0]))
+            .withColumn("sections", F.map_filter(sections, lambda _, texts: texts.isNotNull()))
+            .select(
+                "file",
+                members["id"].alias("id"),
+                members["name"].alias("name"),
+                "sections",
+                others.alias("members"),
+                openings.alias("openings"),
+            )
+        )
+
+    def entries(self, outlines: DataFrame | None = None) -> DataFrame:
+        """Per entry of some or all files: ``id``, ``section``, ``position`` and JSON ``text``."""
+        if outlines is None:
+            outlines = materialize(self.outlines(), "outlines")
+        opened = F.filter("openings", lambda line: line.position < F.col("position"))
+        section = F.regexp_extract(F.try_element_at(opened, F.lit(-1)).value, _SECTION_OPENING, 1)
+        on_own_lines = pick(
+            self._lines.where(F.col("text").isNotNull()),
+            outlines.select("file", "id", "openings"),
+            ["file"],
+        ).select("id", section.alias("section"), "position", "text")
+        in_outline = (
+            outlines.select("id", F.explode("sections").alias("section", "texts"))
+            .select("id", "section", F.posexplode("texts").alias("line", "text"))
+            .select("id", "section", F.struct(F.lit(0), "line").cast(POSITION), "text")
+        )
+        return on_own_lines.union(in_outline)
 
 
 ENTRY_SUMMARY = ("report_id", "section", "group_key", "place", "entity", "category", "metric")
 
 
-def document_entries(documents: DataFrame) -> DataFrame:
-    """One row per entry: the columns of ``ENTRY_SUMMARY`` and the whole ``entry`` as a struct.
+def parse_entries(entries: DataFrame) -> DataFrame:
+    """The columns of ``ENTRY_SUMMARY``, the known fields as the struct ``entry``, and its ``text``.
 
     ``group_key`` is the category id or month within which the list is ranked, ``entity`` the
     ranked video, channel or category, and ``metric`` the value that earned the place. ``category``
     is the title where one of the two is a category id.
     """
-    # With a plain explode Spark would parse the documents again to filter out empty ones.
-    rows = documents.select(
-        F.col("id").alias("report_id"), F.explode_outer("sections").alias("section", "entries")
-    ).select("report_id", "section", F.inline("entries"))
+    fields = F.inline(F.array(F.from_json("text", ENTRY)))
+    rows = entries.select(F.col("id").alias("report_id"), "section", "text", fields)
     about_categories = [r for r in REPORTS if "category_id" in (r.within, r.entity)]
     sections = [section for report in REPORTS for section in report.sections]
     return rows.withColumn("trending_month", month_label()).select(
@@ -173,4 +191,5 @@ def document_entries(documents: DataFrame) -> DataFrame:
         _per_report(about_categories, lambda _: "category").alias("category"),
         section_metric(sections).alias("metric"),
         F.expr(f"struct({', '.join(ENTRY.names)}) AS entry"),
+        "text",
     )

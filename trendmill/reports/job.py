@@ -11,9 +11,8 @@ from trendmill.operators.readings import type_readings
 from trendmill.reports.catalog import REPORTS, Report
 from trendmill.reports.documents import (
     ENTRY_SUMMARY,
-    assemble_documents,
-    document_entries,
-    read_documents,
+    DocumentFiles,
+    parse_entries,
     refuse_existing,
     write_documents,
 )
@@ -36,14 +35,14 @@ def write_reports(
     """
     refuse_existing(readings.sparkSession, folder, reports)
     entries = ranked_entries(readings, lookup, reports, distinct)
-    write_documents(assemble_documents(entries, reports), reports, folder)
+    write_documents(entries, reports, folder)
     log.info("wrote %d reports to %s", len(reports), folder)
     return entries
 
 
 def written_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Read the documents in ``folder`` back: one summary row per entry."""
-    return document_entries(read_documents(spark, folder)).select(*ENTRY_SUMMARY)
+    return parse_entries(DocumentFiles(spark, folder).entries()).select(*ENTRY_SUMMARY)
 
 
 def run_insights(

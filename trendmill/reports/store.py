@@ -1,13 +1,16 @@
 """The store to which reports are published and in which SQL finds them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmill.concurrency import concurrently
-from trendmill.operators.joins import join_on
 from trendmill.reports.catalog import TOP_CATEGORIES, TOP_CHANNELS
-from trendmill.reports.documents import DOCUMENT, document_entries, read_documents
+from trendmill.reports.documents import POSITION, DocumentFiles, parse_entries
 from trendmill.sinks.tables import AppendTable, KeyedTable
+from trendmill.sources.scratch import materialize
+
+_HEADER = "id string, name string, sections array<string>, members map<string, string>"
+_ENTRY = f"section string, position {POSITION}, text string"
 
 APPEARANCES_SQL = f"""
     SELECT CASE report_id
@@ -26,65 +29,78 @@ APPEARANCES_SQL = f"""
 
 
 class ReportStore:
-    """Holds the current edition of every document, by id."""
+    """Holds the current edition of every document: one header row per id, and a row per entry.
+
+    Both kinds of row are in one table, so that a single commit replaces a document whole.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.documents = KeyedTable(spark, f"{path}/documents", DOCUMENT, keys=["id"])
-        self.rejected = AppendTable(spark, f"{path}/rejected", "edition string, text string")
+        self.documents = KeyedTable(spark, f"{path}/documents", f"{_HEADER}, {_ENTRY}", keys=["id"])
+        self.rejected = AppendTable(
+            spark, f"{path}/rejected", "edition string, file string, problem string"
+        )
 
-    def publish(self, folder: str, edition: str, multi_line: bool = False) -> None:
-        """Copy the JSON reports in ``folder`` into the store.
+    def publish(self, folder: str, edition: str) -> None:
+        """Copy the JSON reports in ``folder`` into the store, with all their members and fields.
 
-        Each document replaces the stored one with its id, whole. All of them become visible in one
-        commit, and an edition that was published before is skipped. Documents without an id, and
-        text that is no JSON object, go to the table ``rejected`` instead.
+        Each document replaces the stored one with its id. All of them become visible in one commit,
+        and an edition that was published before is skipped. Of several files with one id, the last
+        by path counts. The others, and files without an id, are listed in the table ``rejected``.
         """
-        documents = read_documents(self.spark, folder, multi_line)
-        has_id = (F.col("id") != "").eqNullSafe(True)
-        refused = documents.where(~has_id).withColumn("edition", F.lit(edition))
+        if self.documents.has(edition) and self.rejected.has(edition):
+            return
+        files = DocumentFiles(self.spark, folder)
+        problem = (
+            F.when(F.col("sections").isNull(), "not a JSON object")
+            .when(F.coalesce("id", F.lit("")) == "", "no id")
+            .when(F.col("file") < F.max("file").over(Window.partitionBy("id")), "repeated id")
+        )
+        outlines = materialize(files.outlines().withColumn("problem", problem), "outlines")
+        accepted = outlines.where(F.col("problem").isNull())
+        refused = outlines.where(F.col("problem").isNotNull()).withColumn("edition", F.lit(edition))
+        headers = accepted.select("id", "name", F.map_keys("sections").alias("sections"), "members")
+        rows = headers.unionByName(files.entries(accepted), allowMissingColumns=True)
         concurrently(
             self.spark,
-            lambda: self.documents.upsert(documents.where(has_id), edition),
+            lambda: self.documents.upsert(rows, edition),
             lambda: self.rejected.append(refused, edition),
         )
 
-    def entries(self) -> DataFrame:
-        """All published entries as one long table; see ``document_entries``."""
-        return document_entries(self.documents.read())
+    def headers(self, before: str | None = None) -> DataFrame:
+        """One row per document, now or ``before`` an edition, with the names of its sections."""
+        rows = self.documents.read(before).where(F.col("section").isNull())
+        return rows.select("id", "name", "sections", "members")
+
+    def entries(self, before: str | None = None) -> DataFrame:
+        """All entries, now or ``before`` an edition, as one long table; see ``parse_entries``."""
+        return parse_entries(self.documents.read(before).where(F.col("section").isNotNull()))
 
     def sql(self, statement: str) -> DataFrame:
-        """Run SQL over the views ``report_documents`` (nested) and ``report_entries`` (long)."""
-        documents = self.documents.read()
-        documents.createOrReplaceTempView("report_documents")
-        document_entries(documents).createOrReplaceTempView("report_entries")
+        """Run SQL over the views ``report_documents`` (the headers) and ``report_entries``."""
+        self.headers().createOrReplaceTempView("report_documents")
+        self.entries().createOrReplaceTempView("report_entries")
         return self.spark.sql(statement)
 
+    def changes_since(self, edition: str) -> DataFrame:
+        """Per current section: its length now and before ``edition``, and its newcomers.
 
-def compare_editions(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Per section of the ``current`` documents: its length now and before, and its newcomers.
-
-    An entry is new if its entity was not listed for the same group in the previous edition.
-    """
-    section = ["report_id", "section"]
-    listing = [*section, "group_key", "entity"]
-
-    def lengths(documents: DataFrame, name: str) -> DataFrame:
-        arrays = documents.select(
-            F.col("id").alias("report_id"), "name", F.explode("sections").alias("section", "array")
+        An entry is new if its entity was not listed for the same group before.
+        """
+        section = ["report_id", "section"]
+        now, earlier = F.col("now"), F.col("earlier")
+        counts = (
+            self.entries()
+            .withColumn("now", F.lit(True))
+            .union(self.entries(before=edition).withColumn("now", F.lit(False)))
+            .groupBy(*section, "group_key", "entity")
+            .agg(F.count_if(now).alias("now"), F.count_if(~now).alias("earlier"))
+            .groupBy(*section)
+            .agg(
+                F.sum(now).alias("entries"),
+                F.sum(earlier).alias("previous_entries"),
+                F.sum(F.when(earlier == 0, now)).alias("new_entries"),
+            )
         )
-        return arrays.groupBy(*section, "name").agg(F.sum(F.array_size("array")).alias(name))
-
-    listed_before = document_entries(previous).select(*listing).distinct()
-    listed_now = document_entries(current).groupBy(*listing).count()
-    newcomers = (
-        join_on(listed_now, listed_before, listing, "left_anti")
-        .groupBy(*section)
-        .agg(F.sum("count").alias("new_entries"))
-    )
-    return (
-        lengths(current, "entries")
-        .join(lengths(previous, "previous_entries").drop("name"), section, "left")
-        .join(newcomers, section, "left")
-        .fillna(0, ["previous_entries", "new_entries"])
-    )
+        sections = self.headers().select("id", F.explode("sections"), "name").toDF(*section, "name")
+        return sections.join(counts, section, "left").fillna(0)

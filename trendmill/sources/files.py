@@ -2,11 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
@@ -19,7 +21,7 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self._spark = spark
         self.uri = uri.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -41,22 +43,39 @@ class Location:
 
     def matches(self) -> list[str]:
         """The sorted paths that this location, read as a glob pattern, matches."""
-        return sorted(found.getPath().toString() for found in self._fs.globStatus(self._path) or [])
+        return self._paths(self._fs.globStatus(self._path))
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        listed = self._paths(self._fs.listStatus(self._path)) if self.exists() else []
+        return [path.rpartition("/")[2] for path in listed]
 
     def create_marker(self) -> None:
         """Create an empty file, which is atomic on every file system. Fails if it exists."""
         self._fs.create(self._path, False).close()
 
+    def concatenate(self, pieces: Iterable["str | tuple[Location, int]"]) -> None:
+        """Create a file out of texts, and of files from some byte on, which pass as a stream."""
+        copy = self._java("org.apache.hadoop.io.IOUtils").copyBytes
+        with closing(self._fs.create(self._path, False)) as target:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    target.write(piece.encode())
+                    continue
+                file, first_byte = piece
+                with closing(self._fs.open(file._path)) as source:
+                    source.seek(first_byte)
+                    copy(source, target, _COPY_BUFFER_BYTES)
+
+    def set_time(self, seconds: int) -> None:
+        """Set the time of the last modification, in seconds since 1970."""
+        self._fs.setTimes(self._path, 1000 * seconds, -1)
+
     def move_to(self, target: "Location") -> None:
-        """Rename to a name that is still free."""
+        """Rename to a name that is still free, in a folder that need not exist yet."""
         if target.exists():
             raise FileExistsError(target.uri)
+        self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
@@ -79,3 +98,14 @@ class Location:
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(folder._path)
         return folder
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)
+
+    def _paths(self, statuses) -> list[str]:
+        """The sorted paths of a listing, fetched from the JVM in one call however many they are."""
+        if not statuses:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0"))
