@@ -56,6 +56,8 @@ def settings(spark):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample data", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -67,6 +67,11 @@ def test_strays_show_in_the_ledger(spark, run, drop, tmp_path):
     assert_same_rows(statuses, [("finished",), ("finished",), ("ignored",)])
 
 
+def test_a_drained_folder_is_left_empty(run, drop, tmp_path):
+    run("drain", "--drop-folder", drop, "--out", tmp_path / "out")
+    assert not list(drop.iterdir()) and len(list(tmp_path.glob("out/finished/*/*.csv"))) == 2
+
+
 def test_a_live_table_follows_the_drop_folder(run, drop, tmp_path):
     assert "early" in run("live", "snapshot", "--drop-folder", drop, "--out", tmp_path / "job")
     with pytest.raises(SystemExit, match="--lookup"):
@@ -75,6 +80,7 @@ def test_a_live_table_follows_the_drop_folder(run, drop, tmp_path):
 
 def test_topics_are_landed_in_the_chosen_format(spark, run, awkward_dir, tmp_path):
     run("land", "--data-dir", awkward_dir, "--out", tmp_path, "--format", "orc")
+    assert "first_offset" in run("compact", "--lake", tmp_path, "--format", "orc")
     lake = TopicLanding(spark, str(tmp_path), "orc")
     assert_same_rows(lake.read(), stated("land_topic_records", awkward_dir))
 

@@ -12,7 +12,8 @@ from trendmill.concurrency import concurrently
 from trendmill.session import with_defaults
 from trendmill.sinks.tables import AppendTable, KeyedTable, PartitionTable
 from trendmill.sources import scratch
-from trendmill.sources.tables import ALL_FILES, FORMATS, read_feed, stream_table
+from trendmill.sources.files import Location
+from trendmill.sources.tables import FORMATS, read_feed, stream_table
 
 SCHEMA = "key string, amount long"
 
@@ -33,6 +34,20 @@ def test_a_label_is_written_once(spark, tmp_path, rows):
     assert table.written_by("empty").collect() == []
 
 
+def test_only_new_commits_are_looked_up(spark, tmp_path, rows, monkeypatch):
+    for version in range(500):
+        (tmp_path / f"_commits/{version:08d}").mkdir(parents=True)
+        (tmp_path / f"_commits/{version:08d}/{version:08d}-0,delta,label{version}").touch()
+    reader = AppendTable(spark, str(tmp_path), SCHEMA)
+    assert reader.version() == 500
+    AppendTable(spark, str(tmp_path), SCHEMA).append(rows(("a", 1)), "by another")
+
+    listed, matches = [], Location.matches
+    monkeypatch.setattr(Location, "matches", lambda at: listed.extend(matches(at)) or matches(at))
+    assert reader.has("by another") and reader.has("label7") and not reader.has("label500")
+    assert len(listed) == 1
+
+
 def test_a_stopped_write_is_invisible(spark, tmp_path, rows, interruptions):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     interruptions.retry(lambda: table.upsert(rows(("a", 1)), "first"))
@@ -116,7 +131,7 @@ def test_a_table_that_is_one_file_can_be_streamed(spark, sample_data, tmp_path):
     assert batch_sizes(stream, tmp_path) == [32]
 
 
-@pytest.mark.parametrize("files, sizes", [(None, [1, 1, 1]), (2, [2, 1]), (ALL_FILES, [3])])
+@pytest.mark.parametrize("files, sizes", [(None, [1, 1, 1]), (2, [2, 1]), (9, [3])])
 def test_a_backlog_is_taken_whole_in_bounded_batches(spark, tmp_path, monkeypatch, files, sizes):
     monkeypatch.setattr("trendmill.sources.tables.BATCH_BYTES_PER_CORE", 1)
     for _ in range(3):

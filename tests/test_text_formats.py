@@ -66,11 +66,13 @@ def test_a_payload_is_readable_only_as_exactly_one_object(spark):
         "{ }": None,
         '{"views": 12}': "12",
         '{"views": true}': "true",
+        '{"x": -1, "views": 12345678901234567890.120 }': "12345678901234567890.120",
+        '{"views": [1e999, -0, {"7\\"": 0.50}, "3"]}': '[1e999,-0,{"7\\"":0.50},"3"]',
         '{"views": [1, {"a": "}"} ]}': '[1,{"a":"}"}]',
     }
     unreadable = [
         *[None, "", " ", "null", "7", '"text"', '[{"views": "1"}]'],
-        *['{"views": "1"', '{"views": "}'],
+        *['{"views": "1"', '{"views": "}', '{"views": 01}', '{"views": 1.}', "{1: 2}"],
         *['{"views": "1"} x', '{"views": "1"}{"views": "2"}', '{"views": "1"}}', '{"a": {"b": 1}'],
         *["{'views': '1'}", '{views: "1"}', '{"views": "1",}', '{"views": NaN}', "{}{}", "{,}"],
     ]

@@ -1,3 +1,10 @@
 """Ingestion, ranking and trend analytics for a daily feed of trending videos, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the code that they run with them, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

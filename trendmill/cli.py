@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trendmill.maintenance.monthly_feed import MonthlyFeed
 from trendmill.maintenance.monthly_rankings import MonthlyRankings
@@ -18,10 +19,11 @@ from trendmill.reports.job import run_insights
 from trendmill.reports.store import ReportStore
 from trendmill.schemas import FEED_TOPIC, FEED_UPDATE, LOOKUP_TOPIC
 from trendmill.session import get_session, tuned_settings, with_defaults
-from trendmill.sources.drop_folder import FILE_PATTERNS, stream_drop_folder
+from trendmill.sources.drop_folder import FILE_PATTERNS, DropFolder
 from trendmill.sources.kafka import stream_topics
 from trendmill.sources.tables import FORMATS, read_feed, read_lookup, stream_table
 from trendmill.streaming import ingest, live
+from trendmill.streaming.drain import DrainedFolder
 from trendmill.streaming.flow import run_flow, run_topic_flow
 from trendmill.streaming.job import StreamJob
 from trendmill.streaming.topics import IngestMonitor, TopicLanding
@@ -63,8 +65,13 @@ def _topic_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream_table(spark, args.data_dir, "topic_records", args.files_per_batch)
 
 
-def _file_stream(spark: SparkSession, args: argparse.Namespace, pattern: str) -> DataFrame:
-    return stream_drop_folder(spark, args.drop_folder, pattern, args.files_per_batch)
+def _drop_folder(spark: SparkSession, args: argparse.Namespace, pattern: str) -> DropFolder:
+    return DropFolder(spark, args.drop_folder, f"{args.out}/_drops", pattern, args.files_per_batch)
+
+
+def _follow_folder(query: StreamingQuery, folder: DropFolder, args: argparse.Namespace) -> None:
+    while query.awaitTermination(args.every) is False:
+        folder.poll()
 
 
 def _insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,7 +81,7 @@ def _insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the new files of a drop folder all the way to the store <out>/store."""
-    run_flow(_file_stream(spark, args, "*.csv"), args.out)
+    run_flow(_drop_folder(spark, args, "*.csv").stream(), args.out)
 
 
 def _topic_flow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +92,13 @@ def _topic_flow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a drop folder into the landed feed, the lookup, the topic log or the file ledger."""
     job, pattern = _FILE_JOBS[args.table]
-    _follow(job(spark, args.out), _file_stream(spark, args, pattern), args)
+    folder = _drop_folder(spark, args, pattern)
+    _follow_folder(job(spark, args.out).start(folder.stream(), args.every), folder, args)
+
+
+def _drain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the files of a drop folder and move them to <out>/finished or <out>/error."""
+    DrainedFolder(spark, args.drop_folder, args.out, args.files_per_batch).run()
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,6 +106,13 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(TopicLanding(spark, args.out, args.format), _topic_stream(spark, args), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a lake's small files into full ones. Nothing may land meanwhile."""
+    lake = TopicLanding(spark, args.lake, args.format)
+    lake.compact()
+    return lake.files()
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the topics' deliveries, unreadable payloads and late readings per day."""
     job = IngestMonitor(spark, args.out)
@@ -109,7 +129,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = _LIVE_JOBS_WITH_LOOKUP[args.table](spark, args.out, lookup)
     else:
         raise SystemExit(f"{args.table} needs --lookup")
-    _follow(job, ingest.feed_rows(_file_stream(spark, args, FILE_PATTERNS[FEED_TOPIC])), args)
+    folder = _drop_folder(spark, args, FILE_PATTERNS[FEED_TOPIC])
+    _follow_folder(job.start(ingest.feed_rows(folder.stream()), args.every), folder, args)
     return job.read()
 
 
@@ -126,7 +147,7 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a folder of JSON reports into the store, replacing documents by id."""
-    ReportStore(spark, args.store).publish(args.reports, args.edition, args.multi_line)
+    ReportStore(spark, args.store).publish(args.reports, args.edition)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -153,8 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data-dir", help="a data folder with topic_records.parquet")
     for stream in (files, topics):
         stream.add_argument("--out", required=True, help="the folder for tables and checkpoints")
-        stream.add_argument("--files-per-batch", type=int, help="default: all new files at once")
-    polling.add_argument("--every", help="keep running, e.g. '5 minutes'; default: catch up, stop")
+        stream.add_argument("--files-per-batch", type=int, help="default: 1 GB for each core")
+    polling.add_argument("--every", type=int, metavar="SECONDS", help="default: catch up and stop")
 
     def add(name: str, command: Command, *required: str, parents=()) -> argparse.ArgumentParser:
         summary = command.__doc__
@@ -170,12 +191,14 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, parents=[files, polling]).add_argument("table", choices=_FILE_JOBS)
     sub = add("land", _land, parents=[topics, polling])
     sub.add_argument("--format", choices=_LAKE_FORMATS, default="parquet")
+    sub = add("compact", _compact, "--lake")
+    sub.add_argument("--format", choices=_LAKE_FORMATS, default="parquet")
+    add("drain", _drain, parents=[files])
     add("monitor", _monitor, parents=[topics, polling])
 
     sub = add("insights", _insights, "--feed", "--lookup", "--out")
     sub.add_argument("--format", choices=FORMATS, default="parquet")
-    sub = add("publish", _publish, "--reports", "--store", "--edition")
-    sub.add_argument("--multi-line", action="store_true", help="the files are pretty-printed")
+    add("publish", _publish, "--reports", "--store", "--edition")
     add("sql", _sql, "--store").add_argument("statement")
 
     sub = add("live", _live, parents=[files, polling])

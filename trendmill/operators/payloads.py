@@ -1,8 +1,9 @@
 """Strict reading of the JSON payloads that travel on the topics."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +18,11 @@ _STRICT_JSON = {
 }
 _LAST_BRACE = r"\}[ \t\r\n]*\z"
 _NO_MEMBERS = r"^\s*\{\s*\}"
+# All up to the next number that is not inside a text, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def with_payload_members(records: DataFrame, members: Sequence[str]) -> DataFrame:
@@ -27,17 +33,25 @@ def with_payload_members(records: DataFrame, members: Sequence[str]) -> DataFram
 
     ``from_json`` stops at the end of the first object and ignores whatever follows. To notice
     that, a seal member is slipped in before the payload's last brace: the parser reaches it only
-    if that brace is the one that closes the first object.
+    if that brace is the one that closes the first object. It also rounds numbers, so these
+    pass through it as texts, between marks that are taken off again.
     """
+    mark = uuid.uuid4().hex
+
+    def unmarked(value: Column) -> Column:
+        restored = F.regexp_replace(value, f'"?<{mark}|{mark}>"?', "")
+        return F.when(value.contains(mark), restored).otherwise(value)
+
     seal = F.xxhash64("payload").cast("string")
     comma = F.when(F.col("payload").rlike(_NO_MEMBERS), "").otherwise(",")
     last_member = F.concat(comma, F.lit(f'"{_SEAL}":"'), seal, F.lit('"}'))
-    sealed = F.regexp_replace("payload", F.lit(_LAST_BRACE), last_member)
+    marked = F.regexp_replace("payload", _NEXT_NUMBER, f'$1"<{mark}$2\\{mark}>"')
+    sealed = F.regexp_replace(marked, F.lit(_LAST_BRACE), last_member)
     schema = T.StructType(text_fields([*members, _SEAL, _DAMAGE]))
     parsed = F.col("_parsed")
     return (
         records.withColumn("_parsed", F.from_json(sealed, schema, _STRICT_JSON))
-        .withColumns({name: parsed[name] for name in members})
+        .withColumns({name: unmarked(parsed[name]) for name in members})
         .withColumn("readable", parsed[_SEAL].eqNullSafe(seal) & parsed[_DAMAGE].isNull())
         .drop("_parsed")
     )

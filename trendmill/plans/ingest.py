@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmill.maintenance.deliveries import delivery_batches
 from trendmill.reports.documents import ENTRY_SUMMARY
 from trendmill.sources.scratch import scratch_path
-from trendmill.sources.tables import ALL_FILES, read_table, stream_table
+from trendmill.sources.tables import read_table, stream_table
 from trendmill.streaming.flow import run_flow, run_topic_flow
 from trendmill.streaming.ingest import FeedIngest, FileLedger, LookupIngest, TopicProducer
 from trendmill.streaming.topics import TopicLanding
@@ -34,8 +35,7 @@ def spool_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the dropped files' records into numbered JSON messages in a stored log per topic."""
     job = TopicProducer(spark, scratch_path(spark, "topic-log"))
-    # The table's parts need not be in the order of the drops, so they must form one batch.
-    job.run(stream_table(spark, data_dir, "spool_files", files_per_batch=ALL_FILES))
+    job.catch_up(read_table(spark, data_dir, "spool_files"))
     return job.log.read().drop("sent_at")
 
 
@@ -46,6 +46,16 @@ def land_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def compact_topic_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topics as Avro in two batches, merge the files into full ones, and list those."""
+    job = TopicLanding(spark, scratch_path(spark, "lake"), file_format="avro")
+    records = job.prepare(read_table(spark, data_dir, "topic_records"))
+    for batch, label in delivery_batches(records, count=2, time="sent_at"):
+        job.apply(batch, label)
+    job.compact()
+    return job.files()
+
+
 def load_landed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topics, then read the lake by path pattern as a typed feed with category titles."""
     job = TopicLanding(spark, scratch_path(spark, "lake"))

@@ -3,36 +3,26 @@
 A table is an ordinary partitioned folder whose last partition column names the write::
 
     <table>/trending_month=2023-01/batch=00000002-5f3a9c1e/part-....snappy.parquet
-    <table>/_commits/00000002-5f3a9c1e,delta,<label>
+    <table>/_commits/00000002/00000002-5f3a9c1e,delta,<label>
 
 A write counts once its empty marker file exists. Until then readers do not see it, so a job that
 stops half-way leaves the last complete state readable, and a label that is already committed is
 not written again. Nothing is ever overwritten or deleted. One writer at a time is assumed.
 """
 
-import uuid
-from collections.abc import Mapping, Sequence
-from itertools import takewhile
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendmill.operators.joins import join_on
+from trendmill.sinks.commits import DELTA, FULL, CommitLog
 from trendmill.sources.files import Location, escape_glob
-from trendmill.sources.tables import FORMATS, no_rows
+from trendmill.sources.tables import no_rows
 
 _BATCH = "batch"
 _DELETED = "deleted"
-_DELTA, _FULL = "delta", "full"
-
-
-class _Commit(NamedTuple):
-    batch: str
-    kind: str
-    label: str
 
 
 class StoredTable:
@@ -44,8 +34,6 @@ class StoredTable:
         path: str,
         schema: T.StructType | str,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        write_options: Mapping[str, object] | None = None,
         rebalance: bool = True,
     ):
         """``rebalance`` shuffles a partitioned write, to gather small partitions into few files and
@@ -57,48 +45,38 @@ class StoredTable:
         self._file_schema = self.schema
         self._partition_by = list(partition_by)
         self._rebalance = rebalance and bool(partition_by)
-        self._format = FORMATS[file_format]
-        self._write_options = dict(write_options or {})
-        self._markers = Location(spark, f"{path}/_commits")
+        self._log = CommitLog(spark, path)
 
     def version(self) -> int:
         """The number of committed writes; 0 for a table that was never written."""
-        return len(self._commits())
+        return self._log.version()
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label is committed."""
-        return bool(self._batches_of(label))
+        return bool(self._log.batches_of(label))
+
+    def last_label(self) -> str | None:
+        """The label of the latest batch, if there is one."""
+        return last.label if (last := self._log.last()) else None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was just before the batch labelled ``before``.
 
         The frame does not change when later batches are committed.
         """
-        return self._rows(self._live_batches(before)).select(*self.schema.names)
+        return self._rows(self._log.live_batches(before)).select(*self.schema.names)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the batch ``label`` wrote."""
-        return self._rows(self._batches_of(label)).select(*self.schema.names)
+        return self._rows(self._log.batches_of(label)).select(*self.schema.names)
 
     def compact(self) -> None:
         """Rewrite the current rows as one batch, so that readers can skip all earlier ones."""
-        self._write(self._rows(self._live_batches()), f"compaction-{self.version()}", _FULL)
+        self._write(self._rows(self._log.live_batches()), f"compaction-{self.version()}", FULL)
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
         return self._scan(batches)
 
-    def _commits(self) -> list[_Commit]:
-        markers = (name.split(",") for name in self._markers.names())
-        return [_Commit(batch, kind, unquote(label)) for batch, kind, label in markers]
-
-    def _batches_of(self, label: str) -> list[str]:
-        return [commit.batch for commit in self._commits() if commit.label == label]
-
-    def _live_batches(self, before: str | None = None) -> list[str]:
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        start = max((i for i, commit in enumerate(commits) if commit.kind == _FULL), default=0)
-        return [commit.batch for commit in commits[start:]]
-
     def _folders(self, pattern: Location) -> list[str]:
         """Glob patterns for the folders to read, out of the batch folders that match."""
         return [pattern.uri] if pattern.matches_anything() else []
@@ -111,25 +89,19 @@ class StoredTable:
         folders = self._folders(Location(self.spark, pattern)) if batches else []
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).schema(schema)
-        return reader.options(basePath=self.path, pathGlobFilter="part-*").load(folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders, pathGlobFilter="part-*")
 
     def _write(self, rows: DataFrame, label: str, kind: str) -> None:
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if self.has(label):
             return
-        batch = f"{len(commits):08d}-{uuid.uuid4().hex[:8]}"
+        batch = self._log.next_batch()
         rows = rows.select(*self._file_schema.names)
         if self._rebalance:
             rows = rows.hint("rebalance", *self._partition_by)
-        (
-            rows.withColumn(_BATCH, F.lit(batch))
-            .write.format(self._format)
-            .options(**self._write_options)
-            .partitionBy(*self._partition_by, _BATCH)
-            .save(self.path, mode="append")
-        )
-        (self._markers / f"{batch},{kind},{quote(label, safe='')}").create_marker()
+        writer = rows.withColumn(_BATCH, F.lit(batch)).write
+        writer.partitionBy(*self._partition_by, _BATCH).parquet(self.path, mode="append")
+        self._log.commit(batch, kind, label)
 
 
 class AppendTable(StoredTable):
@@ -137,11 +109,11 @@ class AppendTable(StoredTable):
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a batch with this label was committed before."""
-        self._write(rows, label, _DELTA)
+        self._write(rows, label, DELTA)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table, unless a batch with this label was committed before."""
-        self._write(rows, label, _FULL)
+        self._write(rows, label, FULL)
 
 
 class PartitionTable(StoredTable):
@@ -149,7 +121,7 @@ class PartitionTable(StoredTable):
 
     def replace_partitions(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content of the partitions that they fall in, once per label."""
-        self._write(rows, label, _DELTA)
+        self._write(rows, label, DELTA)
 
     def _folders(self, pattern: Location) -> list[str]:
         newest = {folder.rpartition("/")[0]: folder for folder in pattern.matches()}
@@ -191,27 +163,33 @@ class KeyedTable(StoredTable):
         Does nothing if a batch with this label was committed before.
         """
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._write(rows.withColumn(_DELETED, deleted), label, _DELTA)
-        if len(self._live_batches()) > self._max_batches:
+        self._write(rows.withColumn(_DELETED, deleted), label, DELTA)
+        if len(self._log.live_batches()) > self._max_batches:
             self.compact()
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
-        return join_on(self.read(), rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self._with_keys_of(rows, self.read())
 
     def unless_outdated(self, rows: DataFrame) -> DataFrame:
-        """``rows`` without those whose key is stored with a greater ``sequence_by``."""
-        return self._unless_replaced(rows, self._live_batches())
+        """``rows`` without those whose key is stored with a greater ``sequence_by``.
+
+        ``rows`` is read twice. If it is stored and small, only the stored rows of its keys are
+        shuffled.
+        """
+        stored = self._with_keys_of(rows, self._scan(self._log.live_batches()))
+        return self._unless_replaced(rows, stored)
 
     def replaced_by(self, label: str) -> DataFrame:
         """The rows that were current until the batch ``label`` replaced them.
 
         This is one join and not two, since only then can adaptive execution split a hot key.
         """
-        earlier, own = self._live_batches(before=label), self._batches_of(label)
+        earlier, own = self._log.live_batches(before=label), self._log.batches_of(label)
         is_own = F.col(_BATCH).isin(own)
         newest = (
-            self._scan([*earlier[1:], *own])
+            self._with_keys_of(self._scan(own), self._scan(earlier[1:]))
+            .unionByName(self._scan(own))
             .groupBy(*self.keys)
             .agg(
                 F.max(F.when(~is_own, self._sequence)).alias("before"),
@@ -238,10 +216,12 @@ class KeyedTable(StoredTable):
         self.upsert(changes, label, delete_where)
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
-        return self._unless_replaced(self._scan(batches), batches[1:]).where(~F.col(_DELETED))
+        current = self._unless_replaced(self._scan(batches), self._scan(batches[1:]))
+        return current.where(~F.col(_DELETED))
+
+    def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return join_on(stored, rows.select(*self.keys).distinct(), self.keys, "left_semi")
 
-    def _unless_replaced(self, rows: DataFrame, batches: Sequence[str]) -> DataFrame:
-        if not batches:
-            return rows
-        newest = self._scan(batches).groupBy(*self.keys).agg(F.max(self._sequence).alias("newest"))
+    def _unless_replaced(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        newest = rivals.groupBy(*self.keys).agg(F.max(self._sequence).alias("newest"))
         return join_on(rows, newest, self.keys, "left_anti", F.col("newest") > self._sequence)

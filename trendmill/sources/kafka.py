@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from trendmill.schemas import FEED_TOPIC, LOOKUP_TOPIC
 
+# At about a kilobyte each, as much as a batch of files holds.
+BATCH_RECORDS_PER_CORE = 1_000_000
+
 
 def as_topic_records(messages: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns that the landing jobs expect."""
@@ -22,6 +25,11 @@ def as_topic_records(messages: DataFrame) -> DataFrame:
 def stream_topics(
     spark: SparkSession, servers: str, topics: Sequence[str] = (FEED_TOPIC, LOOKUP_TOPIC)
 ) -> DataFrame:
-    """Subscribe to ``topics`` from their earliest offsets."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return as_topic_records(reader.load(subscribe=",".join(topics), startingOffsets="earliest"))
+    """Subscribe to ``topics`` from their earliest offsets, taking a backlog in bounded batches."""
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
+    return as_topic_records(spark.readStream.load(format="kafka", **options))

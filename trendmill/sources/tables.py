@@ -27,7 +27,6 @@ FORMATS = {
 }
 
 BATCH_BYTES_PER_CORE = 1 << 30
-ALL_FILES = 2**31 - 1
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -50,6 +49,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch of a stream may hold."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes files however old they are, and a backlog in bounded batches.
 
@@ -58,8 +62,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    cores = spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
 
 def stream_table(

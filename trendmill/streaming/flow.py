@@ -13,6 +13,7 @@ from trendmill.reports.catalog import REPORTS
 from trendmill.reports.documents import unwritten
 from trendmill.reports.job import write_reports
 from trendmill.reports.store import ReportStore
+from trendmill.sinks.lake import TopicFiles
 from trendmill.sinks.tables import StoredTable
 from trendmill.streaming.ingest import FeedIngest, LookupIngest
 from trendmill.streaming.topics import TopicLanding
@@ -35,7 +36,7 @@ def run_topic_flow(records: DataFrame, folder: str, file_format: str = "parquet"
     return _publish(spark, folder, _edition_of(*lake.topics.values()), lake.readings, lake.lookup)
 
 
-def _edition_of(*tables: StoredTable) -> str:
+def _edition_of(*tables: StoredTable | TopicFiles) -> str:
     return "-".join(["edition", *(str(table.version()) for table in tables)])
 
 

@@ -31,9 +31,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Bring the tables up to date with one prepared batch. Must be safe to repeat."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on what is available now, or keep polling at an interval such as ``1 minute``."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+    def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
+        """Start on what is available now, or keep looking for more ``every`` so many seconds."""
+        trigger = {"processingTime": f"{every} seconds"} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

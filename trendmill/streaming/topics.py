@@ -17,6 +17,7 @@ from trendmill.operators.lookup import checked_lookup, with_category
 from trendmill.operators.payloads import with_payload_members
 from trendmill.operators.readings import type_readings
 from trendmill.schemas import FEED_FIELDS, FEED_TOPIC, LOOKUP_TOPIC, TOPIC_RECORD, ddl, text_fields
+from trendmill.sinks.lake import TopicFiles
 from trendmill.sinks.tables import AppendTable, KeyedTable
 from trendmill.sources.scratch import materialize
 from trendmill.streaming.job import StreamJob, cached
@@ -50,22 +51,16 @@ def _in_offset_ranges_of(batch: DataFrame) -> Column:
 
 
 class TopicLanding(StreamJob):
-    """Lands each record once as snappy files in ``<folder>/<topic>/partition_no=<n>/``.
+    """Lands each record once as snappy files that match ``<folder>/<topic>/*/<topic>*``.
 
     Payloads that are not one complete JSON object go to the quarantine with their offsets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         super().__init__(spark, folder)
+        schema = f"{_KEY_SCHEMA}, sent_at timestamp, {ddl(text_fields(_MEMBERS))}"
         self.topics = {
-            topic: AppendTable(
-                spark,
-                f"{folder}/{topic}",
-                f"{_KEY_SCHEMA}, sent_at timestamp, {ddl(text_fields(_MEMBERS))}",
-                partition_by=["partition_no"],
-                file_format=file_format,
-                write_options={"compression": "snappy", "maxRecordsPerFile": limit},
-            )
+            topic: TopicFiles(spark, folder, topic, schema, limit, file_format)
             for topic, limit in RECORDS_PER_FILE.items()
         }
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", TOPIC_RECORD)
@@ -74,10 +69,12 @@ class TopicLanding(StreamJob):
         return stream.where(F.col("topic").isin(*self.topics))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        for files in self.topics.values():
+            files.recover()
         fresh = batch.dropDuplicates(RECORD_KEY)
-        if self.quarantine.version():
-            tables = [*self.topics.values(), self.quarantine]
-            keys = (table.read(before=label).select(*RECORD_KEY) for table in tables)
+        tables = [*self.topics.values(), self.quarantine]
+        if any(table.version() for table in tables):
+            keys = (table.read().select(*RECORD_KEY) for table in tables)
             taken = reduce(DataFrame.unionByName, keys).where(_in_offset_ranges_of(batch))
             fresh = fresh.join(taken, RECORD_KEY, "left_anti")
         parsed = with_payload_members(fresh, _MEMBERS)
@@ -94,6 +91,14 @@ class TopicLanding(StreamJob):
         """The landed records of both topics."""
         return reduce(DataFrame.unionByName, (table.read() for table in self.topics.values()))
 
+    def compact(self) -> None:
+        """Merge both topics' small files; see ``TopicFiles.compact``. Landing must pause for it."""
+        concurrently(self.spark, *(files.compact for files in self.topics.values()))
+
+    def files(self) -> DataFrame:
+        """One row per landed file of both topics; see ``TopicFiles.summary``."""
+        return reduce(DataFrame.unionByName, (files.summary() for files in self.topics.values()))
+
     def lookup(self) -> DataFrame:
         """The checked lookup with one title per id: that of the record sent last."""
         newest = F.max(F.struct("sent_at", "partition_no", "record_offset", "category"))
