@@ -59,6 +59,21 @@ def test_the_snapshot(spark, tmp_path, awkward_dir, feed, newest_first, interrup
     assert_same_rows(snapshot.read(), stated("merge_latest_snapshot", awkward_dir))
 
 
+def test_a_backlog_that_grows_and_is_cut_anew_counts_once(
+    spark, tmp_path, awkward_dir, feed, updates, interruptions
+):
+    snapshot = StoredSnapshot(spark, str(tmp_path))
+    interruptions.retry(lambda: snapshot.load(feed))
+    # This batch is recorded but stopped before it is merged, and its label never comes again.
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            snapshot.update(updates.where("update_id % 3 = 0"), "abandoned")
+    for backlog, count in ((updates.where("update_id < 90"), 2), (updates, 2)):
+        for rows, label in delivery_batches(backlog, count):
+            interruptions.retry(lambda: snapshot.update(rows, label))
+    assert_same_rows(snapshot.read(), stated("merge_latest_snapshot", awkward_dir))
+
+
 def test_the_channel_totals(spark, tmp_path, awkward_dir, feed, newest_first, interruptions):
     totals = StoredChannelTotals(spark, str(tmp_path))
     interruptions.retry(lambda: totals.load(feed))

@@ -3,13 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions.dates import utc_date
 from trendmill.operators.joins import join_on
 from trendmill.operators.readings import type_readings
 from trendmill.operators.snapshots import VIDEO_DAY, latest_days
+from trendmill.schemas import FEED_UPDATE
+from trendmill.sinks.tables import AppendTable
 
 DELIVERY_COLUMNS = ("update_id", "delivered_at")
 # The label of the batch in which a table takes in the landed feed.
@@ -19,6 +21,9 @@ FEED_BATCH = "feed"
 class MergedTable(ABC):
     """A table to which a late delivery is just one more reading, whenever it was delivered."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self._accepted = AppendTable(spark, f"{path}/updates", FEED_UPDATE)
+
     @abstractmethod
     def merge(self, readings: DataFrame, label: str) -> None:
         """Take in a batch of typed readings, unless one with this label was taken in before."""
@@ -28,24 +33,40 @@ class MergedTable(ABC):
         self.merge(readings, FEED_BATCH)
 
     def update(self, updates: DataFrame, label: str) -> None:
-        """Take in a batch of raw updates, once per label."""
-        self.merge(type_readings(updates), label)
+        """Take in the raw updates whose ``update_id`` is new, so batches may overlap or be re-cut.
+
+        They are recorded first and merged from that record. If a stop comes in between, the next
+        call makes up for it, whatever its label.
+        """
+        self._merge_last_accepted()
+        if self._accepted.version():
+            span = updates.agg(F.min("update_id"), F.max("update_id")).first()
+            known = self._accepted.read().where(F.col("update_id").between(*span))
+            updates = updates.join(known, "update_id", "left_anti")
+        self._accepted.append(updates, label)
+        self._merge_last_accepted()
+
+    def _merge_last_accepted(self) -> None:
+        if (label := self._accepted.last_label()) is not None:
+            self.merge(type_readings(self._accepted.written_by(label)), label)
 
 
-def delivery_batches(updates: DataFrame, count: int = 2) -> Iterator[tuple[DataFrame, str]]:
-    """Cut ``updates`` into ``count`` equal spans of ``delivered_at``; yield rows and a label each.
+def delivery_batches(
+    updates: DataFrame, count: int = 2, time: str = "delivered_at"
+) -> Iterator[tuple[DataFrame, str]]:
+    """Cut ``updates`` into ``count`` equal spans of ``time``; yield the rows and a label for each.
 
-    The rows of one delivery stay together. The label names the span, so cutting the same backlog
-    again gives the same labels and a stored table skips the batches that it already has.
+    The rows of one delivery stay together. A label names its span and the size of the backlog, so
+    the same backlog gives the same labels, and one that has grown gives new ones.
     """
-    micros = F.unix_micros("delivered_at")
-    first, last = updates.agg(F.min(micros), F.max(micros)).first()
+    micros = F.unix_micros(time)
+    first, last, size = updates.agg(F.min(micros), F.max(micros), F.count("*")).first()
     if first is None:
         return
     span = (last - first) // count + 1
     for start in range(first, last + 1, span):
         end = start + span - 1
-        yield updates.where(micros.between(start, end)), f"delivered-{start}-{end}"
+        yield updates.where(micros.between(start, end)), f"delivered-{start}-{end}-of-{size}"
 
 
 def expected_effects(updates: DataFrame, readings: DataFrame) -> DataFrame:

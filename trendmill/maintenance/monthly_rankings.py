@@ -27,6 +27,7 @@ class MonthlyRankings(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         schema = f"{ddl(READING[name] for name in _RANKED_FIELDS)}, {MONTH} string"
         self.snapshot = PartitionTable(spark, f"{path}/snapshot", schema, [MONTH])
         self.lists = PartitionTable(spark, f"{path}/lists", _LISTS, [MONTH])

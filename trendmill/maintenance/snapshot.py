@@ -14,6 +14,7 @@ from trendmill.operators.rollups import TOTALS, with_total_ratio
 from trendmill.operators.snapshots import VIDEO_DAY, latest_days
 from trendmill.schemas import COUNTERS, READING, READING_COLUMNS
 from trendmill.sinks.tables import KeyedTable
+from trendmill.sources.scratch import materialize
 
 
 class StoredSnapshot(MergedTable):
@@ -24,15 +25,21 @@ class StoredSnapshot(MergedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = READING_COLUMNS):
+        super().__init__(spark, path)
         self.columns = list(columns)
         schema = T.StructType([READING[name] for name in columns])
-        self.table = KeyedTable(spark, path, schema, ["video_id"], sequence_by="trending_date")
+        self.table = KeyedTable(
+            spark, f"{path}/readings", schema, ["video_id"], sequence_by="trending_date"
+        )
 
     def merge(self, readings: DataFrame, label: str) -> None:
         """Write the batch's own winning rows. Of the stored ones only id and date are read."""
-        if not self.table.has(label):
-            days = self.table.unless_outdated(latest_days(readings))
-            self.table.upsert(pick(readings, days, VIDEO_DAY), label)
+        if self.table.has(label):
+            return
+        days = latest_days(readings)
+        if self.table.version():
+            days = self.table.unless_outdated(materialize(days, "batch-days"))
+        self.table.upsert(pick(readings, days, VIDEO_DAY), label)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -47,6 +54,7 @@ class StoredChannelTotals(MergedTable):
     """Channel totals over the overall snapshot, kept current by adding and taking back rows."""
 
     def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         columns = [*VIDEO_DAY, "channel_title", *COUNTERS]
         self.snapshot = StoredSnapshot(spark, f"{path}/snapshot", columns)
         schema = ", ".join(["channel_title string", *(f"{name} bigint" for name in _SUMS)])
