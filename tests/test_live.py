@@ -1,4 +1,6 @@
-"""Live tables end up the same whatever the batches, and however often the job is stopped."""
+"""Live tables end up the same whatever the batches, across compactions and stops."""
+
+from functools import partialmethod
 
 import pytest
 
@@ -6,10 +8,16 @@ from tests import made_up
 from tests.compare import assert_same_rows, stated
 from tests.made_up import reading
 from trendmill.plans.inputs import load_lookup
+from trendmill.sinks.tables import KeyedTable
 from trendmill.streaming import live
 
 FEED = made_up.awkward_tables()["trending_feed"]
-BATCHES = [FEED[:400], FEED[400:]]
+BATCHES = [FEED[:300], FEED[300:550], FEED[550:]]
+
+
+@pytest.fixture(autouse=True)
+def compaction_after_every_batch(monkeypatch):
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, max_batches=1))
 
 
 @pytest.fixture(scope="module")

@@ -1,12 +1,10 @@
 """Checks of the landed data, to be looked at before its rankings are trusted."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.concurrency import concurrently
 from trendmill.functions.parsing import PARSERS
 from trendmill.operators import validation
 from trendmill.schemas import READING_COLUMNS
@@ -46,18 +44,21 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 
 def split_feed(raw: DataFrame, lookup: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``accepted`` and ``quarantine`` under ``folder`` and return them both.
+    """Write the tables ``verdict=accepted`` and ``verdict=quarantine`` in ``folder``; return both.
 
-    Logs how many rows fail each check.
+    The feed is read and parsed once for the two. Logs how many rows fail each check.
     """
-    checked = validation.check_readings(raw, lookup)
-    spark = raw.sparkSession
-    tables = {
-        f"{folder}/accepted": validation.accepted(checked),
-        f"{folder}/quarantine": validation.rejected(checked),
-    }
-    concurrently(spark, *(partial(rows.write.parquet, path) for path, rows in tables.items()))
-    good, bad = (spark.read.schema(rows.schema).parquet(path) for path, rows in tables.items())
+    failing = F.col("reasons") != ""
+    checked = validation.check_readings(raw, lookup).withColumns(
+        {
+            **{field: F.when(failing, F.col(field)) for field in PARSERS},
+            "verdict": F.when(failing, "quarantine").otherwise("accepted"),
+        }
+    )
+    checked.write.partitionBy("verdict").parquet(folder)
+    stored = raw.sparkSession.read.schema(checked.schema).parquet(folder)
+    good = validation.accepted(stored.where("verdict = 'accepted'"))
+    bad = validation.rejected(stored.where("verdict = 'quarantine'"))
     counts = (F.count_if(validation.failed(check)).alias(check) for check in validation.CHECKS)
     log.info("rows failing each check: %s", bad.agg(*counts).first().asDict())
     return good, bad

@@ -48,10 +48,10 @@ class CleanFeed(StreamJob):
         return stream.select(*FEED_FIELDS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        checked = validation.check_readings(batch, self._lookup)
+        checked = materialize(validation.check_readings(batch, self._lookup), "checked-readings")
         fresh = validation.accepted(checked).distinct()
         if self.clean.version():
-            stored = self.clean.read().where(in_months_of(with_month(type_readings(batch))))
+            stored = self.clean.read().where(in_months_of(with_month(validation.accepted(checked))))
             # In this order a small batch is broadcast, and the stored rows stay in place.
             repeated = join_on(stored, fresh.select(*FEED_FIELDS), FEED_FIELDS, "left_semi")
             known = repeated.select(*FEED_FIELDS, F.lit(True).alias("known"))
@@ -241,7 +241,7 @@ class EngagementAlerts(StreamJob):
         schema = "video_id string, criterion string, first_date date, ratio double"
         self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["video_id", "criterion"])
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: int | None = None) -> StreamingQuery:
         with with_defaults(self.spark, _ROCKSDB_STATE):
             return super().start(stream, every)
 
