@@ -77,16 +77,12 @@ def test_quantiles_are_observed_values_near_their_rank(spark, folder, dated):
         assert first - slack <= percent / 100 * readings <= last + slack
 
 
-@pytest.mark.parametrize("capacity, error", [(24_000, 0.005), (10, 0)], ids=["sketched", "exact"])
-def test_no_frequent_tag_is_missed_and_no_rare_one_listed(spark, folder, dated, capacity, error):
+def test_exactly_the_frequent_tags_are_listed(spark, folder, dated):
     years = Counter(row["trending_date"].year for row in dated)
     exact = Counter(
         (row["trending_date"].year, tag) for row in dated for tag in brute_force.tags(row["tags"])
     )
-    listed = estimates.frequent_tags(load_readings(spark, folder), 0.01, capacity).collect()
-    frequent = {key for key, count in exact.items() if count >= 0.01 * years[key[0]]}
-    assert frequent and frequent <= {(row.year, row.tag) for row in listed}
-    for year, tag, estimate, year_readings in listed:
-        assert year_readings == years[year]
-        assert exact[year, tag] >= 0.005 * year_readings
-        assert abs(estimate - exact[year, tag]) <= error * year_readings
+    frequent = [(*key, n, years[key[0]]) for key, n in exact.items() if n / years[key[0]] >= 0.01]
+    assert frequent
+    listed = estimates.frequent_tags(load_readings(spark, folder)).collect()
+    assert sorted(listed) == sorted(frequent)

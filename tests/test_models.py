@@ -66,7 +66,7 @@ def test_exit_predictions(spark, folder, awkward_dir):
     assert rows.exit_probability.between(0, 1).all()
     exits, stays = (rows.exit_probability[rows.exited == side].to_numpy() for side in (True, False))
     area = (np.sign(exits[:, None] - stays).mean() + 1) / 2
-    assert metrics["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert metrics["area_under_roc"] == pytest.approx(area, abs=1e-9)
     assert folder == awkward_dir or area >= 0.6
 
 

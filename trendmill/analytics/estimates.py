@@ -18,8 +18,6 @@ HLL_PRECISION = 14
 KLL_SIZE = 8_000
 PERCENTILES = (25, 50, 90, 99)
 
-# A frequent-items sketch overcounts by at most this factor times its input over its capacity.
-_FREQUENT_ITEMS_ERROR = 3.5
 _LANES = 256
 
 
@@ -96,39 +94,19 @@ def counter_quantiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def frequent_tags(readings: DataFrame, share: float = 0.01, capacity: int = 24_000) -> DataFrame:
-    """Per year, the tags that at least ``share`` of the readings carry, with estimated counts.
+def frequent_tags(readings: DataFrame, share: float = 0.01) -> DataFrame:
+    """Per year, the tags that at least ``share`` of the readings carry.
 
-    No such tag is missed, and an estimate is too high by at most half of ``share``. The sketch
-    tracks ``capacity`` tags and its error grows with the tags per reading, so its bound is checked
-    against the data; if the bound does not hold, the tags are counted exactly instead.
+    These counts need no sketch and are exact, because they add up before the shuffle. Every reading
+    also counts once under a null tag, which gives the year's total in the same pass.
     """
-    uses = _dated(readings).select(
-        F.year("trending_date").alias("year"), F.posexplode_outer(split_tags()).alias("nth", "tag")
-    )
-    years = materialize(_tag_sketches(uses, capacity), "tag-sketches")
-    worst_error = _FREQUENT_ITEMS_ERROR * F.col("uses") / capacity
-    if years.where(worst_error > share / 2 * F.col("year_readings")).isEmpty():
-        counts = years.select("year", F.inline("leaders").alias("tag", "count"), "year_readings")
-    else:
-        counts = uses.groupBy("year", "tag").count().join(years, "year")
-    frequent = F.col("tag").isNotNull() & (F.col("count") / F.col("year_readings") >= share)
-    return counts.where(frequent).select(
-        "year", "tag", F.col("count").alias("estimated_readings"), "year_readings"
-    )
-
-
-def _tag_sketches(uses: DataFrame, capacity: int) -> DataFrame:
-    """One row per year: its ``leaders`` among the tags, its readings and its tag ``uses``."""
-    size = F.lit(capacity)
-    partial = uses.groupBy("year", _lane()).agg(
-        F.call_function("approx_top_k_accumulate", "tag", size).alias("sketch"),
-        F.count_if(F.coalesce("nth", F.lit(0)) == 0).alias("readings"),
-        F.count("tag").alias("uses"),
-    )
-    merged = F.call_function("approx_top_k_combine", "sketch", size)
-    return partial.groupBy("year").agg(
-        F.call_function("approx_top_k_estimate", merged, size).alias("leaders"),
-        F.sum("readings").alias("year_readings"),
-        F.sum("uses").alias("uses"),
+    tags = F.concat(F.coalesce(split_tags(), F.array()), F.array(F.lit(None)))
+    uses = _dated(readings).select(F.year("trending_date").alias("year"), F.explode(tags))
+    counts = materialize(uses.toDF("year", "tag").groupBy("year", "tag").count(), "tag-counts")
+    years = counts.where("tag IS NULL").select("year", F.col("count").alias("year_readings"))
+    return (
+        counts.where("tag IS NOT NULL")
+        .join(years, "year")
+        .where(F.col("count") / F.col("year_readings") >= share)
+        .select("year", "tag", F.col("count").alias("estimated_readings"), "year_readings")
     )

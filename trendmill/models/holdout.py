@@ -2,13 +2,12 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOLDOUT_DAYS = 90
+from trendmill.operators.distribution import running_total
 
-# Probabilities are compared to five decimals, which bounds the ROC curve at this many points.
-_ROC_STEPS = 100_000
+HOLDOUT_DAYS = 90
 
 
 class Evaluated(NamedTuple):
@@ -26,11 +25,12 @@ def cutoff(rows: DataFrame, holdout_days: int) -> Column:
 
 def area_under_roc(rows: DataFrame, probability: str, outcome: str) -> float | None:
     """The chance that a true row outscores a false one, ties counting half. None without both."""
-    step = F.round(F.col(probability) * _ROC_STEPS).alias("step")
-    curve = rows.groupBy(step).agg(
+    curve = rows.groupBy(probability).agg(
+        F.lit(0).alias("curve"),
         F.count_if(outcome).cast("double").alias("true"),
         F.count_if(~F.col(outcome)).cast("double").alias("false"),
     )
-    outscored = F.sum("false").over(Window.orderBy("step")) - F.col("false") / 2
-    wins = curve.withColumn("wins", F.col("true") * outscored)
+    outscored = F.col("before") + F.col("false") / 2
+    wins = running_total(curve, ["curve"], [probability], "false")
+    wins = wins.withColumn("wins", F.col("true") * outscored)
     return wins.agg(F.try_divide(F.sum("wins"), F.sum("true") * F.sum("false"))).first()[0]

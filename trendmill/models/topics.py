@@ -1,9 +1,12 @@
 """Topics finer than the categories, found from the tags that videos share.
 
 Topics spread over the graph of videos and tags by label propagation. Their number is not set in
-advance, no vocabulary is cut off, and no step is more than linear in the number of tag uses.
+advance, no vocabulary is cut off, and every vote counts. Propagation ends when it no longer raises
+the modularity of the topics (Barber, 2007).
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +16,18 @@ from trendmill.operators.observations import last_observations
 from trendmill.operators.ranking import first_n
 from trendmill.sources.scratch import materialize
 
-TOPICS_PER_TAG = 3
+log = logging.getLogger(__name__)
+
 TAGS_PER_DESCRIPTION = 5
 
 
-def discover_topics(readings: DataFrame, iterations: int = 4) -> DataFrame:
+def discover_topics(readings: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Give every video its topic.
 
     Returns ``video_id``, ``category_id`` (for comparison; it plays no part), ``topic_id``, the
     topic's most telling tags as ``topic_tags``, and its size ``topic_videos``. A video that shares
-    no tag with any other has no topic.
+    no tag with any other has no topic. A step is the last if it adds less than ``tolerance`` to the
+    modularity, which lies between 0 and 1.
     """
     videos = materialize(
         last_observations(readings, ["category_id", "tags"]).select(
@@ -39,12 +44,18 @@ def discover_topics(readings: DataFrame, iterations: int = 4) -> DataFrame:
 
     members = materialize(_seed(uses.join(shared, "tag"), videos.count()), "topic-members")
     total_uses = max(members.count(), 1)
-    for _ in range(iterations):
-        members = materialize(_vote(members, _affinities(members, total_uses)), "topic-members")
+    affinities, modularity = _affinities(members, total_uses)
+    gain = tolerance
+    while gain >= tolerance:
+        moved = materialize(_vote(members, affinities), "topic-members")
+        new_affinities, new_modularity = _affinities(moved, total_uses)
+        if (gain := new_modularity - modularity) >= 0:
+            members, affinities, modularity = moved, new_affinities, new_modularity
+        log.info("modularity of the topics: %.4f", modularity)
 
     topics = members.select("video_no", "topic_id").distinct()
     sizes = topics.groupBy("topic_id").agg(F.count("*").alias("topic_videos"))
-    described = _describe(_affinities(members, total_uses)).join(sizes, "topic_id")
+    described = _describe(affinities).join(sizes, "topic_id")
     topics = topics.join(materialize(described, "topics"), "topic_id")
     return videos.join(topics, "video_no", "left").drop("video_no", "tags")
 
@@ -59,34 +70,42 @@ def _seed(uses: DataFrame, videos: int) -> DataFrame:
     return uses.withColumn("topic_id", seed.over(Window.partitionBy("video_no"))["id"])
 
 
-def _affinities(members: DataFrame, total_uses: int) -> DataFrame:
+def _affinities(members: DataFrame, total_uses: int) -> tuple[DataFrame, float]:
     """Per tag and topic: the ``excess`` of videos over what the topic's size would explain.
 
-    Without that correction a popular tag would pull every video into the largest topic.
+    Without that correction a popular tag would pull every video into the largest topic. Also
+    returns the modularity: the tags' excesses in their best topics, as a share of all uses.
     """
     overlaps = members.groupBy("tag", "carriers", "topic_id").count()
     shares = members.groupBy("topic_id").agg((F.count("*") / total_uses).alias("share"))
     excess = F.col("count") - F.col("carriers") * F.col("share")
-    return join_on(overlaps, shares, ["topic_id"]).select("tag", "topic_id", excess.alias("excess"))
+    affinities = join_on(overlaps, shares, ["topic_id"]).withColumn("excess", excess)
+    affinities = materialize(affinities.select("tag", "topic_id", "excess"), "affinities")
+    best = affinities.groupBy("tag").agg(F.max("excess").cast("decimal(28, 6)").alias("excess"))
+    return affinities, float(best.agg(F.sum("excess")).first()[0] or 0) / total_uses
 
 
 def _vote(members: DataFrame, affinities: DataFrame) -> DataFrame:
-    """Move every video to the topic that its tags favour, not counting the video itself."""
-    closest = first_n(affinities, [F.desc("excess"), "topic_id"], ["tag"], TOPICS_PER_TAG)
-    closest = materialize(closest.withColumnRenamed("topic_id", "candidate"), "closest-topics")
+    """Move every video to the topic that its tags favour, not counting the video itself.
+
+    A tag votes for all topics in which it has an excess. A video without any vote stays.
+    """
+    favoured = affinities.where("excess > 0").withColumnRenamed("topic_id", "candidate")
     itself = (F.col("candidate") == F.col("topic_id")).cast("int")
     vote = F.greatest(F.col("excess") - itself, F.lit(0.0)) / (F.col("carriers") + 1)
     # Whole numbers add up the same in any order, so the winner is the same in every run.
     winners = (
-        members.join(closest, "tag")
+        members.join(favoured, "tag")
         .select("video_no", "candidate", (vote * 1e9).cast("long").alias("vote"))
+        .where("vote > 0")
         .repartition("video_no")
         .groupBy("video_no", "candidate")
         .agg(F.sum("vote").alias("votes"))
         .groupBy("video_no")
-        .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("topic_id"))
+        .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"))
     )
-    return members.drop("topic_id").join(winners, "video_no")
+    moved = members.join(winners, "video_no", "left")
+    return moved.withColumn("topic_id", F.coalesce("winner", "topic_id")).drop("winner")
 
 
 def _describe(affinities: DataFrame) -> DataFrame:

@@ -19,5 +19,5 @@ def approx_counter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags on at least 1% of a year's readings, counted to within 0.5% of those readings."""
+    """The tags on at least 1% of a year's readings, with their counts."""
     return estimates.frequent_tags(load_readings(spark, data_dir), share=0.01)
