@@ -12,39 +12,52 @@ from trendmill.operators.snapshots import VIDEO_DAY
 from trendmill.schemas import COUNTERS
 
 SPIKE_FACTOR = 10
-
-
-def _with_neighbours(counter: str) -> Column:
-    return F.struct(
-        F.lit(counter).alias("counter"),
-        F.lag(counter).over(timeline()).alias("previous_total"),
-        F.col(counter).alias("total"),
-        F.lead(counter).over(timeline()).alias("next_total"),
-    )
+# Small totals multiply overnight without anything being wrong.
+SPIKE_FLOOR = 1000
 
 
 def implausible_counters(readings: DataFrame, spike_factor: float = SPIKE_FACTOR) -> DataFrame:
     """One row per observation and counter with a ``finding``, the first of these that applies:
 
     * ``negative``: the total is below zero;
-    * ``spike``: it is over ``spike_factor`` times the positive totals before and after it;
-    * ``over_views``: there are more likes, dislikes or comments than views;
-    * ``fall``: it is below the previous observation's, although totals only add up.
+    * ``spike``: it is over ``SPIKE_FLOOR``, and over ``spike_factor`` times the positive totals
+      before and after it; at either end of the timeline, the one or two nearest ones;
+    * ``over_views``: there are more likes, dislikes or comments than views that have no finding;
+    * ``fall``: it is below the last total that had none of these faults, though totals only add up.
     """
-    total, previous, following = F.col("total"), F.col("previous_total"), F.col("next_total")
-    highest_neighbour = F.when((previous > 0) & (following > 0), F.greatest(previous, following))
-    finding = (
+    rows = observations(readings, COUNTERS)
+    sound_views = F.lit(None)
+    for counter in COUNTERS:
+        rows = _with_finding(rows, counter, sound_views, spike_factor)
+        sound_views = F.when(F.col("views_finding").isNull(), F.col("views"))
+    findings = rows.select(*VIDEO_DAY, F.array(*map(_in_context, COUNTERS)).alias("counters"))
+    return findings.select(*VIDEO_DAY, F.inline("counters")).where(F.col("finding").isNotNull())
+
+
+def _with_finding(rows: DataFrame, counter: str, ceiling: Column, spike_factor: float) -> DataFrame:
+    def nearest(direction: str, nth: int, condition: str = f"{counter} > 0") -> Column:
+        shifted = f"{direction}(if({condition}, {counter}, NULL), {nth}) IGNORE NULLS"
+        return F.expr(f"{shifted} OVER (PARTITION BY video_id ORDER BY trending_date)")
+
+    total, finding = F.col(counter), f"{counter}_finding"
+    nearby = F.greatest(
+        F.coalesce(nearest("lag", 1), nearest("lead", 2)),
+        F.coalesce(nearest("lead", 1), nearest("lag", 2)),
+    )
+    fault = (
         F.when(total < 0, "negative")
-        .when(total > highest_neighbour * float(spike_factor), "spike")
-        .when(total > F.col("views"), "over_views")
-        .when(total < previous, "fall")
+        .when((total > SPIKE_FLOOR) & (total > nearby * float(spike_factor)), "spike")
+        .when(total > ceiling, "over_views")
     )
-    counters = F.array(*map(_with_neighbours, COUNTERS)).alias("counters")
-    return (
-        observations(readings, COUNTERS)
-        .select(*VIDEO_DAY, "views", counters)
-        .select(*VIDEO_DAY, "views", F.inline("counters"))
-        .withColumn("finding", finding)
-        .where(F.col("finding").isNotNull())
-        .select(*VIDEO_DAY, "counter", "finding", previous, total, following)
+    fall = F.when(total < nearest("lag", 1, f"{finding} IS NULL"), "fall")
+    return rows.withColumn(finding, fault).withColumn(finding, F.coalesce(finding, fall))
+
+
+def _in_context(counter: str) -> Column:
+    return F.struct(
+        F.lit(counter).alias("counter"),
+        F.col(f"{counter}_finding").alias("finding"),
+        F.lag(counter).over(timeline()).alias("previous_total"),
+        F.col(counter).alias("total"),
+        F.lead(counter).over(timeline()).alias("next_total"),
     )
