@@ -16,18 +16,21 @@ def test_the_job_matches_brute_force(spark, corpus):
     docs = made_up.table(corpus, "documents")
     items = [(row["item_id"], row["text"]) for row in made_up.table(corpus, "benchmark")]
     results = brute_force.contamination([doc["text"] for doc in docs], items)
+    digests = [brute_force.sha256(",".join(sorted(map(str, ids)))) for _, _, ids in results]
     expected = [
-        (doc["doc_id"], words, hit, len(ids), brute_force.sha256(",".join(sorted(map(str, ids)))), hit > 0)
-        for doc, (words, hit, ids) in zip(docs, results)
+        (doc["doc_id"], words, hit, len(ids), digest, hit > 0)
+        for doc, (words, hit, ids), digest in zip(docs, results, digests)
     ]
     assert any(row[-1] for row in expected)
-    assert sorted(map(tuple, queries.benchmark_overlap(spark, corpus).collect())) == sorted(expected)
+    found = queries.benchmark_overlap(spark, corpus).collect()
+    assert sorted(found) == sorted(expected)
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 1200])
 def test_overlapping_and_short_windows_over_few_words(spark, rng, shard_bytes):
     def babble(count: int) -> str:
-        return "".join(rng.choice("aAbé") + rng.choice([" ", ", ", "\n", "_"]) for _ in range(count))
+        gaps = rng.choices([" ", ", ", "\n", "_"], k=count)
+        return "".join(rng.choice("aAbé") + gap for gap in gaps)
 
     items = [(i, babble(rng.choice([5, 7, 9, 10, 11, 30]))) for i in range(25)]
     items += [(3, babble(6)), (None, babble(5)), (40, None), (41, "?!"), (42, "X"), (43, "12-34")]
@@ -35,7 +38,7 @@ def test_overlapping_and_short_windows_over_few_words(spark, rng, shard_bytes):
     texts = [babble(rng.randint(0, 700)) for _ in range(40)] + [babble(100_000), *ODD_TEXTS]
     texts += [text for _, text in items]
     result = find_contamination(documents(spark, texts), benchmark(spark, items), 10, shard_bytes)
-    found = [(row.n_words, row.n_hit, set(row["items"])) for _, row in sorted(by_id(result).items())]
+    found = [(r.n_words, r.n_hit, set(r["items"])) for _, r in sorted(by_id(result).items())]
     assert found == brute_force.contamination(texts, items)
 
 

@@ -6,8 +6,8 @@ bucket of the test strings that end with it, and these are compared with the tex
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendmill.llm import frames
 from trendmill.llm.arrays import Runs, Texts, byte_table, covered, lists, mix, owners, ranges, runs
+from trendmill.operators.joins import broadcast_if_small
 from trendmill.sources.scratch import materialize
 
 BLOCK_WORDS = 3
@@ -40,24 +41,24 @@ def find_contamination(
     results. Null and empty texts have no words. An item without an id hits but is not listed. An
     empty benchmark hits nothing, and an empty table gives an empty one.
 
-    The documents are never shuffled. The benchmark is measured and sent to the tasks in shards of
-    about ``shard_bytes``, each of which takes one pass over the documents.
+    The benchmark is measured and sent to the tasks in shards of about ``shard_bytes``, each of
+    which takes one scan of the documents. The last scan is given the hits of the others.
     """
     items = benchmark.select("item_id", frames.text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     shards = math.ceil(size / shard_bytes)
     ids, spans = f"array<{items.schema['item_id'].dataType.simpleString()}>", f"array<{_SPAN}>"
-    docs = docs.withColumns({"items": F.array().cast(ids), "spans": F.array().cast(spans)})
-    for shard in range(shards):
+
+    def search(rows: DataFrame, shard: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        search = _Search(own.toArrow(), window_words)
-        docs = frames.annotate(
-            materialize(docs, "contamination") if shard else docs,
-            search.add_hits,
-            f"n_words long, items {ids}, spans {spans}",
-            F.col("items"),
-            F.col("spans"),
-        )
+        add_hits = _Search(own.toArrow(), window_words).add_hits
+        schema = f"n_words long, items {ids}, spans {spans}"
+        return frames.annotate(rows, add_hits, schema, F.col("items"), F.col("spans"))
+
+    docs = docs.withColumns({"items": F.lit(None).cast(ids), "spans": F.lit(None).cast(spans)})
+    if earlier := [_stored_hits(search(docs, shard)) for shard in range(1, shards)]:
+        docs = frames.attach(docs, _united(earlier), {"digest": frames.text_digest()})
+    docs = search(docs, 0)
     n_hit = F.aggregate("spans.n_words", F.lit(0).cast("long"), lambda total, n: total + n)
     return docs.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
@@ -69,6 +70,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     )
 
 
+def _stored_hits(searched: DataFrame) -> DataFrame:
+    hits = F.when(F.size("spans") > 0, F.array(F.struct("items", "spans")))
+    digest = frames.text_digest().alias("digest")
+    return materialize(searched.select(digest, F.inline(hits)), "hits")
+
+
+def _united(hits: list[DataFrame]) -> DataFrame:
+    by_text = reduce(DataFrame.union, hits).distinct().groupBy("digest")
+    united = by_text.agg(*(F.flatten(F.collect_list(n)).alias(n) for n in ("items", "spans")))
+    row_bytes = 64 + 32 * (F.size("items") + F.size("spans"))
+    return broadcast_if_small(materialize(united, "hits"), row_bytes)
+
+
 class _Words:
     """The words of some texts. They are hashed only where the search looks at them."""
 
@@ -90,28 +104,29 @@ class _Words:
 class _Tables:
     """The shift table and the suffix buckets for the windows of one length."""
 
-    def __init__(self, items: _Words, firsts: np.ndarray, item_ids: Iterable, length: int):
-        self.length = length
+    def __init__(self, items: _Words, firsts: np.ndarray, item_ids: np.ndarray, length: int):
+        self.items, self.length = items, length
         self.block = min(BLOCK_WORDS, length)
         longest = length - self.block
-        blocks = np.unique(firsts + np.arange(longest + 1)[:, None])
+        blocks = np.flatnonzero(covered(items.ranges.bounds[-1], firsts, firsts + longest + 1))
         self.shifts = np.full(_SHIFT_SLOTS_PER_BLOCK * len(blocks), min(longest + 1, 255), np.uint8)
-        slots = self._slots(items.block_hashes(blocks, self.block))
-        for shift in range(min(longest, 255), -1, -1):
-            self.shifts[slots[np.searchsorted(blocks, firsts + longest - shift)]] = shift
-
-        sources, examples = defaultdict(set), {}
-        for first, item_id in zip(firsts.tolist(), item_ids):
-            phrase = items.phrase(first, length)
-            sources[phrase].add(item_id)
-            examples[phrase] = first
-        firsts = np.array(list(examples.values()))
-        suffixes = items.block_hashes(firsts + longest, self.block)
-        order = np.argsort(suffixes)
-        self.suffixes = suffixes[order]
-        self.prefixes = items.block_hashes(firsts[order], self.block)
-        windows = [(phrase, tuple(ids - {None})) for phrase, ids in sources.items()]
-        self.windows = [windows[i] for i in order]
+        hashes, places = items.block_hashes(blocks, self.block), np.searchsorted(blocks, firsts)
+        contents = np.zeros(len(firsts), np.uint64)
+        for offset in range(longest + 1):
+            self.shifts[self._slots(hashes[places + offset])] = min(longest - offset, 255)
+            contents = mix(contents) + hashes[places + offset]
+
+        # Equal windows of several items become one test string with a list of items.
+        keys = self._bucket_keys(items, firsts)
+        order = np.lexsort((contents, keys))
+        is_new = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(contents[order]) != 0))
+        self.keys, self.firsts = keys[order][is_new], firsts[order][is_new]
+        self.item_ids, self.item_bounds = item_ids[order], np.flatnonzero(np.append(is_new, True))
+
+    def _bucket_keys(self, words: _Words, firsts: np.ndarray) -> np.ndarray:
+        """The hash of a window's last block, followed by that of its first to order the bucket."""
+        suffixes = words.block_hashes(firsts + self.length - self.block, self.block)
+        return suffixes << 32 | words.block_hashes(firsts, self.block) >> 32
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes % np.uint64(len(self.shifts))
@@ -132,22 +147,16 @@ class _Tables:
             cursors, limits = cursors[cursors < limits], limits[cursors < limits]
         return np.concatenate(stops)
 
-    def occurrences(self, words: _Words) -> Iterator[tuple[int, tuple]]:
+    def occurrences(self, words: _Words) -> Iterator[tuple[int, np.ndarray]]:
         """The first word of every occurrence of a window, and the items that have this window."""
         stops = self._stops(words)
-        suffixes = words.block_hashes(stops + self.length - self.block, self.block)
-        bucket_starts = np.searchsorted(self.suffixes, suffixes)
-        sizes = np.searchsorted(self.suffixes, suffixes, "right") - bucket_starts
-        prefixes = words.block_hashes(stops, self.block)
-        open_stops = np.arange(len(stops))
-        for place in range(sizes.max(initial=0)):
-            open_stops = open_stops[sizes[open_stops] > place]
-            windows = bucket_starts[open_stops] + place
-            alike = self.prefixes[windows] == prefixes[open_stops]
-            for first, window in zip(stops[open_stops[alike]].tolist(), windows[alike].tolist()):
-                phrase, item_ids = self.windows[window]
-                if words.phrase(first, self.length) == phrase:
-                    yield first, item_ids
+        keys = self._bucket_keys(words, stops)
+        starts = np.searchsorted(self.keys, keys)
+        sizes = np.searchsorted(self.keys, keys, "right") - starts
+        for first, test in zip(np.repeat(stops, sizes).tolist(), ranges(starts, sizes).tolist()):
+            phrase = self.items.phrase(self.firsts[test], self.length)
+            if words.phrase(first, self.length) == phrase:
+                yield first, self.item_ids[self.item_bounds[test] : self.item_bounds[test + 1]]
 
 
 class _Search:
@@ -168,11 +177,11 @@ class _Search:
         """Search the texts, and unite what is found with what earlier shards have found."""
         words = _Words(strings)
         bounds = words.ranges.bounds
-        items = [set(ids) for ids in known_items.to_pylist()]
+        items = [set(ids or ()) for ids in known_items.to_pylist()]
         hits = [
             (origin + span["first_word"], span["n_words"])
             for origin, spans in zip(bounds, known_spans.to_pylist())
-            for span in spans
+            for span in spans or ()
         ]
         text_of = owners(bounds)
         for tables in self.tables:
@@ -188,6 +197,6 @@ class _Search:
         }
         return {
             "n_words": np.diff(bounds),
-            "items": [sorted(ids) for ids in items],
+            "items": [sorted(ids - {None}) for ids in items],
             "spans": lists(spans.bounds, columns),
         }
