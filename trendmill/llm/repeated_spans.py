@@ -41,7 +41,7 @@ class SpanRule:
 
     sentences: int = 3
     min_bytes: int = 80
-    long_words: int = 40
+    long_words: int = 20
 
     def __post_init__(self):
         if min(self.sentences, self.min_bytes, self.long_words) < 1:
