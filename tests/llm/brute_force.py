@@ -56,8 +56,12 @@ def contamination(texts: list, items: list[tuple], width: int = 10) -> list[tupl
 
 
 def generic_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", f"(?ai){assignment}", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, length in rules

@@ -72,6 +72,6 @@ def write_corpus(folder: Path, docs: list = (), labels: list = (), benchmark: li
         "embeddings": ({"vec_id": whole, "embedding": pa.list_(pa.float32())}, []),
     }
     for name, (columns, rows) in tables.items():
-        content = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns))
+        content = pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], pa.schema(columns))
         pq.write_table(content, folder / f"{name}.parquet")
     return str(folder)

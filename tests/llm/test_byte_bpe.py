@@ -12,6 +12,7 @@ from trendmill.llm import byte_bpe, queries
 from trendmill.llm.byte_bpe import Encoder, Vocabulary, decode, encode
 
 TRICKY = [*"ast1 .'\n\r\t\x1c\u00a0\u0085\u2003\u3000é日😀", "'ll", "'re", "  ", "\n\n", "the"]
+TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def test_the_job_matches_an_independent_encoder(spark, corpus, independent_bpe):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXTS, min_size=1, max_size=4))
 def test_cutting_into_pieces_changes_neither_ids_nor_offsets(encoder, independent_bpe, texts):
     result = encoder(pa.array(texts))
     assert result["token_ids"].to_pylist() == list(map(independent_bpe.encode_ordinary, texts))
@@ -56,7 +57,8 @@ def test_decoding_split_characters_and_unknown_ids(spark, vocabulary, independen
     lists = [ids, ids[:-1], [ids[0], 10**6, -1, None], [], None]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>")
     decoded = by_id(decode(rows, vocabulary))
-    assert [decoded[i].decoded_text for i in range(5)] == ["a😀", "a\ufffd", "a" + 3 * "\ufffd", "", ""]
+    texts = [decoded[i].decoded_text for i in range(5)]
+    assert texts == ["a😀", "a\ufffd", "a" + 3 * "\ufffd", "", ""]
     assert decoded[1].decoded_bytes == independent_bpe.decode_bytes(ids[:-1])
 
 

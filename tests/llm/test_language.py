@@ -59,7 +59,7 @@ def test_rare_languages_and_odd_rows(spark, rng):
     assert [named[i].lang_pred for i in range(4)] == ["aa", "bb", "cc", "bb"]
     for row in named.values():
         has_letter = any(map(str.isalpha, row.text or ""))
-        assert (row.lang_pred != "und") == (row.score > 0) == (row.entropy is not None) == has_letter
+        assert {row.lang_pred != "und", row.score > 0, row.entropy is not None} == {has_letter}
     assert named[None][1:] == named[0][1:] and named[0].lang == "mine"
 
 

@@ -31,7 +31,8 @@ def test_four_grades_are_told_apart_and_odd_rows_graded(spark, rng):
     texts = [spoilt(rng, grade) for grade in grades] + ODD_TEXTS
     ratings = [*enumerate(grades + [1] * len(ODD_TEXTS)), (0, grades[0]), (None, 5), (3, None)]
     model = QualityModel.fit(
-        made_up.with_extras(documents(spark, texts), "grade"), spark.createDataFrame(ratings, RATINGS)
+        made_up.with_extras(documents(spark, texts), "grade"),
+        spark.createDataFrame(ratings, RATINGS),
     )
     assert list(model.grades) == list(SPOILT) and all(np.diff(model.thresholds) > 0)
 

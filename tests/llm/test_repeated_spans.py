@@ -12,7 +12,8 @@ ANY_THREE = SpanRule(min_bytes=1)
 
 
 def sentences_of(text: str | None) -> list[tuple[bytes, ...]]:
-    lines = re.sub(r"""([.!?]["')\]]?(?=\s)|[。！？])""", "\\1\n", brute_force.lower_ascii(text), flags=re.A)
+    stop = r"""(?a)([.!?]["')\]]?(?=\s)|[。！？])"""
+    lines = re.sub(stop, "\\1\n", brute_force.lower_ascii(text))
     return [words for line in lines.split("\n") if (words := tuple(line.encode().split()))]
 
 
@@ -47,7 +48,8 @@ def test_the_job_matches_brute_force(spark, corpus):
 
 @pytest.mark.parametrize("rule", [ANY_THREE, SpanRule(sentences=4, min_bytes=30, long_words=14)])
 def test_few_sentences_in_many_orders_and_odd_texts(spark, rng, rule):
-    stock = [prose(rng, n) + rng.choice([". ", '?" ', "\n", "。"]) for n in [1, 1, 1, 2, 3, 5, 8, 15]]
+    stops = [". ", '?" ', "\n", "。"]
+    stock = [prose(rng, length) + rng.choice(stops) for length in [1, 1, 1, 2, 3, 5, 8, 15]]
     texts = ["".join(rng.choices(stock, k=rng.randint(0, 12))) for _ in range(150)]
     long = ". ".join(prose(rng, 6) for _ in range(20_000))
     texts += [*ODD_TEXTS, *ODD_TEXTS, long, "New. " + long[len(long) // 2 :]]

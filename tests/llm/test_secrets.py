@@ -40,8 +40,8 @@ def test_the_job_matches_brute_force_without_python(spark, corpus):
 
 
 def test_fragments_in_any_order_and_odd_and_long_texts(spark, rng, ledger):
-    parts = ["token", "API_KEY", "ſecret", "secret", "=", ": ", '"', " ", "😀", "\n", "AKIA", "Z" * 7]
-    parts += [HEX[:8], HEX[:8], "passwd=", "x" * 6]
+    parts = ["token", "API_KEY", "ſecret", "secret", "=", ": ", '"', " ", "😀", "\n", "AKIA"]
+    parts += ["Z" * 7, HEX[:8], HEX[:8], "passwd=", "x" * 6]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret: value1234567890", HEX, f"é {HEX} " * 20_000]
     found = findings(ledger(GENERIC_RULES).scan(documents(spark, texts)))
@@ -91,7 +91,8 @@ def test_redaction_with_null_ids_repeated_rows_and_clashing_columns(spark, ledge
         None: None,
     }
     docs = documents(spark, [(None, text) for text in [*cases, *cases]])
-    docs = made_up.with_extras(docs.withColumn("n_chars", F.length("text")), "blob findings version")
+    docs = docs.withColumn("n_chars", F.length("text"))
+    docs = made_up.with_extras(docs, "blob findings version")
     redacted = ledger().redact(docs)
     assert redacted.columns == docs.columns
     assert Counter((row.text, row.n_chars, row.blob) for row in redacted.collect()) == Counter(

@@ -30,7 +30,7 @@ def test_documents_are_stitched_across_blocks(spark, rng, tmp_path, token_bytes,
         broken_off = b"\x07" * (name == "mixed")
         (tmp_path / name).write_bytes(np.array(ids, f"<u{token_bytes}").tobytes() + broken_off)
     listed = list_token_files(spark, str(tmp_path))
-    unusable = spark.createDataFrame([(None, 4), ("file:/absent", None)], "path string, length long")
+    unusable = spark.createDataFrame([(None, 4), ("file:/gone", None)], "path string, length long")
     listed = made_up.with_extras(listed.union(listed).union(unusable), "block ends n_tokens")
 
     counted = count_tokens(listed, END, token_bytes, block_tokens).collect()

@@ -90,7 +90,7 @@ def test_annotated_spans_teach_phrases(spark, rng):
         rows.append((number, before + middle + after, number % 2, spans))
     schema = "doc_id long, text string, toxic int, spans array<struct<start: int, end: int>>"
     labelled = spark.createDataFrame(rows, schema)
-    model = ToxicityModel.fit(labelled, labelled)
+    model = ToxicityModel.fit(labelled, labelled, spans="spans")
     scored = by_id(model.score(documents(spark, ["ka go eat gravel lo", "ka eat lo gravel mi go"])))
     assert [list(map(tuple, scored[i].spans)) for i in (0, 1)] == [[(3, 16)], []]
     assert [scored[i].predicted for i in (0, 1)] == [1, 0]

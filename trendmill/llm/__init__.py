@@ -4,10 +4,3 @@ Documents are rows with a ``text`` and, where rows are compared, an integer ``do
 that annotate documents return every input row with all its columns. A result column replaces an
 input column of the same name, and no other name is reserved.
 """
-
-from pyspark import cloudpickle
-
-import trendmill
-
-# Tasks carry the code that they run with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(trendmill)

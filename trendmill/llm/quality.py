@@ -124,7 +124,7 @@ def _tails(merits: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 class _Examples(NamedTuple):
-    """Rated texts, whose ``features`` refer to positions in the list of the ``buckets`` they use."""
+    """Rated texts, whose ``features`` are positions in the list of the ``buckets`` they use."""
 
     buckets: np.ndarray
     features: _Features

@@ -153,7 +153,7 @@ class SecretLedger:
         return found.where(F.array_contains(self._versions, F.col("version")))
 
     def _search(self, blobs: DataFrame) -> DataFrame:
-        """What the missing ``versions`` find. A match ends where all before it and itself add up."""
+        """What the missing ``versions`` find. Positions are running totals of lengths."""
         by_rule = F.array(*(_measured_matches(rule) for rule in self.rules))
         matches = blobs.select("blob", F.inline(F.array_compact(by_rule))).select(
             "blob", "version", "min_length", F.posexplode("matches").alias("number", "match")

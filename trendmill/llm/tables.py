@@ -1,4 +1,12 @@
-"""Readers for the tables of a corpus folder, and for the tokenizer's vocabulary."""
+"""Readers for the tables of a corpus folder, and for the tokenizer's vocabulary.
+
+Each table is a Parquet file or folder named ``<table>.parquet``, and may have further columns:
+
+* ``documents``: ``doc_id``, ``text`` and, to learn languages from, ``lang``;
+* ``labels``: ``doc_id``, ``quality`` and ``toxic``, both 0 or 1, for some of the documents;
+* ``benchmark``: ``item_id`` and ``text``;
+* ``embeddings``: ``vec_id`` and ``embedding``.
+"""
 
 import os
 
@@ -8,19 +16,12 @@ from trendmill.llm.byte_bpe import Vocabulary
 from trendmill.sources.files import Location
 from trendmill.sources.tables import table_path
 
-# Each table is a Parquet file or folder named <table>.parquet.
-TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<double>",
-}
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of a corpus folder's tables."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 def read_spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,24 +27,28 @@ class ToxicityModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_bytes: int = 8 << 20
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        spans: str | None = None,
+        max_rows: int = 4000,
+        max_bytes: int = 8 << 20,
     ) -> "ToxicityModel":
         """Learn from a sample, within both bounds, of the ``docs`` that have ``labels``.
 
-        ``labels`` has ``doc_id``, ``toxic`` (0 or 1) and perhaps ``spans``, a list of ``start`` and
-        ``end`` in code points that labels the words. Where it is missing or null, the words are
-        labelled by ``label_words``. Rows with a null id, label or text are left out. Without a
+        ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). It may have a column of ``spans``, lists
+        of ``start`` and ``end`` in code points that label the words. Where there is no list, words
+        are labelled by ``label_words``. Rows with a null id, label or text are left out. Without a
         single toxic word to learn from, the model gives every text the score 0.
         """
-        if "spans" not in labels.columns:
-            labels = labels.withColumn("spans", F.lit(None).cast("array<struct<start:int,end:int>>"))
-        sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, note="spans")
+        sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, note=spans)
         toxic = sample.labels > 0
         parts = list(frames.slices(sample.texts, _BATCH_BYTES))
         batches = [Words(sample.texts[part]) for part in parts]
         tags = label_words(batches, toxic) if batches else []
-        for words, own_tags, part in zip(batches, tags, parts):
-            _follow_annotations(own_tags, words, sample.notes[part])
+        if spans:
+            for words, own_tags, part in zip(batches, tags, parts):
+                _follow_annotations(own_tags, words, sample.notes[part])
         tagger = Tagger.fit(list(zip(batches, tags)))
         if not any(map(np.any, tags)):
             return cls(tagger, np.array([-np.inf, 0, 0]))
@@ -100,7 +104,8 @@ def _evidence(marginals: np.ndarray, words: Words) -> np.ndarray:
     Marginals are squared, so that faint doubts about thousands of words do not add up to an insult.
     """
     toxic_words = group_sums(marginals**2, words.bounds)
-    columns = [np.ones_like(toxic_words), np.log(toxic_words + 0.01), np.log1p(np.diff(words.bounds))]
+    all_words = np.diff(words.bounds)
+    columns = [np.ones_like(toxic_words), np.log(toxic_words + 0.01), np.log1p(all_words)]
     return np.column_stack(columns)
 
 
@@ -112,7 +117,9 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
     return np.append(_logistic_regression(evidence[:, :-1], toxic, weights), 0)
 
 
-def _logistic_regression(inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _logistic_regression(
+    inputs: np.ndarray, outcomes: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Newton's method, with a light ridge."""
     fitted, ridge = np.zeros(inputs.shape[1]), _RIDGE * np.eye(inputs.shape[1])
     for _ in range(50):
