@@ -9,9 +9,10 @@ from tests import made_up
 from tests.compare import physical_plan
 from trendmill.maintenance.snapshot import StoredSnapshot
 from trendmill.operators.csv_files import csv_records
+from trendmill.operators.joins import sieve
 from trendmill.operators.observations import last_observations, observations
 from trendmill.operators.ranking import shortlist, top_ranked
-from trendmill.operators.snapshots import latest_readings
+from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
 from trendmill.plans import feed
 from trendmill.plans.inputs import load_readings
 from trendmill.sources.scratch import materialize
@@ -56,6 +57,24 @@ def test_a_hot_video_is_spread_over_tasks(skewed, as_if_huge):
     assert largest_task_share(latest_readings(skewed)) < 0.12
 
 
+def test_a_sieve_loses_no_chosen_row_and_holds_back_nearly_all_others(skewed):
+    rows = skewed.withColumn("video_id", F.nullif("video_id", F.lit("hot")))
+    chosen = "video_id IS NULL OR views < 3000"
+    passing = sieve(rows, rows.where(chosen), VIDEO_DAY)
+    assert passing.where(chosen).count() == ROWS / 3 + 2000
+    assert passing.count() < ROWS / 3 + 2010
+
+
+def test_a_small_batch_meets_only_the_stored_rows_of_its_keys(spark, skewed, tmp_path):
+    snapshot = StoredSnapshot(spark, str(tmp_path), skewed.columns)
+    snapshot.load(skewed)
+    batch = materialize(skewed.where("video_id = '7'").select(*VIDEO_DAY), "batch")
+    current = snapshot.table.unless_outdated(batch)
+    assert len(current.collect()) == 1
+    above_the_stored_rows = physical_plan(current).split(str(tmp_path)[:30])[0]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_the_stored_rows.split("Exchange")[-1])
+
+
 def test_merging_does_not_rewrite_a_hot_videos_rows(spark, skewed, tmp_path):
     snapshot = StoredSnapshot(spark, str(tmp_path), skewed.columns)
     snapshot.load(skewed)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+# 2^27 bits, which tell some tens of millions of keys from the others.
+SIEVE_WORDS = 1 << 21
 
 
 def broadcast_if_small(
@@ -47,3 +49,23 @@ def pick(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     key_is_null = F.col(keys[0]).isNull()
     joined = join_on(rows, chosen.withColumn("_chosen_is_null", key_is_null), keys)
     return joined.where(F.col("_chosen_is_null").eqNullSafe(key_is_null)).drop("_chosen_is_null")
+
+
+def sieve(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is among the ``chosen``, and few others, without shuffling ``rows``.
+
+    The keys are broadcast as a Bloom filter of at most ``SIEVE_WORDS`` rows. The more keys there
+    are, the more other rows get through, but none is ever lost.
+    """
+    word = F.pmod("_hash", F.lit(SIEVE_WORDS))
+    bits = F.expr("shiftleft(1L, int(_hash >> 58)) | shiftleft(1L, int(_hash >> 52))")
+    hashed_keys, hashed_rows = (x.withColumn("_hash", F.xxhash64(*keys)) for x in (chosen, rows))
+    words = hashed_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return hashed_rows.join(F.broadcast(words), is_set).drop("_hash", "_word", "_bits")
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a frame's size is over its threshold for broadcasts."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > threshold

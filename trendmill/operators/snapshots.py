@@ -6,7 +6,8 @@ form one video.
 
 The latest days are found by aggregation, which shrinks a hot id on the map side, and are joined
 back on id *and* day, which spreads it over the calendar and lets adaptive execution split what
-remains. A window over the id would send all of its rows through one task.
+remains. A window over the id would send all of its rows through one task. A feed that may have
+to be shuffled for that join first passes a sieve, which holds back most undated and older rows.
 """
 
 from collections.abc import Mapping
@@ -15,7 +16,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.operators.joins import pick
+from trendmill.operators.joins import is_large, pick, sieve
+from trendmill.sources.scratch import materialize
 
 Grain = Literal["overall", "year", "month"]
 
@@ -50,6 +52,9 @@ def latest_readings(
     snapshots for one shuffle of the feed.
     """
     days = latest_days(readings, grain)
+    if is_large(readings):
+        days = materialize(days, "latest-days")
+        readings = sieve(readings, days, VIDEO_DAY)
     for name, coarser in (marks or {}).items():
         days = days.withColumn(name, F.lit(True) if coarser == grain else _is_latest(coarser))
     return pick(readings, days, VIDEO_DAY)
