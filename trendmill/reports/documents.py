@@ -8,8 +8,12 @@ no row ever holds a list. A document is one file of ordinary JSON with a line fo
     <tab> {"place":1,...}
     <tab>,{"place":2,...}
     ]
+    ,"comment_view_ratio":[
+    <tab><tab> {"place":1,...}
+    ]
     }
 
+The number of tabs is that of the section, so an entry's line can be read without the others.
 Tasks write the lines in sorted pieces, which are then joined as a stream. Reading splits the file
 again: the entry lines are parsed in parallel, and the few others form the document's *outline*.
 """
@@ -41,7 +45,6 @@ _ENTRY_FIELDS = [
 ENTRY = T.StructType(sorted(_ENTRY_FIELDS, key=lambda field: field.name))
 # Where a line stands in its file: the byte at which its split begins, and a number that rises.
 POSITION = "struct<split: bigint, line: bigint>"
-_SECTION_OPENING = r'^,"(\w+)":\[$'
 
 
 def _per_report(reports: Sequence[Report], sql: Callable[[Report], str | None]) -> Column:
@@ -75,8 +78,10 @@ def write_documents(entries: DataFrame, reports: Sequence[Report], folder: str)
     text = F.to_json(fields, {"timeZone": "UTC", "ignoreNullFields": "true"})
     # The last key lets a tie of any length be cut into several ranges.
     order = ["report_id", "section", "group_key", "place", "line", "copy"]
+    names = _per_report(reports, lambda r: f"array({', '.join(repr(s.name) for s in r.sections)})")
+    tabs = F.repeat(F.lit("\t"), F.array_position(names, F.col("section")).cast("int"))
     lines = entries.withColumns(
-        {"line": F.concat(F.lit("\t,"), text), "copy": F.monotonically_increasing_id()}
+        {"line": F.concat(tabs, F.lit(","), text), "copy": F.monotonically_increasing_id()}
     )
     root = Location(entries.sparkSession, folder)
     with root.staging_folder() as staging:
@@ -90,12 +95,12 @@ def write_documents(entries: DataFrame, reports: Sequence[Report], folder: str)
 
 def _pieces(report: Report, lines: Location) -> Iterator[str | tuple[Location, int]]:
     yield json.dumps({"id": report.id, "name": report.name}).removesuffix("}") + "\n"
-    for section in report.sections:
+    for number, section in enumerate(report.sections, 1):
         yield f',"{section.name}":[\n'
         folder = lines / f"section={section.name}"
         if names := sorted(folder.names(), key=len):
             # A section's first entry has a space in the place of its comma.
-            yield from ("\t ", (folder / names[0], len("\t,")))
+            yield from ("\t" * number + " ", (folder / names[0], number + 1))
             yield from ((folder / name, 0) for name in names[1:])
         yield "]\n"
     yield "}\n"
@@ -109,12 +114,14 @@ class DocumentFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         line = F.col("value")
-        entry = F.when(line.rlike(r"^\t[ ,]\{") & line.endswith("}"), F.substr(line, F.lit(3)))
+        tabs = F.length(F.regexp_extract(line, r"^(\t++)[ ,]\{", 1))
+        entry = F.when((tabs > 0) & line.endswith("}"), F.substr(line, tabs + 2))
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         self._lines = spark.read.text(f"{escape_glob(folder)}/[^_]*/*.json").select(
             F.col("_metadata.file_path").alias("file"),
             position.cast(POSITION).alias("position"),
             line,
+            tabs.alias("section_no"),
             F.when(F.json_object_keys(entry).isNotNull(), entry).alias("text"),
         )
 
@@ -132,7 +139,6 @@ class DocumentFiles:
         sections = F.map_filter(arrays, lambda key, _: members[key].startswith("["))
         named = F.concat(F.map_keys("sections"), F.lit(["id", "name"]))
         others = F.map_filter(members, lambda key, _: ~F.array_contains(named, key))
-        openings = F.filter("lines", lambda line: line.value.rlike(_SECTION_OPENING))
         return (
             self._lines.where(F.col("text").isNull())
             .groupBy("file")
@@ -145,7 +151,6 @@ class DocumentFiles:
                 members["name"].alias("name"),
                 "sections",
                 others.alias("members"),
-                openings.alias("openings"),
             )
         )
 
@@ -153,11 +158,10 @@ class DocumentFiles:
         """Per entry of some or all files: ``id``, ``section``, ``position`` and JSON ``text``."""
         if outlines is None:
             outlines = materialize(self.outlines(), "outlines")
-        opened = F.filter("openings", lambda line: line.position < F.col("position"))
-        section = F.regexp_extract(F.try_element_at(opened, F.lit(-1)).value, _SECTION_OPENING, 1)
+        section = F.coalesce(F.try_element_at("names", "section_no"), F.lit(""))
         on_own_lines = pick(
             self._lines.where(F.col("text").isNotNull()),
-            outlines.select("file", "id", "openings"),
+            outlines.select("file", "id", F.map_keys("sections").alias("names")),
             ["file"],
         ).select("id", section.alias("section"), "position", "text")
         in_outline = (
