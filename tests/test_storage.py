@@ -93,6 +93,17 @@ def test_a_greater_sequence_replaces_and_an_equal_one_adds(spark, tmp_path, rows
     assert_same_rows(table.replaced_by("third"), [("b", 5), ("b", 5), ("c", 6)])
 
 
+def test_small_upserts_are_merged_without_rewriting_the_table(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_batches=2)
+    stored = [(str(number), number) for number in range(40)]
+    table.upsert(rows(*stored), "first")
+    table.upsert(rows(("0", 0), ("1", -1)), "second", delete_where=F.col("amount") == 0)
+    table.upsert(rows(("1", -2)), "third")
+    table.upsert(rows(("new", 1)), "fourth")
+    assert_same_rows(table.written_by(table.last_label()), [("1", -2), ("new", 1)])
+    assert_same_rows(table.read(), [("1", -2), *stored[2:], ("new", 1)])
+
+
 def test_replaced_partitions_are_not_even_opened(spark, tmp_path, rows):
     table = PartitionTable(spark, str(tmp_path / "odd [name]"), SCHEMA, partition_by=["key"])
     table.replace_partitions(rows(("a", 1), ("b/c", 2), (None, 3)), "first")

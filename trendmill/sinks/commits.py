@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from trendmill.sources.files import Location, escape_glob
 
-# A batch adds to the ones before it, or takes the place of them all.
-DELTA, FULL = "delta", "full"
+# A batch adds to the ones before it, takes the place of them all, or of all but the first of them.
+DELTA, FULL, MERGED = "delta", "full", "merged"
 
 
 class Commit(NamedTuple):
@@ -47,12 +47,15 @@ class CommitLog:
 
     def live_batches(self, before: str | None = None) -> list[str]:
         """The batches that make up the table now, or just before the one labelled ``before``."""
-        batches = []
-        for version in reversed(range(self._version_of.get(before, self.version()))):
-            batches.append(self._commits[version].batch)
-            if self._commits[version].kind == FULL:
-                break
-        return batches[::-1]
+        end, batches, merged = self.version(), [], False
+        for version in reversed(range(self._version_of.get(before, end))):
+            batch, kind, _ = self._commits[version]
+            if kind == FULL or version == 0:
+                return [batch, *reversed(batches)]
+            if not merged:
+                batches.append(batch)
+                merged = kind == MERGED
+        return []
 
     def next_batch(self) -> str:
         """A name for the next write, which no earlier attempt at it has had."""

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendmill.operators.joins import join_on
-from trendmill.sinks.commits import DELTA, FULL, CommitLog
+from trendmill.sinks.commits import DELTA, FULL, MERGED, CommitLog
 from trendmill.sources.files import Location, escape_glob
 from trendmill.sources.tables import no_rows
 
 _BATCH = "batch"
 _DELETED = "deleted"
+_REWRITE_FROM_SHARE = 0.25
 
 
 class StoredTable:
@@ -133,7 +134,8 @@ class KeyedTable(StoredTable):
 
     An upsert writes only the keys it names, so its cost follows the batch and not the table.
     Readers hide the replaced rows with one anti join against the later batches' keys. After
-    ``max_batches`` upserts the table is compacted, which keeps that join small.
+    ``max_batches`` upserts these batches are merged into one. The whole table is written again only
+    once they have grown to a quarter of its size.
 
     Normally a later batch replaces an earlier one. With ``sequence_by`` a greater value in that
     column replaces a lesser one, and rows with an equal value are added beside the stored ones.
@@ -164,8 +166,14 @@ class KeyedTable(StoredTable):
         """
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._write(rows.withColumn(_DELETED, deleted), label, DELTA)
-        if len(self._log.live_batches()) > self._max_batches:
+        first, *later = self._log.live_batches()
+        if len(later) < self._max_batches:
+            return
+        if self._scan(later).count() >= _REWRITE_FROM_SHARE * self._scan([first]).count():
             self.compact()
+        else:
+            changes = self._unless_replaced(self._scan(later), self._scan(later[1:]))
+            self._write(changes, f"compaction-{self.version()}", MERGED)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``rows``."""
