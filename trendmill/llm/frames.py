@@ -85,11 +85,14 @@ def attach(
     Null keys match each other. The other columns of ``facts`` are added to the documents.
     """
     name = unused_name()
-    hidden = {key: unused_name() for key in keys}
+    own, theirs = ([unused_name() for _ in keys] for _ in range(2))
     values = F.struct(*(column for column in facts.columns if column not in keys))
-    right = facts.select(*(F.col(key).alias(hidden[key]) for key in keys), values.alias(name))
-    joined = docs.join(right, [keys[key].eqNullSafe(F.col(hidden[key])) for key in keys], how)
-    return _unpack(joined.drop(*hidden.values()), name) if name in joined.columns else joined
+    # With the keys in columns of their own, a text that only they need stays out of the shuffle.
+    left = docs.withColumns(dict(zip(own, keys.values())))
+    right = facts.select(*keys, values).toDF(*theirs, name)
+    same_keys = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip(own, theirs)]
+    joined = left.join(right, same_keys, how).drop(*own, *theirs)
+    return _unpack(joined, name) if name in joined.columns else joined
 
 
 def keep_where(
