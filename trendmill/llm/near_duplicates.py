@@ -115,8 +115,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
         .where("nodes > 1")
         .drop("nodes")
     )
-    shared = broadcast_if_small(materialize(shared, "shared-buckets"), row_bytes=48)
-    return materialize(entries.join(shared, "bucket"), "bucket-entries")
+    return materialize(join_on(entries, shared, ["bucket"], "inner"), "bucket-entries")
 
 
 def _visits_to_firsts(buckets: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -133,7 +132,7 @@ def _visits_to_firsts(buckets: DataFrame, nodes: DataFrame, minhash: MinHash) ->
 
 
 def _packed(components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All nodes with their ``component``, its ``weight`` and the ``part`` of it that they are in."""
+    """All nodes with their ``component``, its ``weight`` and their ``part`` of it."""
     placed = nodes.drop("bands").join(materialize(components, "components"), "node", "left")
     weight = F.greatest("n_shingles", F.lit(PACK_SHINGLES // NODES_PER_LANE))
     linked = placed.where(F.col("component").isNotNull())
@@ -155,6 +154,7 @@ def _visits_between_groups(buckets: DataFrame, members: DataFrame, minhash: MinH
     )
     entries = join_on(entries, mixed, ["bucket"], "inner")
     entries = entries.join(members.select("node", "signature", *_PACK), "node")
+    entries = materialize(entries, "mixed-buckets")
     packs = (
         entries.where("rank != lightest")
         .groupBy("bucket", _one_lane(*_PACK), F.col("rank").alias("pack_rank"), *_PACK)
