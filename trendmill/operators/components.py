@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.operators.joins import join_on
 from trendmill.sources.scratch import materialize
 
 
@@ -12,9 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, the name of one of the component's nodes. Nodes that are
     linked only to themselves are absent.
 
-    In every step each node merges into the neighbour that draws the lowest lot. That removes a
-    constant share of the nodes on average, so even a long chain takes a logarithmic number of
-    steps. Lots are hashes, hence the same when a task is run again, and every step is stored.
+    In every step each node merges into the one that draws the lowest lot within two links of it.
+    A star then takes one step, and even a long chain only a logarithmic number. Lots are hashes,
+    hence the same when a task is run again, and every step is stored.
     """
     merges = []
     links = _distinct_links(links)
@@ -40,10 +41,11 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name"))
-
-    ends = links.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lowest")
+    arcs = links.union(links.select("b", "a")).toDF("node", "neighbour")
+    lots = (
+        F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("name"))
+        for end in arcs.columns
     )
-    return ends.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
+    around = arcs.groupBy("neighbour").agg(F.min(F.least(*lots)).alias("lowest"))
+    reached = join_on(arcs, around, ["neighbour"])
+    return reached.groupBy("node").agg(F.min("lowest")["name"].alias("component"))
