@@ -8,6 +8,7 @@ from tests.llm.made_up import ODD_TEXTS, by_id, documents, edited, prose
 from trendmill.llm import near_duplicates, queries
 from trendmill.llm.minhash import MinHash
 from trendmill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from trendmill.sources.scratch import materialize
 
 PAIRS = MinHash(shingle_words=2)
 
@@ -40,6 +41,25 @@ def test_no_link_is_lost_in_crowded_buckets_chains_and_odd_texts(spark, rng, mon
     assert_matches_brute_force(result, dict(enumerate(texts)), width=2)
 
 
+def test_copies_that_resemble_only_their_original_are_not_paired_up(spark, rng, monkeypatch):
+    original = made_up.words(rng, 200)
+    texts = [" ".join(original)]
+    for copy in range(600):
+        changed = rng.sample(range(0, 200, 2), 8)
+        texts.append(" ".join(f"{copy}" if i in changed else w for i, w in enumerate(original)))
+    largest = Counter()
+
+    def counted(rows, purpose: str):
+        stored = materialize(rows, purpose)
+        largest[purpose] = max(largest[purpose], stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "materialize", counted)
+    groups = near_duplicate_groups(documents(spark, texts), PAIRS)
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert len(texts) < largest["seats"] < 20 * len(texts)
+
+
 @pytest.mark.parametrize("bits", [1, 4])
 def test_the_estimate_is_corrected_for_equal_low_bits(spark, bits):
     minhash = MinHash(shingle_words=1, minima=1024, bits=bits)

@@ -78,12 +78,10 @@ class MinHash:
         width = min(self.shingle_words, len(words))
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(width)))))
 
-    def is_similar_to_any(self, own: set[bytes], others: list[set[bytes]]) -> bool:
+    def is_similar(self, intersections: np.ndarray, unions: np.ndarray) -> np.ndarray:
         """The exact test, in whole numbers."""
-        part, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        return any(
-            len(own & other) * (whole + part) >= part * (len(own) + len(other)) for other in others
-        )
+        part, whole = Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+        return whole * intersections >= part * unions
 
     def _shingle_hashes(self, strings: pa.Array) -> list[np.ndarray]:
         texts = Texts.of(strings).lower_ascii()

@@ -8,18 +8,21 @@ are never listed, because only the connected groups matter:
 2. In buckets that still hold several groups, the nodes of each group are compared with those of the
    larger groups, so that no link is lost. The nodes of one group are not compared again.
 
-In both passes a *guest* node visits a *pack*, a bounded part of one group, and one confirmed link
-to any of its nodes is enough. Work is spread over *lanes* of bounded size, however hot a bucket is.
+In both passes a *guest* node visits a *pack* of neighbouring nodes, and is compared with all of
+them in one task. Work is spread over *lanes* of bounded size, however hot a bucket is.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.llm import frames
+from trendmill.llm.arrays import bounds_of, group_sums
 from trendmill.llm.minhash import MinHash
 from trendmill.operators.components import connected_components
 from trendmill.operators.joins import broadcast_if_small, join_on
@@ -28,7 +31,8 @@ from trendmill.sources.scratch import materialize
 # A pack holds about so many shingles, each node counting as at least 1/NODES_PER_LANE of them.
 PACK_SHINGLES = 1 << 17
 NODES_PER_LANE = 256
-_PACK = ["component", "part"]
+_PACK = ["pack", "part"]
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 _DIGEST_ROW_BYTES = 64
 
 
@@ -68,24 +72,16 @@ def _group_texts(docs: DataFrame, minhash: MinHash) -> DataFrame:
         "minhash-nodes",
     )
     buckets = _shared_buckets(nodes)
-    confirmed = partial(_confirmed_links, texts=texts, nodes=nodes, minhash=minhash)
+    nodes = nodes.drop("bands").withColumn("component", F.col("node"))
+    for plan_visits in (_visits_to_firsts, _visits_between_groups):
+        visits, packs = plan_visits(buckets, nodes, minhash)
+        nodes = _merged(nodes, _confirmed_links(visits, packs, texts, nodes, minhash))
 
-    visits = materialize(_visits_to_firsts(buckets, nodes, minhash), "first-visits")
-    firsts = visits.select(F.col("component").alias("node"), *_PACK).distinct()
-    members = _packed(connected_components(confirmed(visits, firsts)), nodes)
-
-    visits = materialize(_visits_between_groups(buckets, members, minhash), "further-visits")
-    merged = connected_components(confirmed(visits, members)).toDF("component", "merged")
-
-    placed = members.join(merged, "component", "left").withColumn(
-        "component", F.coalesce("merged", "component")
-    )
-    placed = materialize(placed.drop("signature"), "placed-nodes")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
-    groups = placed.groupBy("component").agg(
+    groups = nodes.groupBy("component").agg(
         F.min(order).alias("leader"), F.sum("rows").alias("group_rows")
     )
-    return join_on(placed, groups, ["component"]).select(
+    return join_on(nodes, groups, ["component"]).select(
         "digest",
         "n_shingles",
         "group_rows",
@@ -118,90 +114,130 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(join_on(entries, shared, ["bucket"], "inner"), "bucket-entries")
 
 
-def _visits_to_firsts(buckets: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _visits_to_firsts(
+    buckets: DataFrame, nodes: DataFrame, minhash: MinHash
+) -> tuple[DataFrame, DataFrame]:
+    """The packs that each node visits, and the nodes of each pack: here, one bucket's first."""
     signatures = nodes.select("node", "signature")
-    return (
+    visits = materialize(
         buckets.where("node != first")
-        .select("node", F.col("first").alias("component"))
+        .select("node", F.col("first").alias("pack"))
         .distinct()
         .join(signatures, "node")
-        .join(signatures.toDF("component", "other"), "component")
+        .join(signatures.toDF("pack", "other"), "pack")
         .where(minhash.may_be_similar(F.col("signature"), F.col("other")))
-        .select("node", F.col("node").alias("home"), "component", F.lit(0).alias("part"))
+        .select("node", "pack", F.lit(0).alias("part")),
+        "visits",
+    )
+    return visits, visits.select(F.col("pack").alias("node"), *_PACK).distinct()
+
+
+def _visits_between_groups(
+    buckets: DataFrame, nodes: DataFrame, minhash: MinHash
+) -> tuple[DataFrame, DataFrame]:
+    """A node visits the packs that hold a close node of its bucket from a group of higher rank."""
+    entries = _mixed_buckets(buckets, nodes)
+    hosts, guests = entries.where("rank != lowest"), entries.where("rank != highest")
+    packs = _packs(hosts)
+    offers = (
+        hosts.join(packs, "node")
+        .groupBy("bucket", _one_lane(*_PACK), *_PACK)
+        .agg(F.collect_list(F.struct("rank", "signature")).alias("hosts"))
     )
 
+    def is_worth_a_visit(host: Column) -> Column:
+        close = minhash.may_be_similar(F.col("signature"), host["signature"])
+        return (host["rank"] > F.col("rank")) & close
 
-def _packed(components: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All nodes with their ``component``, its ``weight`` and their ``part`` of it."""
-    placed = nodes.drop("bands").join(materialize(components, "components"), "node", "left")
-    weight = F.greatest("n_shingles", F.lit(PACK_SHINGLES // NODES_PER_LANE))
-    linked = placed.where(F.col("component").isNotNull())
-    weights = linked.groupBy("component").agg(F.sum(weight).alias("weight"))
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
-    weighed = join_on(placed, weights, ["component"]).fillna({"weight": 1})
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / PACK_SHINGLES))
-    return materialize(weighed.withColumn("part", part), "packed-nodes")
+    guests = guests.select("bucket", "node", "rank", "signature", _every_lane())
+    worthwhile = F.exists("hosts", is_worth_a_visit)
+    visits = join_on(guests, offers, ["bucket", "lane"], "inner", worthwhile)
+    return materialize(visits.select("node", *_PACK).distinct(), "visits"), packs
 
 
-def _visits_between_groups(buckets: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each node visits the packs of heavier groups that have a close signature in its bucket."""
-    members = members.withColumn("rank", F.struct("weight", "component"))
-    entries = buckets.join(members.select("node", "rank"), "node")
+def _mixed_buckets(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of the buckets that hold several groups. The larger group has the higher rank."""
+    sizes = nodes.groupBy("component").count().where("count > 1")
+    rank = F.struct(F.coalesce("count", F.lit(1)).alias("nodes"), "component").alias("rank")
+    entries = buckets.join(join_on(nodes, sizes, ["component"]).select("node", rank), "node")
+    entries = materialize(entries, "ranked-entries")
     mixed = (
         entries.groupBy("bucket")
-        .agg(F.min("rank").alias("lightest"), F.max("rank").alias("heaviest"))
-        .where("lightest != heaviest")
+        .agg(F.min("rank").alias("lowest"), F.max("rank").alias("highest"))
+        .where("lowest != highest")
     )
     entries = join_on(entries, mixed, ["bucket"], "inner")
-    entries = entries.join(members.select("node", "signature", *_PACK), "node")
-    entries = materialize(entries, "mixed-buckets")
-    packs = (
-        entries.where("rank != lightest")
-        .groupBy("bucket", _one_lane(*_PACK), F.col("rank").alias("pack_rank"), *_PACK)
-        .agg(F.collect_list("signature").alias("signatures"))
-    )
-    guests = entries.where("rank != heaviest").select(
-        "bucket", "node", "rank", "signature", _every_lane()
-    )
-    close = F.exists("signatures", lambda other: minhash.may_be_similar(F.col("signature"), other))
-    worthwhile = (F.col("rank") < F.col("pack_rank")) & close
-    visits = join_on(guests, packs, ["bucket", "lane"], "inner", worthwhile)
-    return visits.select("node", F.col("rank.component").alias("home"), *_PACK).distinct()
+    sketches = nodes.select("node", "n_shingles", "signature")
+    return materialize(entries.join(sketches, "node"), "mixed-buckets")
+
+
+def _packs(entries: DataFrame) -> DataFrame:
+    """Nodes with the same least neighbour make up a ``pack``, which is cut into bounded parts."""
+    weight = F.greatest(F.max("n_shingles"), F.lit(PACK_SHINGLES // NODES_PER_LANE))
+    nodes = entries.groupBy("node").agg(F.min("first").alias("pack"), weight.alias("weight"))
+    sizes = nodes.groupBy("pack").agg(F.ceil(F.sum("weight") / PACK_SHINGLES).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    return materialize(join_on(nodes, sizes, ["pack"]).select("node", "pack", part), "packs")
 
 
 def _confirmed_links(
-    visits: DataFrame, members: DataFrame, texts: DataFrame, nodes: DataFrame, minhash: MinHash
+    visits: DataFrame, packs: DataFrame, texts: DataFrame, nodes: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """Bring the texts of packs and their guests together, and link the groups that are similar."""
     lanes = visits.groupBy(*_PACK).agg(_lanes())
-    guests = join_on(visits, lanes, _PACK).select("node", *_PACK, _one_lane("node"), "home")
-    hosts = members.join(lanes, _PACK).select("node", *_PACK, _every_lane())
-    seats = guests.unionByName(hosts, allowMissingColumns=True)
-    seats = materialize(seats.join(nodes.select("node", "digest"), "node"), "seats")
+    guests = join_on(visits, lanes, _PACK).select("node", *_PACK, _one_lane("node"), F.lit(True))
+    hosts = packs.join(lanes, _PACK).select("node", *_PACK, _every_lane(), F.lit(False))
+    seats = guests.union(hosts).toDF("node", *_PACK, "lane", "is_guest")
+    seats = materialize(seats.join(nodes.select("node", "digest", "component"), "node"), "seats")
     needed = broadcast_if_small(seats.select("digest"), _DIGEST_ROW_BYTES)
     return (
         texts.join(needed, "digest", "left_semi")
         .dropDuplicates(["digest"])
         .join(seats, "digest")
-        .select(*_PACK, "lane", "home", frames.text().cast("binary").alias("text"))
+        .select(*_PACK, "lane", "is_guest", "component", frames.text().cast("binary"))
         .repartition(*_PACK, "lane")
-        .sortWithinPartitions(*_PACK, "lane", F.col("home").asc_nulls_first())
+        .sortWithinPartitions(*_PACK, "lane", "is_guest")
         .mapInArrow(partial(_compare_sets, minhash), "a long, b long")
     )
 
 
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    labels = connected_components(links).toDF("component", "merged")
+    moved = nodes.join(labels, "component", "left")
+    moved = moved.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    return materialize(moved, "merged-nodes")
+
+
 def _compare_sets(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold the sets of one pack, which come first and have no ``home``, while its guests pass."""
-    current, pack, linked = None, [], None
-    for batch in batches:
-        homes, components = [], []
-        for component, part, lane, home, text in zip(*batch.to_pydict().values()):
-            if (component, part, lane) != current:
-                current, pack, linked = (component, part, lane), [], None
-            if home is None:
-                pack.append(minhash.shingles(text))
-            elif home != linked and minhash.is_similar_to_any(minhash.shingles(text), pack):
-                linked = home
-                homes.append(home)
-                components.append(component)
-        yield pa.record_batch([homes, components], pa.schema({"a": pa.int64(), "b": pa.int64()}))
+    """Hold the sets of one pack, whose rows come first in their lane, while its guests pass."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (*_, is_guest), seats in groupby(rows, key=lambda row: row[:-2]):
+        sets = ((component, minhash.shingles(text)) for *_, component, text in seats)
+        if not is_guest:
+            pack = _Pack(minhash, sets)
+        elif links := {(own, other) for own, found in sets for other in pack.join(found)}:
+            yield pa.record_batch(list(zip(*links)), _LINKS)
+
+
+class _Pack:
+    """The full sets of some nodes, as numbers of shingles, with the groups that they are in."""
+
+    def __init__(self, minhash: MinHash, sets: Iterator[tuple[int, set[bytes]]]):
+        self._minhash, self._numbers = minhash, {}
+        groups, sizes, members = [], [], []
+        for group, shingles in sets:
+            groups.append(group)
+            sizes.append(len(shingles))
+            members += [self._numbers.setdefault(each, len(self._numbers)) for each in shingles]
+        self._groups, self._sizes, self._members = map(np.array, (groups, sizes, members))
+
+    def join(self, shingles: set[bytes]) -> list[int]:
+        """The groups that a guest links with. They count as one afterwards, so links stay few."""
+        held = np.zeros(len(self._numbers) + 1, bool)
+        held[[self._numbers.get(each, -1) for each in shingles]] = True
+        common = group_sums(held[self._members], bounds_of(self._sizes), np.int64)
+        similar = self._minhash.is_similar(common, len(shingles) + self._sizes - common)
+        linked = sorted(set(self._groups[similar].tolist()))
+        for group in linked[1:]:
+            self._groups[self._groups == group] = linked[0]
+        return linked
