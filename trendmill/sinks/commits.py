@@ -26,16 +26,18 @@ class CommitLog:
         self._folder = Location(spark, f"{table}/_commits")
         self._commits: dict[int, Commit] = {}
         self._version_of: dict[str, int] = {}
+        self._next = 0
 
     def version(self) -> int:
         """The number of commits."""
-        while markers := self._markers(f"{len(self._commits):08d}" if self._commits else "*"):
+        while markers := self._markers(f"{self._next:08d}" if self._next else "*"):
             for marker in markers:
                 *_, version, name = marker.split("/")
                 batch, kind, label = map(unquote, name.split(","))
                 self._version_of[label] = int(version)
                 self._commits[int(version)] = Commit(batch, kind, label)
-        return len(self._commits)
+            self._next = int(version) + 1
+        return self._next
 
     def last(self) -> Commit | None:
         return self._commits.get(self.version() - 1)
