@@ -5,7 +5,10 @@
 The corpus folder holds the tables ``documents``, ``labels`` and ``benchmark``, and TOKENIZER_DIR
 names the folder of the vocabulary. Every stage reads the Parquet files that the one before it wrote
 to the shared folder, so a lost executor costs only its own tasks. All stages but the last return
-the columns that they were given. An empty table passes through all of them as an empty table.
+the columns that they were given, whatever their names.
+
+Every stage reads texts of any length whole, accepts nulls in any column and turns an empty table
+into an empty one. Repeated rows share their fate, except that deduplication keeps only one.
 """
 
 import argparse
