@@ -1,5 +1,8 @@
 """The command line, driven the way a scheduler would drive it."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -67,6 +70,28 @@ def test_strays_show_in_the_ledger(spark, run, drop, tmp_path):
     assert_same_rows(statuses, [("finished",), ("finished",), ("ignored",)])
 
 
+def test_a_running_job_notices_a_file_in_a_folder_that_was_empty(spark, run, tmp_path):
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline and not running.done(), running.exception(0)
+            time.sleep(0.2)
+
+    (tmp_path / "drop").mkdir()
+    job = ("ingest", "ledger", "--drop-folder", tmp_path / "drop", "--out", tmp_path / "job")
+    ledger = FileLedger(spark, str(tmp_path / "job")).ledger
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run, *job, "--every", 1)
+        try:
+            wait_for(lambda: spark.streams.active)
+            (tmp_path / "drop" / "videos_late.csv").touch()
+            wait_for(ledger.version)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(ledger.read().select("file_name", "status"), [("videos_late.csv", "finished")])
+
+
 def test_a_drained_folder_is_left_empty(run, drop, tmp_path):
     run("drain", "--drop-folder", drop, "--out", tmp_path / "out")
     assert not list(drop.iterdir()) and len(list(tmp_path.glob("out/finished/*/*.csv"))) == 2

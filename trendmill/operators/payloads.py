@@ -33,7 +33,7 @@ def with_payload_members(records: DataFrame, members: Sequence[str]) -> DataFram
 
     ``from_json`` stops at the end of the first object and ignores whatever follows. To notice
     that, a seal member is slipped in before the payload's last brace: the parser reaches it only
-    if that brace is the one that closes the first object. It also rounds numbers, so these
+    if that brace is the one that closes the first object. It also loses digits of numbers, so these
     pass through it as texts, between marks that are taken off again.
     """
     mark = uuid.uuid4().hex
