@@ -10,7 +10,7 @@ from trendmill.llm import queries
 from trendmill.llm.arrays import Texts
 from trendmill.llm.cross_parsing import SuffixAutomaton
 from trendmill.llm.language import LanguageModel
-from trendmill.llm.training import labelled_sample
+from trendmill.llm.training import Sample, labelled_sample
 
 SYLLABLES = {"aa": "ka lo mi ne su", "bb": "ak ol im en us", "cc": "да не ко ли ра"}
 SCHEMA = "doc_id long, text string, lang string"
@@ -78,9 +78,10 @@ def test_empty_tables(spark):
 def test_a_sample_keeps_its_bounds_and_ignores_the_order_of_rows(spark, rng):
     docs = documents(spark, [prose(rng, 20) for _ in range(1000)] + [(3, "copy")] * 500)
     labels = docs.select("doc_id", (F.col("doc_id") % 20 == 0).alias("rare"))
-    by_rows = labelled_sample(docs, labels, "rare", max_rows=60, max_bytes=1 << 20)
+    by_rows = Sample.of(labelled_sample(docs, labels, "rare", 60, 1 << 20).toArrow())
     assert len(by_rows.texts) == 60 and 20 <= by_rows.labels.sum() <= 40
     assert round(by_rows.weights.sum()) == 1000
-    by_bytes = labelled_sample(docs.repartition(5), labels.repartition(7), "rare", 60, 2000)
+    shuffled = docs.repartition(5), labels.repartition(7)
+    by_bytes = Sample.of(labelled_sample(*shuffled, "rare", max_rows=60, max_bytes=2000).toArrow())
     assert 1700 < len(Texts.of(by_bytes.texts).data) <= 2000
     assert set(by_bytes.texts.to_pylist()) <= set(by_rows.texts.to_pylist())

@@ -5,6 +5,7 @@ describe in that language. The language with the shortest description wins.
 """
 
 import zlib
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from trendmill.llm import frames
 from trendmill.llm.arrays import Texts, bounds_of, group_sums
 from trendmill.llm.cross_parsing import BREAK, SuffixAutomaton
-from trendmill.llm.training import labelled_sample
+from trendmill.llm.training import Sample, labelled_sample, learn
 
 UNDETERMINED = "und"
 _PASSAGE_BYTES = 256
@@ -40,18 +41,8 @@ class LanguageModel(NamedTuple):
         texts. A task needs about 250 bytes of memory for each of them.
         """
         sample = labelled_sample(docs, docs, "lang", max_rows, max_bytes, on=("doc_id", "lang"))
-        automata = {}
-        for language in sorted(set(sample.labels)):
-            texts = _normalised(sample.texts.filter(sample.labels == language))
-            passages = {
-                text[start : start + _PASSAGE_BYTES]
-                for text in texts.to_arrow(pa.binary()).to_pylist()
-                for start in range(0, len(text), _PASSAGE_BYTES)
-            }
-            mixed = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
-            if mixed:
-                automata[language] = SuffixAutomaton(bytes([BREAK]).join(mixed)[:language_bytes])
-        return cls(automata)
+        known = learn(sample, partial(_known_texts, language_bytes)) or {}
+        return cls({language: SuffixAutomaton(text) for language, text in known.items() if text})
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score`` and its ``entropy`` in bits per byte.
@@ -78,6 +69,20 @@ class LanguageModel(NamedTuple):
         }
 
 
+def _known_texts(language_bytes: int, sample: Sample) -> dict[str, bytes]:
+    known = {}
+    for language in sorted(set(sample.labels)):
+        texts = _normalised(sample.texts.filter(sample.labels == language))
+        passages = {
+            text[start : start + _PASSAGE_BYTES]
+            for text in texts.to_arrow(pa.binary()).to_pylist()
+            for start in range(0, len(text), _PASSAGE_BYTES)
+        }
+        mixed = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
+        known[language] = bytes([BREAK]).join(mixed)[:language_bytes]
+    return known
+
+
 def _normalised(strings: pa.Array) -> Texts:
     """Lower-case words that are one space apart, so that layout and numbers have no say."""
     letters = Texts.of(strings).letters()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendmill.llm import frames
 from trendmill.llm.arrays import Texts, byte_table, mix, owners
-from trendmill.llm.training import adagrad, labelled_sample, sigmoid
+from trendmill.llm.training import Sample, adagrad, labelled_sample, learn, sigmoid
 
 FEATURE_BITS = 20
 _BUCKETS = 1 << FEATURE_BITS
@@ -78,17 +78,8 @@ class QualityModel(NamedTuple):
         Rows with a null id, grade or text are left out, and a document with two grades is an
         example of both. With one grade every text gets it, and without any, grade 0.
         """
-        sample = labelled_sample(docs, ratings, "grade", max_rows, max_bytes)
-        grades, levels = np.unique(sample.labels.astype(float), return_inverse=True)
-        if len(grades) < 2:
-            return cls(np.append(grades, 0)[:1], np.zeros(0), np.zeros(_BUCKETS, np.float32))
-        importance = sample.weights / sample.weights.mean()
-        batches = [
-            _Examples.of(sample.texts[part], levels[part], importance[part])
-            for part in frames.slices(sample.texts, _BATCH_BYTES)
-        ]
-        fitted = adagrad(np.zeros(_BUCKETS + len(grades) - 1), batches, _gradient, _STEPS, _RATE)
-        return cls(grades, _thresholds(fitted), fitted[:_BUCKETS].astype(np.float32))
+        fitted = learn(labelled_sample(docs, ratings, "grade", max_rows, max_bytes), _fit)
+        return cls(*(fitted or _only_grade(0.0)))
 
     def grade(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
         """Add ``expected_grade``, the ``tail_probability`` of ``min_grade`` or more, and ``keep``.
@@ -112,6 +103,23 @@ class QualityModel(NamedTuple):
         return graded.withColumn("keep", F.col("tail_probability") >= min_probability)
 
 
+def _fit(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    grades, levels = np.unique(sample.labels.astype(float), return_inverse=True)
+    if len(grades) == 1:
+        return _only_grade(grades[0])
+    importance = sample.weights / sample.weights.mean()
+    batches = [
+        _Examples.of(sample.texts[part], levels[part], importance[part])
+        for part in frames.slices(sample.texts, _BATCH_BYTES)
+    ]
+    fitted = adagrad(np.zeros(_BUCKETS + len(grades) - 1), batches, _gradient, _STEPS, _RATE)
+    return grades, _thresholds(fitted), fitted[:_BUCKETS].astype(np.float32)
+
+
+def _only_grade(grade: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.array([grade]), np.zeros(0), np.zeros(_BUCKETS, np.float32)
+
+
 def _thresholds(parameters: np.ndarray) -> np.ndarray:
     """The weights are followed by the first threshold and the logarithms of the gaps after it."""
     return np.cumsum(np.append(parameters[_BUCKETS], np.exp(parameters[_BUCKETS + 1 :])))

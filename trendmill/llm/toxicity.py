@@ -1,5 +1,6 @@
 """Toxic spans by a linear-chain CRF, and a score for the document out of its marginals."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from trendmill.llm import frames
 from trendmill.llm.arrays import covered, group_sums, lists, owners, runs
 from trendmill.llm.crf import Tagger, Words
 from trendmill.llm.toxic_words import label_words
-from trendmill.llm.training import labelled_sample, sigmoid
+from trendmill.llm.training import Sample, labelled_sample, learn, sigmoid
 
 THRESHOLD = 0.7
 _BATCH_BYTES = 1 << 17
@@ -42,18 +43,9 @@ class ToxicityModel(NamedTuple):
         single toxic word to learn from, the model gives every text the score 0.
         """
         sample = labelled_sample(docs, labels, "toxic", max_rows, max_bytes, note=spans)
-        toxic = sample.labels > 0
-        parts = list(frames.slices(sample.texts, _BATCH_BYTES))
-        batches = [Words(sample.texts[part]) for part in parts]
-        tags = label_words(batches, toxic) if batches else []
-        if spans:
-            for words, own_tags, part in zip(batches, tags, parts):
-                _follow_annotations(own_tags, words, sample.notes[part])
-        tagger = Tagger.fit(list(zip(batches, tags)))
-        if not any(map(np.any, tags)):
-            return cls(tagger, np.array([-np.inf, 0, 0]))
-        evidence = np.vstack([_evidence(tagger.marginals(words), words) for words in batches])
-        return cls(tagger, _calibrate(evidence, toxic, sample.weights / sample.weights.mean()))
+        fitted = learn(sample, partial(_fit, annotated=bool(spans)))
+        weights, calibration = fitted or (Tagger.fit([]).weights, np.array([-np.inf, 0, 0]))
+        return cls(Tagger(weights), calibration)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``score``, the probability of being toxic, and ``predicted``: 1 from ``threshold``.
@@ -85,6 +77,22 @@ class ToxicityModel(NamedTuple):
         }
 
 
+def _fit(sample: Sample, annotated: bool) -> tuple[np.ndarray, np.ndarray] | None:
+    """The tagger's weights and the calibration; None if no word is toxic."""
+    toxic = sample.labels > 0
+    parts = list(frames.slices(sample.texts, _BATCH_BYTES))
+    batches = [Words(sample.texts[part]) for part in parts]
+    tags = label_words(batches, toxic)
+    if annotated:
+        for words, own_tags, part in zip(batches, tags, parts):
+            _follow_annotations(own_tags, words, sample.notes[part])
+    if not any(map(np.any, tags)):
+        return None
+    tagger = Tagger.fit(list(zip(batches, tags)))
+    evidence = np.vstack([_evidence(tagger.marginals(words), words) for words in batches])
+    return tagger.weights, _calibrate(evidence, toxic, sample.weights / sample.weights.mean())
+
+
 def _follow_annotations(tags: np.ndarray, words: Words, annotations: list[list | None]) -> None:
     """In the texts that have annotated spans, tag exactly the words that overlap one."""
     text_of = owners(words.bounds)

@@ -1,6 +1,7 @@
 """What the learned operators share: a bounded sample of labelled texts, and an optimiser."""
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from itertools import cycle, islice
 from typing import NamedTuple
 
@@ -23,6 +24,15 @@ class Sample(NamedTuple):
     weights: np.ndarray
     notes: list
 
+    @classmethod
+    def of(cls, table: pa.Table) -> "Sample":
+        table = table.sort_by([("_lot", "ascending"), ("_label", "ascending")])
+        table = table.take(np.random.default_rng(0).permutation(len(table)))
+        labels = table["_label"].to_numpy()
+        _, kind_of, counts = np.unique(labels, return_inverse=True, return_counts=True)
+        weights = table["_class_size"].to_numpy() / counts[kind_of]
+        return cls(table["text"].combine_chunks(), labels, weights, table["_note"].to_pylist())
+
 
 def labelled_sample(
     docs: DataFrame,
@@ -32,7 +42,7 @@ def labelled_sample(
     max_bytes: int,
     on: Sequence[str] = ("doc_id",),
     note: str | None = None,
-) -> Sample:
+) -> DataFrame:
     """At most ``max_rows`` whole texts with ``max_bytes`` in all, evenly from each kind of label.
 
     ``labels`` holds the columns ``on`` and ``label``, which has few distinct values. Rows with a
@@ -44,7 +54,7 @@ def labelled_sample(
     labels = labels.dropna(subset=[*on, "_label"]).distinct()
     sizes = dict(labels.groupBy("_label").count().collect())
     if not sizes:
-        return Sample(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0), [])
+        return docs.select("text").limit(0)
 
     # Scaled by the size of their class, the lots of all classes come up equally often.
     size = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair))[F.col("_label")]
@@ -64,14 +74,22 @@ def labelled_sample(
         if room < 0:
             texts = texts.where(F.col("_lot") < lot)
             break
+    return texts.withColumn("_class_size", size)
+
+
+def learn(sample: DataFrame, fit: Callable[[Sample], object]):
+    """What ``fit`` makes of a ``labelled_sample``, as arrays and built-in values; None if empty.
+
+    It runs in a task, because it takes many times the memory of the texts.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            fitted = fit(Sample.of(pa.Table.from_batches(batches)))
+            yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
 
-    table = texts.toArrow().sort_by([("_lot", "ascending"), ("_label", "ascending")])
-    table = table.take(np.random.default_rng(0).permutation(len(table)))
-    found = table["_label"].to_numpy()
-    kinds, kind_of, counts = np.unique(found, return_inverse=True, return_counts=True)
-    weights = np.array([sizes[kind] for kind in kinds]) / counts
-    notes = table["_note"].to_pylist()
-    return Sample(table["text"].combine_chunks(), found, weights[kind_of], notes)
+    rows = sample.coalesce(1).mapInArrow(run, "fitted binary").collect()
+    return pickle.loads(rows[0].fitted) if rows else None
 
 
 def adagrad(
@@ -81,7 +99,7 @@ def adagrad(
     steps: int,
     rate: float,
 ) -> np.ndarray:
-    """Descend with AdaGrad (Duchi, Hazan and Singer, 2011), going round the ``batches``.
+    """Descend with AdaGrad (Duchi, Hazan and Singer, 2011), cycling through the ``batches``.
 
     ``gradient`` returns the distinct positions that a batch touches, and the loss's slope there.
     """
