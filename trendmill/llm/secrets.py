@@ -69,7 +69,7 @@ DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 _FINDING = "struct<version: string, start: long, end: long, secret_from: long, secret_to: long>"
 _LEDGER = f"blob binary, versions array<string>, found array<{_FINDING}>"
-_BLOB_ROW_BYTES = 64
+_BLOB_ROW_BYTES = 160
 
 
 class SecretLedger:
@@ -102,11 +102,13 @@ class SecretLedger:
         )
         pairs = pending.agg(F.sum(F.size("versions"))).first()[0] or 0
         if pairs:
-            unseen = blobs.join(
-                broadcast_if_small(pending.select("blob"), _BLOB_ROW_BYTES), "blob", "left_semi"
-            )
-            found = self._search(unseen.dropDuplicates(["blob"]).join(pending, "blob"))
-            self.table.append(pending.join(found, "blob", "left"), f"scan-{self.table.version()}")
+            if self.table.version():
+                unseen = broadcast_if_small(pending.select("blob"), _BLOB_ROW_BYTES)
+                blobs = blobs.join(unseen, "blob", "left_semi")
+            found = self._search(blobs.dropDuplicates(["blob"]).join(pending, "blob"))
+            # Tasks are sized for texts, so each would leave a tiny file for later scans to open.
+            entries = pending.join(found, "blob", "left").hint("rebalance")
+            self.table.append(entries, f"scan-{self.table.version()}")
         return pairs
 
     def scan(self, files: DataFrame) -> DataFrame:
