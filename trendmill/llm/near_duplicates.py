@@ -33,7 +33,7 @@ PACK_SHINGLES = 1 << 17
 NODES_PER_LANE = 256
 _PACK = ["pack", "part"]
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
-_DIGEST_ROW_BYTES = 64
+_DIGEST_ROW_BYTES = 160
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
