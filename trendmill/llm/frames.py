@@ -1,5 +1,7 @@
 """Adding computed columns to documents, whatever other columns they have."""
 
+import ctypes
+import platform
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
@@ -42,6 +44,13 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _apply(kernel: Kernel, columns: list[pa.Array], kind: pa.StructType) -> Iterator[pa.Array]:
     for rows in slices(columns[0]):
         results = kernel(*(column[rows] for column in columns))
@@ -61,6 +70,7 @@ def annotate(docs: DataFrame, kernel: Kernel, schema: str, *more_inputs: Column)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from _apply(kernel, batch.flatten(), kind)
+        release_memory()
 
     name = unused_name()
     return _unpack(docs.withColumn(name, compute(F.struct(text(), *more_inputs))), name)

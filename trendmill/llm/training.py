@@ -86,6 +86,7 @@ def learn(sample: DataFrame, fit: Callable[[Sample], object]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             fitted = fit(Sample.of(pa.Table.from_batches(batches)))
+            frames.release_memory()
             yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
 
     rows = sample.coalesce(1).mapInArrow(run, "fitted binary").collect()
