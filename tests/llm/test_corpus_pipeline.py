@@ -5,10 +5,21 @@ import corpus_pipeline
 from tests.llm import made_up
 from tests.llm.made_up import ODD_TEXTS, edited, prose
 from tests.llm.test_toxicity import insulting
+from trendmill.concurrency import concurrently
 from trendmill.llm import queries
 from trendmill.llm.tables import read_table
 from trendmill.sources.scratch import materialize
 
+JOBS = [
+    job
+    for name, job in inspect.getmembers(queries, inspect.isfunction)
+    if job.__module__ == queries.__name__ and not name.startswith("_")
+]
+
+
+def results_of(spark, folder: str, jobs: list) -> list[list]:
+    return concurrently(spark, *(lambda job=job: job(spark, folder).collect() for job in jobs))
+
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(
     spark, rng, tmp_path, independent_bpe
@@ -54,10 +65,20 @@ def test_the_whole_run_keeps_most_of_a_sample_corpus(spark, sample_data):
 
 def test_empty_tables_pass_through_the_pipeline_and_every_job(spark, tmp_path):
     folder = made_up.write_corpus(tmp_path)
-    jobs = [
-        job
-        for name, job in inspect.getmembers(queries, inspect.isfunction)
-        if job.__module__ == queries.__name__ and not name.startswith("_")
-    ]
-    for job in [corpus_pipeline.run, *jobs]:
-        assert job(spark, folder).collect() == [], job.__name__
+    assert not any(results_of(spark, folder, [corpus_pipeline.run, *JOBS]))
+
+
+def test_jobs_take_wider_types_and_tables_with_clashing_columns(spark, rng, tmp_path):
+    docs = [*enumerate([*ODD_TEXTS, *(insulting(rng) for _ in range(20))]), (None, "x"), (3, "x")]
+    labels = [(key, key % 2, int(key > 9)) for key in range(30)] + [(None, None, None)]
+    made_up.write_corpus(tmp_path, docs, labels, [(1, "x"), (None, None)])
+    wider = {"doc_id": "int", "item_id": "string", "quality": "double", "toxic": "long"}
+    for table in ("documents", "labels", "benchmark"):
+        rows = read_table(spark, str(tmp_path), table)
+        rows = rows.withColumns({n: rows[n].cast(t) for n, t in wider.items() if n in rows.columns})
+        rows = made_up.with_extras(rows, "held_out grade spans score n_words kept findings count")
+        rows.write.parquet(f"{tmp_path}/wide/{table}.parquet")
+    jobs = [job for job in JOBS if job is not queries.embedding_neighbours]
+    for job, rows in zip(jobs, results_of(spark, f"{tmp_path}/wide", jobs)):
+        assert Counter(row.doc_id for row in rows) == Counter(key for key, _ in docs), job.__name__
+        assert not any("mine" in tuple(row) for row in rows), job.__name__
