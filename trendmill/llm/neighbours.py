@@ -123,19 +123,20 @@ class _Shard:
         self.ids, self.vectors = _matrix(rows, hashing.dimensions)
         self.strings = hashing.of_vectors(self.vectors)
         self.forest = Forest(self.strings)
-        self._rounding = 4 * hashing.dimensions * np.finfo(float).eps * hashing.max_norm
+        self._coarse = (self.vectors / hashing.max_norm).astype(np.float32)
+        self._error = 4 * (hashing.dimensions + 2) * np.finfo(np.float32).eps
 
     def best(self, query_id: int, query: np.ndarray, rows: np.ndarray, k: int) -> dict:
         """The ``k`` best of the candidate ``rows``.
 
-        A fast product draws up a shortlist. Its scores are summed again from left to right, so
-        that equal vectors tie exactly wherever they are stored.
+        A single-precision product with room for its error draws up a shortlist. Its scores are
+        then summed from left to right, so that equal vectors tie exactly wherever they are stored.
         """
         rows = rows[self.ids[rows] != query_id]
         if len(rows) > k:
-            rough = self.vectors[rows] @ query
-            bar = np.partition(rough, -k)[-k] - self._rounding * np.abs(query).sum()
-            rows = rows[~(rough < bar)]
+            direction = (query / math.hypot(*query.tolist())).astype(np.float32)
+            rough = self._coarse.take(rows, axis=0) @ direction
+            rows = rows[rough >= np.partition(rough, -k)[-k] - self._error]
         scores = np.cumsum(self.vectors[rows] * query, axis=1)[:, -1]
         best = np.argsort(-scores, kind="stable")[:k]
         query_ids = np.full(len(best), query_id)

@@ -59,18 +59,22 @@ class Forest:
         self._rows = order.astype(np.int32).ravel()
 
     def descend(self, queries: np.ndarray) -> np.ndarray:
-        """Per query and tree, the length of the longest prefix that an indexed string shares."""
+        """For each of the queries' strings, the longest prefix that one in its tree shares."""
         places = np.searchsorted(self._strings, queries)
         beside = (self._strings.take(places - back, mode="clip") for back in (0, 1))
         return np.maximum(*(shared_bits(queries, strings) for strings in beside))
 
     def ascend(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query and tree, the range under the longest prefix with ``wanted`` entries in all."""
-        reach = self.descend(queries)
+        # Searches that go through the trees in order stay in the processor's cache.
+        order = np.argsort(queries, axis=None)
+        strings, query_of = queries.ravel()[order], order // queries.shape[1]
+        reach = self.descend(strings)
         starts, sizes = np.zeros((2, *queries.shape), np.int64)
         for depth in range(reach.max(), -1, -1):
-            active = (reach >= depth) & (sizes.sum(axis=1, keepdims=True) < wanted)
-            starts[active], sizes[active] = self.under(queries[active], depth)
+            active = np.flatnonzero((reach >= depth) & (sizes.sum(axis=1) < wanted)[query_of])
+            cells = order[active]
+            starts.flat[cells], sizes.flat[cells] = self.under(strings[active], depth)
         return starts, sizes
 
     def under(self, strings: np.ndarray, depth: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
