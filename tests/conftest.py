@@ -1,4 +1,6 @@
 import os
+import threading
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -53,6 +55,37 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that measures the shuffle files that have appeared since the test began.
+
+    They are watched throughout, because Spark removes those that it no longer needs.
+    """
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [*map(Path, blocks.localDirsString())]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, sizes, ended = files(), {}, threading.Event()
+
+    def measure() -> int:
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return sum(sizes.copy().values())
+
+    def watch() -> None:
+        while not ended.wait(0.05):
+            measure()
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    yield measure
+    ended.set()
+    watcher.join()
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""

@@ -7,10 +7,11 @@ the modularity of the topics (Barber, 2007).
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.functions.tags import split_tags
+from trendmill.models.votes import elect
 from trendmill.operators.joins import join_on
 from trendmill.operators.observations import last_observations
 from trendmill.operators.ranking import first_n
@@ -40,72 +41,66 @@ def discover_topics(readings: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
     uses = videos.select("video_no", F.explode("tags").alias("tag"))
     shared = uses.groupBy("tag").agg(F.count("*").alias("carriers")).where("carriers > 1")
-    shared = materialize(shared, "shared-tags")
+    numbered = shared.withColumn("tag_no", F.monotonically_increasing_id())
+    shared = materialize(numbered, "shared-tags")
 
     members = materialize(_seed(uses.join(shared, "tag"), videos.count()), "topic-members")
-    total_uses = max(members.count(), 1)
-    affinities, modularity = _affinities(members, total_uses)
+    total_uses = shared.agg(F.sum("carriers")).first()[0] or 1
+    affinities, modularity = _affinities(members, shared, total_uses)
     gain = tolerance
     while gain >= tolerance:
-        moved = materialize(_vote(members, affinities), "topic-members")
-        new_affinities, new_modularity = _affinities(moved, total_uses)
+        moved = materialize(elect(members, _votes(affinities), total_uses), "topic-members")
+        new_affinities, new_modularity = _affinities(moved, shared, total_uses)
         if (gain := new_modularity - modularity) >= 0:
             members, affinities, modularity = moved, new_affinities, new_modularity
         log.info("modularity of the topics: %.4f", modularity)
 
-    topics = members.select("video_no", "topic_id").distinct()
+    topics = members.select("video_no", "topic_id")
     sizes = topics.groupBy("topic_id").agg(F.count("*").alias("topic_videos"))
-    described = _describe(affinities).join(sizes, "topic_id")
+    described = _describe(affinities.join(shared, "tag_no")).join(sizes, "topic_id")
     topics = topics.join(materialize(described, "topics"), "topic_id")
     return videos.join(topics, "video_no", "left").drop("video_no", "tags")
 
 
 def _seed(uses: DataFrame, videos: int) -> DataFrame:
-    """Start each video in the topic of a middling tag.
+    """Start each video in the topic of a middling tag, and list the numbers of its ``tags``.
 
     A rare tag would link too little and a common one too much.
     """
     distance_from_middle = F.abs(F.log(F.col("carriers") / F.sqrt(F.lit(videos))))
     seed = F.min(F.struct(distance_from_middle, F.xxhash64("tag").alias("id")))
-    return uses.withColumn("topic_id", seed.over(Window.partitionBy("video_no"))["id"])
+    tags = F.collect_list("tag_no").alias("tags")
+    return uses.repartition("video_no").groupBy("video_no").agg(tags, seed["id"].alias("topic_id"))
 
 
-def _affinities(members: DataFrame, total_uses: int) -> tuple[DataFrame, float]:
+def _affinities(members: DataFrame, tags: DataFrame, total_uses: int) -> tuple[DataFrame, float]:
     """Per tag and topic: the ``excess`` of videos over what the topic's size would explain.
 
     Without that correction a popular tag would pull every video into the largest topic. Also
     returns the modularity: the tags' excesses in their best topics, as a share of all uses.
     """
-    overlaps = members.groupBy("tag", "carriers", "topic_id").count()
-    shares = members.groupBy("topic_id").agg((F.count("*") / total_uses).alias("share"))
-    excess = F.col("count") - F.col("carriers") * F.col("share")
-    affinities = join_on(overlaps, shares, ["topic_id"]).withColumn("excess", excess)
-    affinities = materialize(affinities.select("tag", "topic_id", "excess"), "affinities")
-    best = affinities.groupBy("tag").agg(F.max("excess").cast("decimal(28, 6)").alias("excess"))
+    uses = members.select(F.explode("tags").alias("tag_no"), "topic_id")
+    overlaps = uses.groupBy("tag_no", "topic_id").count()
+    shares = members.groupBy("topic_id").agg((F.sum(F.size("tags")) / total_uses).alias("share"))
+    excess = (F.col("count") - F.col("carriers") * F.col("share")).alias("excess")
+    compared = join_on(overlaps, shares, ["topic_id"]).join(tags, "tag_no")
+    affinities = compared.select("tag_no", "carriers", "topic_id", excess)
+    affinities = materialize(affinities, "affinities")
+    best = affinities.groupBy("tag_no").agg(F.max("excess").cast("decimal(28, 6)").alias("excess"))
     return affinities, float(best.agg(F.sum("excess")).first()[0] or 0) / total_uses
 
 
-def _vote(members: DataFrame, affinities: DataFrame) -> DataFrame:
-    """Move every video to the topic that its tags favour, not counting the video itself.
+def _votes(affinities: DataFrame) -> DataFrame:
+    """A tag votes for all topics in which it has an excess, not counting the video that asks."""
 
-    A tag votes for all topics in which it has an excess. A video without any vote stays.
-    """
-    favoured = affinities.where("excess > 0").withColumnRenamed("topic_id", "candidate")
-    itself = (F.col("candidate") == F.col("topic_id")).cast("int")
-    vote = F.greatest(F.col("excess") - itself, F.lit(0.0)) / (F.col("carriers") + 1)
-    # Whole numbers add up the same in any order, so the winner is the same in every run.
-    winners = (
-        members.join(favoured, "tag")
-        .select("video_no", "candidate", (vote * 1e9).cast("long").alias("vote"))
-        .where("vote > 0")
-        .repartition("video_no")
-        .groupBy("video_no", "candidate")
-        .agg(F.sum("vote").alias("votes"))
-        .groupBy("video_no")
-        .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("winner"))
-    )
-    moved = members.join(winners, "video_no", "left")
-    return moved.withColumn("topic_id", F.coalesce("winner", "topic_id")).drop("winner")
+    def vote(itself: int) -> Column:
+        share = F.greatest(F.col("excess") - itself, F.lit(0.0)) / (F.col("carriers") + 1)
+        # Whole numbers add up the same in any order, so the winner is the same in every run.
+        return (share * 1e9).cast("long")
+
+    candidate = F.col("topic_id").alias("candidate")
+    votes = affinities.select("tag_no", candidate, vote(0).alias("vote"), vote(1).alias("own_vote"))
+    return votes.where("vote > 0")
 
 
 def _describe(affinities: DataFrame) -> DataFrame:
