@@ -83,6 +83,19 @@ def test_files_read_in_tiny_ranges_give_the_same_messages(
     assert source.backlog.read().count() > 2 * len(files) and job.log.version() == 2
 
 
+def test_a_file_of_many_pieces_lands_without_a_shuffle_of_its_records(
+    spark, tmp_path, drop, folder, shuffled_bytes
+):
+    titles = [(hashlib.sha512(str(number).encode()).hexdigest(),) for number in range(10_000)]
+    size = (drop / "videos_.csv").write_text("title\n" + "".join(f"{t}\n" for (t,) in titles))
+    job = ingest.FeedIngest(spark, str(tmp_path / "job"))
+    job.run(folder(range_bytes=size // 20).stream())
+    assert shuffled_bytes() < size / 20
+    assert_same_rows(job.landed.read().select("title"), titles)
+    parts = [part.stat().st_size for part in (tmp_path / "job/landed").glob("*/part-*")]
+    assert len(parts) >= min(2, spark.sparkContext.defaultParallelism) and sum(parts) < 0.7 * size
+
+
 def test_draining_lands_and_moves_each_drop_once(spark, tmp_path, drop, interruptions, monkeypatch):
     def send(name: str, text: str) -> tuple[int, str]:
         (drop / name).write_text(text)
