@@ -1,12 +1,14 @@
 """The plans have the shapes on which the jobs rely when the data is huge or one key is hot."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan
+from trendmill.maintenance.observations import StoredObservations
 from trendmill.maintenance.snapshot import StoredSnapshot
 from trendmill.operators.csv_files import csv_records
 from trendmill.operators.joins import sieve
@@ -15,6 +17,7 @@ from trendmill.operators.ranking import shortlist, top_ranked
 from trendmill.operators.snapshots import VIDEO_DAY, latest_readings
 from trendmill.plans import feed
 from trendmill.plans.inputs import load_readings
+from trendmill.sinks.tables import KeyedTable
 from trendmill.sources.scratch import materialize
 
 ROWS = 90_000
@@ -126,3 +129,39 @@ def test_readings_are_thinned_out_before_they_are_shuffled(spark, awkward_dir, c
     assert "WindowGroupLimit" in before_the_shuffle
     assert "PushedFilters: [IsNotNull(video_id)" in before_the_shuffle
     assert "title" not in plan
+
+
+def test_loading_correcting_and_reading_observations_shuffle_few_of_their_texts(
+    spark, tmp_path, as_if_huge, shuffled_bytes
+):
+    rng = random.Random(5)
+    rows = [made_up.reading(str(video), title=rng.randbytes(1000).hex()) for video in range(2000)]
+    rivals = [rows[0], made_up.reading("1", title="more views", views=2000)]
+    untraceable = [made_up.reading("#NAME?"), made_up.reading("undated", None)]
+    folder = made_up.write_data_folder(tmp_path, trending_feed=rows + rivals + untraceable)
+    late = [made_up.reading(video, title="late") for video in ("2", "new")]
+    updates = made_up.frame(spark, "trending_feed", late).withColumns(
+        {"update_id": F.xxhash64("video_id"), "delivered_at": F.timestamp_seconds(F.lit(0))}
+    )
+
+    table = StoredObservations(spark, str(tmp_path / "table"))
+    table.load(load_readings(spark, folder))
+    table.update(updates, "late")
+    stored = table.read().select("video_id", "title", "outcome").toArrow()
+    assert shuffled_bytes() < sum(len(row["title"]) for row in rows) / 10
+
+    expected = {row["video_id"]: (row["title"], "kept") for row in rows + rivals}
+    expected |= {"2": ("late", "updated"), "new": ("late", "inserted")}
+    assert_same_rows(stored, [(video, *row) for video, row in expected.items()])
+
+
+def test_a_large_keyed_table_replaces_null_repeated_and_deleted_keys(spark, tmp_path, as_if_huge):
+    table = KeyedTable(spark, str(tmp_path), "key string, amount long", ["key"])
+    batches = {
+        "first": [("a", 1), ("a", 1), ("b", 2), ("b", 2), (None, 3), ("gone", 4)],
+        "second": [("a", 5), (None, 6), (None, 7)],
+        "third": [("a", 8), ("gone", 0)],
+    }
+    for label, rows in batches.items():
+        table.upsert(spark.createDataFrame(rows, table.schema), label, F.col("amount") == 0)
+    assert_same_rows(table.read(), [("a", 8), ("b", 2), ("b", 2), (None, 6), (None, 7)])

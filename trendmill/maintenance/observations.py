@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendmill.functions.parsing import typed
 from trendmill.maintenance.deliveries import DELIVERY_COLUMNS, FEED_BATCH
 from trendmill.maintenance.months import MONTH, in_months_of, with_month
+from trendmill.operators.joins import is_large, sieve
 from trendmill.operators.observations import PRECEDENCE, observations
 from trendmill.operators.readings import has_real_id, is_traceable, type_readings
 from trendmill.operators.snapshots import VIDEO_DAY
@@ -34,7 +35,8 @@ class StoredObservations:
         """Write the base table from the typed feed, once, before any update."""
         nulls = {name: F.lit(None).cast(FEED_UPDATE[name].dataType) for name in DELIVERY_COLUMNS}
         base = observations(readings).withColumns({**nulls, "outcome": F.lit("kept")})
-        self.table.upsert(with_month(base), FEED_BATCH)
+        # A video's texts rarely change from day to day, so side by side they take little space.
+        self.table.upsert(with_month(base).sortWithinPartitions(MONTH, *VIDEO_DAY), FEED_BATCH)
 
     def update(self, updates: DataFrame, label: str) -> None:
         """Apply a batch of raw updates. Those without a real id or a date are quarantined."""
@@ -56,6 +58,8 @@ class StoredObservations:
             .where(in_months_of(usable))
             .select(*VIDEO_DAY, "outcome", recency.alias("stored_recency"))
         )
+        if is_large(stored):
+            stored = sieve(stored, usable, VIDEO_DAY)
         was_in_feed = F.col("outcome").isin("kept", "updated")
         changes = (
             winners.join(stored, list(VIDEO_DAY), "left")

@@ -57,12 +57,25 @@ def sieve(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> DataFrame:
     The keys are broadcast as a Bloom filter of at most ``SIEVE_WORDS`` rows. The more keys there
     are, the more other rows get through, but none is ever lost.
     """
+    return _join_sieve(rows, chosen, keys, "inner")
+
+
+def sift(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those that pass the ``sieve``, and the rest, which have no chosen key.
+
+    The first part is a semi join, because Spark moves a later anti join in front of an inner one.
+    """
+    passing = _join_sieve(rows, chosen, keys, "left_semi")
+    return passing, _join_sieve(rows, chosen, keys, "left_anti")
+
+
+def _join_sieve(rows: DataFrame, chosen: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     word = F.pmod("_hash", F.lit(SIEVE_WORDS))
     bits = F.expr("shiftleft(1L, int(_hash >> 58)) | shiftleft(1L, int(_hash >> 52))")
     hashed_keys, hashed_rows = (x.withColumn("_hash", F.xxhash64(*keys)) for x in (chosen, rows))
     words = hashed_keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return hashed_rows.join(F.broadcast(words), is_set).drop("_hash", "_word", "_bits")
+    return hashed_rows.join(F.broadcast(words), is_set, how).drop("_hash", "_word", "_bits")
 
 
 def is_large(rows: DataFrame) -> bool:

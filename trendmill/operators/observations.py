@@ -6,7 +6,8 @@ of different rows are never mixed and the order of arrival does not matter.
 
 Every task keeps only its own greatest reading per group before the shuffle, so a much repeated
 video costs no more than any other. Callers name the fields they need: those that come later in
-the precedence cannot affect them and are not even read.
+the precedence cannot affect them and are not even read. Where all the texts of a large feed are
+needed, a sieve leads the readings that are alone on their day past the shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trendmill.operators.joins import is_large, sift
 from trendmill.operators.ranking import first_n
 from trendmill.operators.readings import has_real_id, is_traceable
 from trendmill.operators.snapshots import VIDEO_DAY
 from trendmill.schemas import COUNTERS, FLAGS
+from trendmill.sources.scratch import materialize
 
 PRECEDENCE = (*COUNTERS, "title", "channel_title", "category_id", "publish_time", "tags", *FLAGS)
 
@@ -41,7 +44,13 @@ def observations(readings: DataFrame, fields: Sequence[str] = PRECEDENCE) -> Dat
         # The maximum of one number is a hash aggregation, which needs no sort.
         days = readings.where(is_traceable()).groupBy(*VIDEO_DAY)
         return days.agg(F.max("views").alias("views"))
-    return _greatest(readings, fields, VIDEO_DAY)
+    if "tags" not in _deciding(fields) or not is_large(readings):
+        return _greatest(readings, fields, VIDEO_DAY)
+    repeated = readings.where(is_traceable()).groupBy(*VIDEO_DAY).count().where("count > 1")
+    repeated = materialize(repeated.select(*VIDEO_DAY), "repeated-days")
+    rivals, alone = sift(readings, repeated, VIDEO_DAY)
+    alone = alone.where(is_traceable()).select(*VIDEO_DAY, *fields)
+    return alone.union(_greatest(rivals, fields, VIDEO_DAY))
 
 
 def counted_observations(readings: DataFrame) -> DataFrame:

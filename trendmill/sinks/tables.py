@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendmill.operators.joins import join_on
+from trendmill.operators.joins import is_large, join_on, sift
 from trendmill.sinks.commits import DELTA, FULL, MERGED, CommitLog
 from trendmill.sources.files import Location, escape_glob
 from trendmill.sources.tables import no_rows
@@ -139,7 +139,8 @@ class KeyedTable(StoredTable):
     An upsert writes only the keys it names, so its cost follows the batch and not the table.
     Readers hide the replaced rows with one anti join against the later batches' keys. After
     ``max_batches`` upserts these batches are merged into one. The whole table is written again only
-    once they have grown to a quarter of its size.
+    once they have grown to a quarter of its size. If their keys may not fit a broadcast, a sieve
+    leads nearly all untouched rows past the join, so that reading does not shuffle the table.
 
     Normally a later batch replaces an earlier one. With ``sequence_by`` a greater value in that
     column replaces a lesser one, and rows with an equal value are added beside the stored ones.
@@ -228,8 +229,11 @@ class KeyedTable(StoredTable):
         self.upsert(changes, label, delete_where)
 
     def _rows(self, batches: Sequence[str]) -> DataFrame:
-        current = self._unless_replaced(self._scan(batches), self._scan(batches[1:]))
-        return current.where(~F.col(_DELETED))
+        rows, later = self._scan(batches).where(~F.col(_DELETED)), self._scan(batches[1:])
+        if len(batches) < 2 or not is_large(later):
+            return self._unless_replaced(rows, later)
+        touched, untouched = sift(rows, later, self.keys)
+        return untouched.unionByName(self._unless_replaced(touched, later))
 
     def _with_keys_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         return join_on(stored, rows.select(*self.keys).distinct(), self.keys, "left_semi")
